@@ -165,12 +165,12 @@ def density_grid_all_countries(
     projected = inside.select(
         "country",
         (F.lit(EARTH_RADIUS_M) * F.radians(F.col("longitude") - F.col("west"))).alias("x"),
-        (F.lit(EARTH_RADIUS_M) * (_lat_m(F.col("latitude")) - _lat_m(F.col("south")))).alias("y"),
+        (F.lit(EARTH_RADIUS_M) * (mercator_m(F.col("latitude")) - mercator_m(F.col("south")))).alias("y"),
     )
     return point_density(projected, cell_m, by=["country"]), refused
 
 
-def _lat_m(lat_deg):
+def mercator_m(lat_deg):
     return F.log(F.tan(F.lit(math.pi / 4) + F.radians(lat_deg) / 2))
 
 

@@ -61,7 +61,18 @@ def folder_paths(root: str, specs: Iterable[SpecLike]) -> list[str]:
 
 
 def missing_folders(spark: SparkSession, paths: Iterable[str]) -> list[str]:
-    """The paths that Spark cannot list (absent folders)."""
+    """The paths that Spark cannot list (absent folders).
+
+    All paths are resolved in one listing; only when that fails is each checked alone.
+    """
+    paths = list(paths)
+    if not paths:
+        return []
+    try:
+        spark.read.format("text").load(paths)
+        return []
+    except AnalysisException:
+        pass
     missing = []
     for p in paths:
         try:
@@ -72,12 +83,18 @@ def missing_folders(spark: SparkSession, paths: Iterable[str]) -> list[str]:
 
 
 def read_landing_lines(
-    spark: SparkSession, root: str, specs: Iterable[SpecLike] | None = None
+    spark: SparkSession,
+    root: str,
+    specs: Iterable[SpecLike] | None = None,
+    arrived_after: str | None = None,
+    arrived_by: str | None = None,
 ) -> DataFrame:
-    """``source_path``, ``line_no``, ``line`` and the six folder keys of landing files.
+    """``source_path``, ``line_no``, ``line``, ``arrived_at`` and the six folder keys.
 
     Reads every file under ``root``, or only the folders of the given full specs; a missing
-    folder raises :class:`LandingError` before anything is read.
+    folder raises :class:`LandingError` before anything is read.  A file's arrival is its
+    modification time; ``arrived_after`` (exclusive) and ``arrived_by`` (inclusive) take
+    ISO timestamps and keep only files that arrived in that span.
     """
     if specs is None:
         paths = [root]
@@ -90,8 +107,16 @@ def read_landing_lines(
         spark.read.option("wholetext", True)
         .option("recursiveFileLookup", True)
         .text(paths)
-        .select(_relative_path(F.col("_metadata.file_path")).alias("source_path"), "value")
+        .select(
+            _relative_path(F.col("_metadata.file_path")).alias("source_path"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            "value",
+        )
     )
+    if arrived_after is not None:
+        files = files.where(F.col("arrived_at") > F.lit(arrived_after).cast("timestamp"))
+    if arrived_by is not None:
+        files = files.where(F.col("arrived_at") <= F.lit(arrived_by).cast("timestamp"))
     return split_lines(files)
 
 
@@ -100,8 +125,11 @@ def split_lines(files: DataFrame) -> DataFrame:
 
     A final newline ends the last line rather than starting an empty one.
     """
+    extra = [c for c in files.columns if c not in ("source_path", "value")]
     parts = files.select(
-        "source_path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+        "source_path",
+        *extra,
+        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
         F.size(F.split(F.col("value"), "\n", -1)).alias("n"),
     )
     parts = parts.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
@@ -109,6 +137,7 @@ def split_lines(files: DataFrame) -> DataFrame:
         "source_path",
         (F.col("pos") + 1).cast("long").alias("line_no"),
         "line",
+        *extra,
         *folder_keys("source_path"),
     )
 
@@ -210,3 +239,13 @@ def scan_landing(
         *KEYS,
         F.when(F.col("malformed"), F.col("line")).alias("corrupt_record"),
     )
+
+
+def existing_folders(
+    spark: SparkSession, root: str, specs: Iterable[SpecLike]
+) -> set[tuple[str, ...]]:
+    """The key tuples of full specs whose landing folder exists under ``root``."""
+    specs = list(specs)
+    paths = folder_paths(root, specs)
+    missing = set(missing_folders(spark, paths))
+    return {tuple(s[k] for k in KEYS) for s, p in zip(specs, paths) if p not in missing}
