@@ -39,6 +39,24 @@ SELECT country, reason = 'ok' AS valid, reason FROM (
 """
 
 
+# Reference SQL (DuckDB dialect) of the default map grid: South Africa, 100 km cells.
+POINT_DENSITY_SQL = """
+WITH p AS (
+  SELECT CASE WHEN regexp_full_match(params.long, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+              THEN CAST(trim(params.long) AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(params.lat, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+              THEN CAST(trim(params.lat) AS DOUBLE) END AS lat
+  FROM app_events WHERE params.cc = 'za'
+)
+SELECT CAST(floor(6370997.0 * radians(lon - 15.0) / 100000.0) AS BIGINT) AS cell_x,
+       CAST(floor(6370997.0 * (ln(tan(pi() / 4 + radians(lat) / 2))
+                               - ln(tan(pi() / 4 + radians(-35.0) / 2))) / 100000.0) AS BIGINT) AS cell_y,
+       count(*) AS event_count
+FROM p WHERE lon BETWEEN 15 AND 35 AND lat BETWEEN -35 AND -20
+GROUP BY ALL
+"""
+
+
 def viewing_box_check(spark: SparkSession, root: str) -> DataFrame:
     """Every viewing box with ``valid`` and the first ``reason`` it is refused (or ``ok``)."""
     return geo.viewing_box_check(read_table(spark, root, BOXES_TABLE))

@@ -23,6 +23,25 @@ from clickflow.sources.tables import read_table
 from clickflow.schemas import EVENT_EXTRACT, with_keys
 
 
+# Reference SQL (DuckDB dialect) of the DAU straight from landing lines, over a table of them.
+DAU_FROM_RAW_LINES_SQL = """
+WITH l AS (
+  SELECT source_path, TRY_CAST(line AS JSON) AS j FROM event_lines
+), e AS (
+  SELECT split_part(source_path, '/', 1) AS brand, split_part(source_path, '/', 2) AS tracker,
+         split_part(source_path, '/', 3) AS channel, split_part(source_path, '/', 4) AS year,
+         split_part(source_path, '/', 5) AS month, split_part(source_path, '/', 6) AS day,
+         j ->> '$.meta.session_long' AS device_id, j ->> '$.params.cc' AS country
+  FROM l WHERE json_type(j) = 'OBJECT'
+)
+SELECT brand, tracker, channel, year, month, day, country,
+       count(DISTINCT device_id) AS customer_count
+FROM e
+WHERE device_id IS NOT NULL AND device_id NOT IN ('', 'device_id') AND country IS NOT NULL AND country <> ''
+GROUP BY ALL
+"""
+
+
 def landing_events(lines: DataFrame, wide: bool = False) -> DataFrame:
     """Flat fields of the lines that are events (blank and malformed lines skipped)."""
     return landing.events_only(landing.flat_lines(lines, wide=wide))

@@ -104,9 +104,8 @@ def read_landing_lines(
         if missing:
             raise LandingError(f"landing folder(s) not found: {missing}")
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(paths)
+        spark.read.option("recursiveFileLookup", True)
+        .text(paths, wholetext=True)
         .select(
             _relative_path(F.col("_metadata.file_path")).alias("source_path"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
