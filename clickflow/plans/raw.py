@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.functions.coords import to_coordinate
 from clickflow.functions.time import parse_event_time
@@ -42,6 +43,20 @@ GROUP BY ALL
 """
 
 
+# Reference SQL (DuckDB dialect) of the flat event extract of landing lines.
+LANDING_EVENT_EXTRACT_SQL = """
+WITH l AS (
+  SELECT source_path, TRY_CAST(line AS JSON) AS j FROM event_lines
+)
+SELECT split_part(source_path, '/', 1) AS brand, split_part(source_path, '/', 2) AS tracker,
+       split_part(source_path, '/', 3) AS channel, split_part(source_path, '/', 4) AS year,
+       split_part(source_path, '/', 5) AS month, split_part(source_path, '/', 6) AS day,
+       j ->> '$.meta.session_long' AS device_id, j ->> '$.meta.date' AS event_time,
+       j ->> '$.params.cc' AS country
+FROM l WHERE json_type(j) = 'OBJECT'
+"""
+
+
 def landing_events(lines: DataFrame, wide: bool = False) -> DataFrame:
     """Flat fields of the lines that are events (blank and malformed lines skipped)."""
     return landing.events_only(landing.flat_lines(lines, wide=wide))
@@ -100,6 +115,28 @@ def typed_event_table(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, malformed
 
 
+TYPED_EVENT = with_keys(
+    T.StructType(
+        [
+            T.StructField("device_id", T.StringType()),
+            T.StructField("event_time", T.TimestampType()),
+            T.StructField("country", T.StringType()),
+            T.StructField("longitude", T.StringType()),
+            T.StructField("latitude", T.StringType()),
+            T.StructField("user_id", T.StringType()),
+            T.StructField("user_type", T.StringType()),
+            T.StructField("language", T.StringType()),
+        ]
+    )
+)
+
+
+def read_typed_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The typed event table written by :func:`convert_landing`, keys as strings."""
+    df = read_partitioned(spark, table_root, TYPED_EVENT, PARQUET)
+    return df.select(*KEYS, *[f.name for f in TYPED_EVENT.fields if f.name not in KEYS])
+
+
 def convert_landing(lines: DataFrame, table_root: str, quarantine_root: str) -> None:
     """Write landing events as one typed Parquet table in key=value folders.
 

@@ -144,3 +144,17 @@ def read_dau(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(with_keys(DAU)).parquet(f"{out_root.rstrip('/')}/dau").select(
         *KEYS, "country", "customer_count"
     )
+
+
+def read_output(spark: SparkSession, out_root: str, dataset: str) -> DataFrame:
+    """``events``, ``event_details`` or ``quarantine`` as committed by :func:`start_extract`.
+
+    The file sink's log lists the committed files, so a batch that was stopped mid-write
+    never shows; folder keys are read as strings.
+    """
+    from clickflow.plans.jobs import SCHEMAS
+
+    schema = SCHEMAS[dataset]
+    df = spark.read.schema(schema).parquet(f"{out_root.rstrip('/')}/{dataset}")
+    data = [f.name for f in schema.fields if f.name not in KEYS]
+    return df.select(*KEYS, *data) if dataset != "quarantine" else df.select(*data)
