@@ -189,11 +189,9 @@ def daily_load(
 
 def written_dau(spark: SparkSession, out_root: str, specs: Iterable[SpecLike], fmt: str = PARQUET) -> DataFrame:
     """The DAU rows stored for the given partitions."""
-    from clickflow.spec import predicate
+    from clickflow.spec import partition_set_predicate
 
-    cond = F.lit(False)
-    for s in specs:
-        cond = cond | predicate(s)
+    cond = partition_set_predicate(list(specs))
     return read_output(spark, out_root, DAU_DIR, fmt).where(cond).select(*KEYS, "country", "customer_count")
 
 
@@ -358,7 +356,7 @@ def catalog_load(
     """
     from clickflow.operators.filters import partition_filter
     from clickflow.sources import catalog
-    from clickflow.spec import predicate
+    from clickflow.spec import partition_set_predicate
 
     partitions = distinct_specs(specs)
     catalog.register_tables(spark, landing_root, output_path(out_root, EVENTS_DIR), prefix)
@@ -367,9 +365,6 @@ def catalog_load(
     load_partitions(spark, landing_root, out_root, partitions, landing.PERMISSIVE, fmt)
     catalog.discover_partitions(spark, prefix)
     extract = catalog.table(spark, catalog.EVENTS_FORMATTED, prefix)
-    cond = F.lit(False)
-    for s in partitions:
-        cond = cond | predicate(s)
-    rows = partition_filter(extract, None).where(cond)
+    rows = partition_filter(extract, None).where(partition_set_predicate(partitions))
     rows = rows.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("device_id", "country")})
     return dau_by_country(rows)

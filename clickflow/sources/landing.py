@@ -17,7 +17,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clickflow.functions.json_events import (
     is_blank,
@@ -28,6 +27,7 @@ from clickflow.functions.json_events import (
     parse_line,
 )
 from clickflow.schemas import KEYS
+from clickflow.sources.paths import folders_with_files
 from clickflow.spec import SpecLike, landing_folder
 
 FAILFAST = "failfast"
@@ -60,26 +60,11 @@ def folder_paths(root: str, specs: Iterable[SpecLike]) -> list[str]:
     return [f"{root.rstrip('/')}/{landing_folder(s)}" for s in specs]
 
 
-def missing_folders(spark: SparkSession, paths: Iterable[str]) -> list[str]:
-    """The paths that Spark cannot list (absent folders).
-
-    All paths are resolved in one listing; only when that fails is each checked alone.
-    """
-    paths = list(paths)
-    if not paths:
-        return []
-    try:
-        spark.read.format("text").load(paths)
-        return []
-    except AnalysisException:
-        pass
-    missing = []
-    for p in paths:
-        try:
-            spark.read.format("text").load(p)
-        except AnalysisException:
-            missing.append(p)
-    return missing
+def missing_folders(spark: SparkSession, root: str, specs: Iterable[SpecLike]) -> list[str]:
+    """Landing folders of full specs that hold no file, found with one listing."""
+    folders = [landing_folder(s) for s in specs]
+    present = folders_with_files(spark, root, folders)
+    return [f for f in folders if f not in present]
 
 
 def read_landing_lines(
@@ -99,8 +84,9 @@ def read_landing_lines(
     if specs is None:
         paths = [root]
     else:
+        specs = list(specs)
         paths = folder_paths(root, specs)
-        missing = missing_folders(spark, paths)
+        missing = missing_folders(spark, root, specs)
         if missing:
             raise LandingError(f"landing folder(s) not found: {missing}")
     files = (
@@ -125,13 +111,11 @@ def split_lines(files: DataFrame) -> DataFrame:
     A final newline ends the last line rather than starting an empty one.
     """
     extra = [c for c in files.columns if c not in ("source_path", "value")]
+    # One split per file: drop the single newline that ends the last line, then split.
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     parts = files.select(
-        "source_path",
-        *extra,
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("n"),
+        "source_path", *extra, F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
-    parts = parts.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
     return parts.select(
         "source_path",
         (F.col("pos") + 1).cast("long").alias("line_no"),
@@ -243,8 +227,7 @@ def scan_landing(
 def existing_folders(
     spark: SparkSession, root: str, specs: Iterable[SpecLike]
 ) -> set[tuple[str, ...]]:
-    """The key tuples of full specs whose landing folder exists under ``root``."""
+    """The key tuples of full specs whose landing folder holds files under ``root``."""
     specs = list(specs)
-    paths = folder_paths(root, specs)
-    missing = set(missing_folders(spark, paths))
-    return {tuple(s[k] for k in KEYS) for s, p in zip(specs, paths) if p not in missing}
+    present = folders_with_files(spark, root, [landing_folder(s) for s in specs])
+    return {tuple(s[k] for k in KEYS) for s in specs if landing_folder(s) in present}

@@ -85,15 +85,13 @@ def replace_partitions(
         write_partitioned(df, root, fmt)
     spark = df.sparkSession
     result = {tuple(s[k] for k in KEYS): counts.get(tuple(s[k] for k in KEYS), 0) for s in wanted}
-    emptied = [f"{root.rstrip('/')}/{output_folder(s)}" for s in wanted if result[tuple(s[k] for k in KEYS)] == 0]
+    emptied = [output_folder(s) for s in wanted if result[tuple(s[k] for k in KEYS)] == 0]
     if emptied:
-        from clickflow.sources.landing import missing_folders
+        from clickflow.sources.paths import folders_with_files
 
-        absent = set(missing_folders(spark, emptied))
         empty = spark.createDataFrame([], df.drop(*KEYS).schema)
-        for leaf in emptied:
-            if leaf not in absent:
-                _writer(empty, fmt).mode("overwrite").save(leaf)
+        for leaf in sorted(folders_with_files(spark, root, emptied)):
+            _writer(empty, fmt).mode("overwrite").save(f"{root.rstrip('/')}/{leaf}")
     return result
 
 

@@ -107,3 +107,20 @@ def distinct_specs(specs: Iterable[SpecLike]) -> list[dict[str, str]]:
     for s in normalized:
         seen.setdefault(tuple(s[k] for k in KEYS), s)
     return list(seen.values())
+
+
+# Joins folder-key values into one text; the separator cannot occur in a valid value.
+_KEY_JOINER = "\u0001"
+
+
+def partition_set_predicate(specs: Iterable[SpecLike]) -> Column:
+    """True for rows of any of the given full specs.
+
+    One ``IN`` test on the joined keys: it refers to partition columns only, so a partitioned
+    scan still prunes folders, and Catalyst turns a long list into a hash-set lookup instead
+    of an OR chain that grows with the number of partitions.
+    """
+    joined = [_KEY_JOINER.join(normalize(s)[k] for k in KEYS) for s in specs]
+    if not joined:
+        return F.lit(False)
+    return F.concat_ws(_KEY_JOINER, *[F.col(k) for k in KEYS]).isin(joined)
