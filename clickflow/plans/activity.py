@@ -19,7 +19,7 @@ from clickflow.spec import SpecLike
 
 EVENTS_TABLE = "app_events"
 
-# Reference SQL (DuckDB dialect) for the per-partition DAU; the other DAU variants differ only
+# Expected-result SQL (DuckDB dialect) for the per-partition DAU; the other DAU variants differ only
 # in their grouping.
 DAU_BY_COUNTRY_SQL = """
 SELECT brand, tracker, channel, year, month, day, params.cc AS country,

@@ -17,7 +17,7 @@ from clickflow.spec import SpecLike
 
 EVENTS_TABLE = "app_events"
 
-# Reference SQL (DuckDB dialect) of the flat event extract.
+# Expected-result SQL (DuckDB dialect) of the flat event extract.
 EXTRACT_EVENTS_SQL = """
 SELECT brand, tracker, channel, year, month, day, meta.session_long AS device_id,
        meta.date AS event_time, params.cc AS country

@@ -25,7 +25,7 @@ SOUTH_AFRICA = geo.Box(west=15.0, south=-35.0, east=35.0, north=-20.0)
 
 log = logging.getLogger(__name__)
 
-# Reference SQL (DuckDB dialect) of the box check.
+# Expected-result SQL (DuckDB dialect) of the box check.
 VIEWING_BOX_CHECK_SQL = """
 SELECT country, reason = 'ok' AS valid, reason FROM (
   SELECT country, CASE
@@ -39,7 +39,7 @@ SELECT country, reason = 'ok' AS valid, reason FROM (
 """
 
 
-# Reference SQL (DuckDB dialect) of the default map grid: South Africa, 100 km cells.
+# Expected-result SQL (DuckDB dialect) of the default map grid: South Africa, 100 km cells.
 POINT_DENSITY_SQL = """
 WITH p AS (
   SELECT CASE WHEN regexp_full_match(params.long, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')

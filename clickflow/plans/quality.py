@@ -9,7 +9,7 @@ from clickflow.operators import quality, requests
 from clickflow.sources.landing import folder_keys
 from clickflow.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect) of the line-level reports.
+# Expected-result SQL (DuckDB dialect) of the line-level reports.
 DUPLICATE_DELIVERY_REPORT_SQL = """
 WITH l AS (
   SELECT split_part(source_path, '/', 1) AS brand, split_part(source_path, '/', 2) AS tracker,

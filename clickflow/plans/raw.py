@@ -24,7 +24,7 @@ from clickflow.sources.tables import read_table
 from clickflow.schemas import EVENT_EXTRACT, with_keys
 
 
-# Reference SQL (DuckDB dialect) of the DAU straight from landing lines, over a table of them.
+# Expected-result SQL (DuckDB dialect) of the DAU straight from landing lines, over a table of them.
 DAU_FROM_RAW_LINES_SQL = """
 WITH l AS (
   SELECT source_path, TRY_CAST(line AS JSON) AS j FROM event_lines
@@ -43,7 +43,7 @@ GROUP BY ALL
 """
 
 
-# Reference SQL (DuckDB dialect) of the flat event extract of landing lines.
+# Expected-result SQL (DuckDB dialect) of the flat event extract of landing lines.
 LANDING_EVENT_EXTRACT_SQL = """
 WITH l AS (
   SELECT source_path, TRY_CAST(line AS JSON) AS j FROM event_lines

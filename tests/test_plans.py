@@ -1,4 +1,4 @@
-"""Table-level queries against their reference SQL in DuckDB, on the small and the odd tables,
+"""Table-level queries against their expected-result SQL in DuckDB, on the small and the odd tables,
 and against brute-force Python where no SQL states the result."""
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def tables(request, small_tables, data_dir):
 
 
 @pytest.mark.parametrize("name, query, sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, query, sql):
+def test_matches_expected_sql(spark, tables, name, query, sql):
     df = query(spark, tables)
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
     res = _duck(tables).execute(sql)
