@@ -86,6 +86,41 @@ SELECT request_id, reason = 'ok' AS valid, reason,
 FROM c
 """
 
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH l AS (
+  SELECT source_path, TRY_CAST(line AS JSON) AS j FROM event_lines
+), o AS (
+  SELECT split_part(source_path, '/', 1) AS brand, split_part(source_path, '/', 2) AS tracker,
+         split_part(source_path, '/', 3) AS channel, split_part(source_path, '/', 4) AS year,
+         split_part(source_path, '/', 5) AS month, split_part(source_path, '/', 6) AS day,
+         row_number() OVER () AS id, j
+  FROM l WHERE json_type(j) = 'OBJECT'
+), found AS (
+  SELECT id, k AS path, 'unknown_key' AS kind FROM o, unnest(json_keys(j)) t(k)
+  WHERE k NOT IN ('meta', 'params')
+  UNION ALL
+  SELECT id, 'meta.' || k, 'unknown_key' FROM o, unnest(json_keys(j, '$.meta')) t(k)
+  WHERE json_type(j, '$.meta') = 'OBJECT' AND k NOT IN ('session_long', 'date')
+  UNION ALL
+  SELECT id, 'params.' || k, 'unknown_key' FROM o, unnest(json_keys(j, '$.params')) t(k)
+  WHERE json_type(j, '$.params') = 'OBJECT' AND k NOT IN ('user_id', 'cc', 'long', 'lat', 'extra')
+  UNION ALL
+  SELECT id, 'params.extra.' || k, 'unknown_key' FROM o, unnest(json_keys(j, '$.params.extra')) t(k)
+  WHERE json_type(j, '$.params') = 'OBJECT' AND json_type(j, '$.params.extra') = 'OBJECT'
+    AND k NOT IN ('user_type', 'language')
+  UNION ALL
+  SELECT id, p, 'number_value' FROM o, unnest(['meta.session_long', 'meta.date', 'params.user_id',
+      'params.cc', 'params.long', 'params.lat', 'params.extra.user_type',
+      'params.extra.language']) t(p)
+  WHERE json_type(j, '$.' || p) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+), per_line AS (
+  SELECT DISTINCT id, path, kind FROM found
+)
+SELECT brand, tracker, channel, year, month, day, path, kind, count(*) AS lines
+FROM per_line JOIN o USING (id)
+GROUP BY ALL
+"""
+
 CSV_EXTRACT_QUARANTINE_SQL = """
 WITH l AS (
   SELECT file_path, line_no, line,

@@ -78,7 +78,8 @@ def replace_partitions(
         tuple(r[k] for k in KEYS): r["rows"]
         for r in df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).toLocalIterator()
     }
-    extra = [k for k in counts if k not in {tuple(s[k2] for k2 in KEYS) for s in wanted}]
+    wanted_keys = {tuple(s[k] for k in KEYS) for s in wanted}
+    extra = [k for k in counts if k not in wanted_keys]
     if extra:
         raise ValueError(f"rows outside the requested partitions: {extra[:3]}")
     if counts:

@@ -35,6 +35,7 @@ CASES = [
     ("corrupt_line_quarantine", quality.corrupt_line_quarantine, quality.CORRUPT_LINE_QUARANTINE_SQL),
     ("spec_validation", quality.spec_validation, quality.SPEC_VALIDATION_SQL),
     ("csv_extract_quarantine", quality.csv_extract_quarantine, quality.CSV_EXTRACT_QUARANTINE_SQL),
+    ("schema_drift_report", quality.schema_drift_report, quality.SCHEMA_DRIFT_REPORT_SQL),
 ]
 
 
