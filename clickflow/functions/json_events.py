@@ -1,4 +1,4 @@
-"""Raw JSON lines: parsing once into a VARIANT and reading fields from it.
+"""Raw JSON lines: telling events from blank and malformed lines, and reading JSON values.
 
 A landing line is an *event* when it is one JSON object.  It is *blank* when it is empty or
 only white space, and *malformed* when it is neither blank nor an object (truncated text,
@@ -44,14 +44,3 @@ def is_malformed(line: Column | str, parsed: Column) -> Column:
 def json_field(parsed: Column, path: str) -> Column:
     """Text of the value at a ``$.a.b`` path; null where absent or null."""
     return F.try_variant_get(parsed, path, "string")
-
-
-def json_is_object(parsed: Column, path: str) -> Column:
-    """True where the value at the path is a JSON object."""
-    return F.try_variant_get(parsed, path, "map<string,variant>").isNotNull()
-
-
-def json_struct(parsed: Column, path: str, fields: list[str]) -> Column:
-    """Struct of text leaves under an object path; null when the path holds no object."""
-    inner = F.struct(*[json_field(parsed, f"{path}.{f}").alias(f) for f in fields])
-    return F.when(json_is_object(parsed, path), inner)

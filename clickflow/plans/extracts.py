@@ -32,6 +32,26 @@ WHERE params.cc IS NOT NULL AND params.cc <> ''
 """
 
 
+# The event-time rule in DuckDB SQL, applied to the raw text ``meta.date``.
+EVENT_TIME_SQL = r"""CASE
+    WHEN regexp_full_match(meta.date, '[0-9]{13}') THEN make_timestamp(TRY_CAST(meta.date AS BIGINT) * 1000)
+    WHEN regexp_full_match(meta.date, '[0-9]{10}') THEN make_timestamp(TRY_CAST(meta.date AS BIGINT) * 1000000)
+    WHEN regexp_full_match(meta.date,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+      THEN CAST(TRY_CAST(CASE WHEN regexp_matches(meta.date, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN meta.date
+                              ELSE meta.date || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+  END"""
+
+_DETAIL_COLUMNS_SQL = f"""brand, tracker, channel, year, month, day, meta.session_long AS device_id,
+       {EVENT_TIME_SQL} AS event_time, params.cc AS country, params.long AS longitude,
+       params.lat AS latitude, params.user_id AS user_id"""
+
+PARSE_EVENT_TIME_SQL = f"SELECT meta.date AS event_time_raw, {EVENT_TIME_SQL} AS event_time FROM app_events"
+EXTRACT_EVENT_DETAILS_SQL = f"SELECT {_DETAIL_COLUMNS_SQL} FROM app_events"
+COUNTRY_FILTER_SQL = f"SELECT {_DETAIL_COLUMNS_SQL} FROM app_events WHERE params.cc = 'za'"
+DEDUP_ROWS_SQL = f"SELECT DISTINCT {_DETAIL_COLUMNS_SQL} FROM app_events"
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, EVENTS_TABLE)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import quality, requests
+from clickflow.plans.extracts import EVENT_TIME_SQL
 from clickflow.sources.landing import folder_keys
 from clickflow.sources.tables import read_table
 
@@ -86,6 +87,20 @@ SELECT request_id, reason = 'ok' AS valid, reason,
 FROM c
 """
 
+LATE_EVENT_REPORT_SQL = f"""
+WITH t AS (
+  SELECT brand, tracker, channel, year, month, day, {EVENT_TIME_SQL} AS t,
+         make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS d
+  FROM app_events
+)
+SELECT brand, tracker, channel, year, month, day, count(*) AS events,
+       count(*) FILTER (WHERE t IS NULL) AS unparsed,
+       count(*) FILTER (WHERE CAST(t AS DATE) = d) AS same_day,
+       count(*) FILTER (WHERE CAST(t AS DATE) < d) AS earlier,
+       count(*) FILTER (WHERE CAST(t AS DATE) > d) AS later
+FROM t GROUP BY ALL
+"""
+
 SCHEMA_DRIFT_REPORT_SQL = """
 WITH l AS (
   SELECT source_path, TRY_CAST(line AS JSON) AS j FROM event_lines

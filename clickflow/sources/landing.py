@@ -3,8 +3,9 @@
 Every landing file is read whole and split into its lines, so each line keeps its file and
 its 1-based line number for quarantine reports.  Landing files are small per-tracker drops,
 so a file is one input record; Spark packs many of them into each task.  Lines are then parsed
-once into a VARIANT (see :mod:`clickflow.functions.json_events`) and the declared fields read
-from it.
+once into a VARIANT to tell events from malformed lines (see
+:mod:`clickflow.functions.json_events`), and the declared fields are read with the event
+schema.
 
 The functions that take a ``lines`` DataFrame accept any DataFrame with ``source_path``
 (relative to the landing root) and ``line`` columns, plus ``line_no`` where a quarantine is
@@ -17,26 +18,50 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickflow.functions.json_events import (
-    is_blank,
-    is_malformed,
-    json_field,
-    json_is_object,
-    json_struct,
-    parse_line,
-)
-from clickflow.schemas import KEYS
+from clickflow.functions.json_events import is_blank, is_malformed, json_object, parse_line
+from clickflow.schemas import DETAIL_EVENT, KEYS, NARROW_EVENT, WIDE_EVENT
 from clickflow.sources.paths import folders_with_files
 from clickflow.spec import SpecLike, landing_folder
 
 FAILFAST = "failfast"
 PERMISSIVE = "permissive"
 
-META_FIELDS = ["session_long", "date"]
-NARROW_PARAMS_FIELDS = ["cc"]
-WIDE_PARAMS_FIELDS = ["user_id", "cc", "long", "lat"]
-EXTRA_FIELDS = ["user_type", "language"]
+
+
+# Expected-result SQL (DuckDB dialect) of the permissive narrow and wide scans, over a table
+# of landing lines.
+_SCAN_LINES_SQL = """
+WITH l AS (
+  SELECT source_path, line, TRY_CAST(line AS JSON) AS j FROM event_lines
+  WHERE NOT regexp_full_match(line, '\\s*')
+), c AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS ok FROM l
+)
+SELECT {fields},
+       split_part(source_path, '/', 1) AS brand, split_part(source_path, '/', 2) AS tracker,
+       split_part(source_path, '/', 3) AS channel, split_part(source_path, '/', 4) AS year,
+       split_part(source_path, '/', 5) AS month, split_part(source_path, '/', 6) AS day,
+       CASE WHEN NOT ok THEN line END AS corrupt_record
+FROM c
+"""
+_META_SQL = """CASE WHEN ok AND json_type(j, '$.meta') = 'OBJECT' THEN struct_pack(
+         session_long := j ->> '$.meta.session_long', date := j ->> '$.meta.date') END AS meta"""
+JSON_EVENT_SCAN_SQL = _SCAN_LINES_SQL.format(
+    fields=_META_SQL + """,
+       CASE WHEN ok AND json_type(j, '$.params') = 'OBJECT' THEN struct_pack(
+         cc := j ->> '$.params.cc') END AS params"""
+)
+JSON_DETAIL_SCAN_SQL = _SCAN_LINES_SQL.format(
+    fields=_META_SQL + """,
+       CASE WHEN ok AND json_type(j, '$.params') = 'OBJECT' THEN struct_pack(
+         user_id := j ->> '$.params.user_id', cc := j ->> '$.params.cc',
+         long := j ->> '$.params.long', lat := j ->> '$.params.lat',
+         extra := CASE WHEN json_type(j, '$.params.extra') = 'OBJECT' THEN struct_pack(
+           user_type := j ->> '$.params.extra.user_type',
+           language := j ->> '$.params.extra.language') END) END AS params"""
+)
 
 
 class LandingError(RuntimeError):
@@ -125,53 +150,63 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _event_schema(wide: bool, with_extra: bool = True) -> T.StructType:
+    if not wide:
+        return NARROW_EVENT
+    return WIDE_EVENT if with_extra else DETAIL_EVENT
+
+
+def _with_parse(lines: DataFrame, wide: bool, with_extra: bool = True) -> tuple[DataFrame, list[str]]:
+    # Two reads of each line: a VARIANT parse decides whether the line is one JSON object,
+    # and from_json with the event schema reads the declared fields.  from_json leaves a
+    # field null where its value has the wrong shape (an ``extra`` that is text) without
+    # touching the rest, matches keys in exact case, and gives a number as its text.
+    have_keys = all(k in lines.columns for k in KEYS)
+    base = lines if have_keys else lines.select("*", *folder_keys("source_path"))
+    parsed = base.select(
+        "*",
+        parse_line("line").alias("_v"),
+        F.from_json(F.col("line"), _event_schema(wide, with_extra)).alias("_e"),
+    )
+    return parsed, base.columns
+
+
 def parse_lines(lines: DataFrame, wide: bool = False, with_extra: bool = True) -> DataFrame:
     """Every line with its parse: ``meta``/``params`` structs, ``malformed`` and ``blank`` flags.
 
     The narrow view has ``meta{session_long, date}`` and ``params{cc}``; the wide view adds
     ``user_id``, ``long``, ``lat`` and, unless ``with_extra`` is false, ``extra{user_type,
-    language}`` (null when it is not an object).  Keys are taken from ``source_path`` when
-    the input does not carry them already.
+    language}`` (null when it is not an object).  A struct is null when its key is absent or
+    not an object, and both are null on lines that are not events.  Keys are taken from
+    ``source_path`` when the input does not carry them already.
     """
-    v = parse_line("line")
-    params_fields = WIDE_PARAMS_FIELDS if wide else NARROW_PARAMS_FIELDS
-    params_cols = [json_field(F.col("_v"), f"$.params.{f}").alias(f) for f in params_fields]
-    if wide and with_extra:
-        params_cols.append(json_struct(F.col("_v"), "$.params.extra", EXTRA_FIELDS).alias("extra"))
-    have_keys = all(k in lines.columns for k in KEYS)
-    base = lines if have_keys else lines.select("*", *folder_keys("source_path"))
-    parsed = base.withColumn("_v", v)
+    parsed, columns = _with_parse(lines, wide, with_extra)
+    event = json_object("line", F.col("_v"))
     return parsed.select(
-        *[c for c in base.columns],
-        F.when(json_is_object(F.col("_v"), "$.meta"), json_struct(F.col("_v"), "$.meta", META_FIELDS)).alias("meta"),
-        F.when(json_is_object(F.col("_v"), "$.params"), F.struct(*params_cols)).alias("params"),
+        *columns,
+        F.when(event, F.col("_e.meta")).alias("meta"),
+        F.when(event, F.col("_e.params")).alias("params"),
         is_malformed("line", F.col("_v")).alias("malformed"),
         is_blank("line").alias("blank"),
     )
 
 
 def flat_lines(lines: DataFrame, wide: bool = False) -> DataFrame:
-    """Lines with flat event fields read straight from the parse, no structs built.
+    """Lines with flat event fields.
 
     Columns: the input's columns plus ``device_id``, ``event_time`` (raw text), ``country``,
     and for the wide view ``longitude``, ``latitude``, ``user_id``; then ``malformed`` and
-    ``blank``.  Cheaper than :func:`parse_lines` when only leaves are needed.
+    ``blank``.  Fields are null on lines that are not events.
     """
-    v = F.col("_v")
-    fields = {
-        "device_id": "$.meta.session_long",
-        "event_time": "$.meta.date",
-        "country": "$.params.cc",
-    }
+    fields = {"device_id": "meta.session_long", "event_time": "meta.date", "country": "params.cc"}
     if wide:
-        fields.update({"longitude": "$.params.long", "latitude": "$.params.lat", "user_id": "$.params.user_id"})
-    have_keys = all(k in lines.columns for k in KEYS)
-    base = lines if have_keys else lines.select("*", *folder_keys("source_path"))
-    parsed = base.withColumn("_v", parse_line("line"))
+        fields.update({"longitude": "params.long", "latitude": "params.lat", "user_id": "params.user_id"})
+    parsed, columns = _with_parse(lines, wide, with_extra=False)
+    event = json_object("line", F.col("_v"))
     return parsed.select(
-        *base.columns,
-        *[json_field(v, p).alias(name) for name, p in fields.items()],
-        is_malformed("line", v).alias("malformed"),
+        *columns,
+        *[F.when(event, F.col(f"_e.{path}")).alias(name) for name, path in fields.items()],
+        is_malformed("line", F.col("_v")).alias("malformed"),
         is_blank("line").alias("blank"),
     )
 

@@ -36,13 +36,20 @@ CASES = [
     ("spec_validation", quality.spec_validation, quality.SPEC_VALIDATION_SQL),
     ("csv_extract_quarantine", quality.csv_extract_quarantine, quality.CSV_EXTRACT_QUARANTINE_SQL),
     ("schema_drift_report", quality.schema_drift_report, quality.SCHEMA_DRIFT_REPORT_SQL),
+    ("late_event_report", quality.late_event_report, quality.LATE_EVENT_REPORT_SQL),
+    ("parse_event_time", extracts.parse_event_time, extracts.PARSE_EVENT_TIME_SQL),
+    ("extract_event_details", extracts.extract_event_details, extracts.EXTRACT_EVENT_DETAILS_SQL),
+    ("country_filter", extracts.country_filter, extracts.COUNTRY_FILTER_SQL),
+    ("dedup_rows", extracts.dedup_rows, extracts.DEDUP_ROWS_SQL),
 ]
 
 
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
         return (v - v.utcoffset()).replace(tzinfo=None)
