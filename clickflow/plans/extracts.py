@@ -42,14 +42,14 @@ EVENT_TIME_SQL = r"""CASE
                               ELSE meta.date || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
   END"""
 
-_DETAIL_COLUMNS_SQL = f"""brand, tracker, channel, year, month, day, meta.session_long AS device_id,
+DETAIL_COLUMNS_SQL = f"""brand, tracker, channel, year, month, day, meta.session_long AS device_id,
        {EVENT_TIME_SQL} AS event_time, params.cc AS country, params.long AS longitude,
        params.lat AS latitude, params.user_id AS user_id"""
 
 PARSE_EVENT_TIME_SQL = f"SELECT meta.date AS event_time_raw, {EVENT_TIME_SQL} AS event_time FROM app_events"
-EXTRACT_EVENT_DETAILS_SQL = f"SELECT {_DETAIL_COLUMNS_SQL} FROM app_events"
-COUNTRY_FILTER_SQL = f"SELECT {_DETAIL_COLUMNS_SQL} FROM app_events WHERE params.cc = 'za'"
-DEDUP_ROWS_SQL = f"SELECT DISTINCT {_DETAIL_COLUMNS_SQL} FROM app_events"
+EXTRACT_EVENT_DETAILS_SQL = f"SELECT {DETAIL_COLUMNS_SQL} FROM app_events"
+COUNTRY_FILTER_SQL = f"SELECT {DETAIL_COLUMNS_SQL} FROM app_events WHERE params.cc = 'za'"
+DEDUP_ROWS_SQL = f"SELECT DISTINCT {DETAIL_COLUMNS_SQL} FROM app_events"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:

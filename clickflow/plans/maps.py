@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import filters, geo
-from clickflow.plans.extracts import detail_rows, extract_event_details
+from clickflow.plans.extracts import DETAIL_COLUMNS_SQL, EVENT_TIME_SQL, detail_rows, extract_event_details
 from clickflow.schemas import KEYS
 from clickflow.sources.events import typed_details
 from clickflow.sources.tables import read_table
@@ -57,6 +57,74 @@ GROUP BY ALL
 """
 
 
+def _coordinate_sql(text: str) -> str:
+    """The coordinate rule in DuckDB SQL: decimal text reads as its number, 'NaN' as NaN."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*') "
+        f"THEN CAST(trim({text}) AS DOUBLE) WHEN trim({text}) = 'NaN' THEN CAST('NaN' AS DOUBLE) END"
+    )
+
+
+def _cells_sql(west: str, south: str) -> str:
+    return (
+        f"CAST(floor(6370997.0 * radians(lon - {west}) / 100000.0) AS BIGINT) AS cell_x, "
+        f"CAST(floor(6370997.0 * (ln(tan(pi() / 4 + radians(lat) / 2)) "
+        f"- ln(tan(pi() / 4 + radians({south}) / 2))) / 100000.0) AS BIGINT) AS cell_y"
+    )
+
+
+BBOX_FILTER_SQL = f"""
+WITH p AS (
+  SELECT brand, tracker, channel, year, month, day, meta.session_long AS device_id, params.cc AS country,
+         {_coordinate_sql("params.long")} AS longitude, {_coordinate_sql("params.lat")} AS latitude,
+         params.user_id AS user_id
+  FROM app_events
+)
+SELECT * FROM p WHERE longitude BETWEEN 15 AND 35 AND latitude BETWEEN -35 AND -20
+  AND NOT isnan(longitude) AND NOT isnan(latitude)
+"""
+
+TYPED_DETAIL_SCAN_SQL = f"""
+SELECT brand, tracker, channel, year, month, day, meta.session_long AS device_id,
+       {EVENT_TIME_SQL} AS event_time, params.cc AS country,
+       {_coordinate_sql("params.long")} AS longitude, {_coordinate_sql("params.lat")} AS latitude,
+       params.user_id AS user_id
+FROM app_events
+"""
+
+_DISTINCT_POINTS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT {DETAIL_COLUMNS_SQL} FROM app_events
+), p AS (
+  SELECT *, {_coordinate_sql("longitude")} AS lon, {_coordinate_sql("latitude")} AS lat FROM d
+)
+"""
+
+COUNTRY_DISTRIBUTION_SQL = _DISTINCT_POINTS_SQL + f"""
+SELECT {_cells_sql("15.0", "-35.0")}, count(*) AS event_count
+FROM p WHERE country = 'za' AND lon BETWEEN 15 AND 35 AND lat BETWEEN -35 AND -20
+GROUP BY ALL
+"""
+
+DENSITY_BY_PARTITION_SQL = _DISTINCT_POINTS_SQL + f"""
+SELECT brand, tracker, channel, year, month, day, {_cells_sql("15.0", "-35.0")}, count(*) AS event_count
+FROM p WHERE country = 'za' AND lon BETWEEN 15 AND 35 AND lat BETWEEN -35 AND -20
+GROUP BY ALL
+"""
+
+DENSITY_GRID_ALL_COUNTRIES_SQL = _DISTINCT_POINTS_SQL + f"""
+, b AS (
+  SELECT * FROM country_boxes
+  WHERE isfinite(west) AND isfinite(south) AND isfinite(east) AND isfinite(north)
+    AND west < east AND south < north AND south > -90 AND north < 90
+)
+SELECT country, {_cells_sql("west", "south")}, count(*) AS event_count
+FROM p JOIN b USING (country)
+WHERE lon BETWEEN west AND east AND lat BETWEEN south AND north
+GROUP BY ALL
+"""
+
+
 def viewing_box_check(spark: SparkSession, root: str) -> DataFrame:
     """Every viewing box with ``valid`` and the first ``reason`` it is refused (or ``ok``)."""
     return geo.viewing_box_check(read_table(spark, root, BOXES_TABLE))

@@ -101,6 +101,59 @@ SELECT brand, tracker, channel, year, month, day, count(*) AS events,
 FROM t GROUP BY ALL
 """
 
+_VALID_REQUESTS_SQL = """
+WITH v AS (
+  SELECT request_id, requested_at, coalesce(output_format, 'parquet') AS output_format,
+    list_filter(spec, lambda p: p.key = 'brand')[1].value AS brand,
+    list_filter(spec, lambda p: p.key = 'tracker')[1].value AS tracker,
+    list_filter(spec, lambda p: p.key = 'channel')[1].value AS channel,
+    list_filter(spec, lambda p: p.key = 'year')[1].value AS year,
+    list_filter(spec, lambda p: p.key = 'month')[1].value AS month,
+    list_filter(spec, lambda p: p.key = 'day')[1].value AS day
+  FROM load_requests
+  WHERE NOT list_bool_or(list_transform(spec, lambda p: p.key IS NULL OR p.key NOT IN
+          ('brand', 'tracker', 'channel', 'year', 'month', 'day')))
+    AND len(list_distinct(list_transform(spec, lambda p: p.key))) = len(spec) AND len(spec) = 6
+    AND NOT list_bool_or(list_transform(spec, lambda p: p.value IS NULL OR p.value IN ('', '..')
+          OR regexp_matches(p.value, '[/\\\\"''*?\\[\\]{}]')))
+)
+"""
+
+LOAD_PLAN_SQL = _VALID_REQUESTS_SQL + """
+SELECT brand, tracker, channel, year, month, day, count(*) AS requests,
+       arg_max(request_id, (requested_at, request_id)) AS request_id,
+       max(requested_at) AS requested_at,
+       arg_max(output_format, (requested_at, request_id)) AS output_format
+FROM v GROUP BY ALL
+"""
+
+SPEC_PATHS_SQL = _VALID_REQUESTS_SQL + """
+, f AS (
+  SELECT DISTINCT array_to_string(string_split(source_path, '/')[1:6], '/') AS folder
+  FROM event_lines WHERE len(string_split(source_path, '/')) > 6
+)
+SELECT request_id, concat_ws('/', brand, tracker, channel, year, month, day) AS source_path,
+       'brand=' || brand || '/tracker=' || tracker || '/channel=' || channel || '/year=' || year
+         || '/month=' || month || '/day=' || day AS output_path,
+       f.folder IS NOT NULL AS has_source
+FROM v LEFT JOIN f ON f.folder = concat_ws('/', brand, tracker, channel, year, month, day)
+"""
+
+LATE_FILE_LISTING_SQL = """
+WITH f AS (
+  SELECT source_path, max(arrived_at) AS arrived_at, count(*) AS lines,
+         make_date(CAST(split_part(source_path, '/', 4) AS INT), CAST(split_part(source_path, '/', 5) AS INT),
+                   CAST(split_part(source_path, '/', 6) AS INT)) + 1 AS day_end
+  FROM event_lines GROUP BY source_path
+)
+SELECT split_part(source_path, '/', 1) AS brand, split_part(source_path, '/', 2) AS tracker,
+       split_part(source_path, '/', 3) AS channel, split_part(source_path, '/', 4) AS year,
+       split_part(source_path, '/', 5) AS month, split_part(source_path, '/', 6) AS day,
+       source_path, arrived_at, lines,
+       (epoch_us(arrived_at) - epoch_us(CAST(day_end AS TIMESTAMP))) / 3.6e9 AS hours_late
+FROM f WHERE (epoch_us(arrived_at) - epoch_us(CAST(day_end AS TIMESTAMP))) / 3.6e9 > 24
+"""
+
 SCHEMA_DRIFT_REPORT_SQL = """
 WITH l AS (
   SELECT source_path, TRY_CAST(line AS JSON) AS j FROM event_lines

@@ -57,6 +57,36 @@ FROM l WHERE json_type(j) = 'OBJECT'
 """
 
 
+DENSITY_GRID_FROM_RAW_LINES_SQL = """
+WITH l AS (
+  SELECT DISTINCT array_to_string(string_split(source_path, '/')[1:6], '/') AS folder, line
+  FROM event_lines
+), e AS (
+  SELECT TRY_CAST(line AS JSON) AS j FROM l
+), p AS (
+  SELECT j ->> '$.params.cc' AS country,
+    CASE WHEN regexp_full_match(j ->> '$.params.long', '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+      THEN CAST(trim(j ->> '$.params.long') AS DOUBLE)
+      WHEN trim(j ->> '$.params.long') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS lon,
+    CASE WHEN regexp_full_match(j ->> '$.params.lat', '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+      THEN CAST(trim(j ->> '$.params.lat') AS DOUBLE)
+      WHEN trim(j ->> '$.params.lat') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS lat
+  FROM e WHERE json_type(j) = 'OBJECT'
+), b AS (
+  SELECT * FROM country_boxes
+  WHERE country = 'za' AND isfinite(west) AND isfinite(south) AND isfinite(east) AND isfinite(north)
+    AND west < east AND south < north AND south > -90 AND north < 90
+)
+SELECT CAST(floor(6370997.0 * radians(lon - west) / 100000.0) AS BIGINT) AS cell_x,
+       CAST(floor(6370997.0 * (ln(tan(pi() / 4 + radians(lat) / 2))
+                               - ln(tan(pi() / 4 + radians(south) / 2))) / 100000.0) AS BIGINT) AS cell_y,
+       count(*) AS event_count
+FROM p JOIN b USING (country)
+WHERE lon BETWEEN west AND east AND lat BETWEEN south AND north
+GROUP BY ALL
+"""
+
+
 def landing_events(lines: DataFrame, wide: bool = False) -> DataFrame:
     """Flat fields of the lines that are events (blank and malformed lines skipped)."""
     return landing.events_only(landing.flat_lines(lines, wide=wide))

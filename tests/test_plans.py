@@ -41,6 +41,14 @@ CASES = [
     ("extract_event_details", extracts.extract_event_details, extracts.EXTRACT_EVENT_DETAILS_SQL),
     ("country_filter", extracts.country_filter, extracts.COUNTRY_FILTER_SQL),
     ("dedup_rows", extracts.dedup_rows, extracts.DEDUP_ROWS_SQL),
+    ("load_plan", quality.load_plan, quality.LOAD_PLAN_SQL),
+    ("spec_paths", quality.spec_paths, quality.SPEC_PATHS_SQL),
+    ("late_file_listing", quality.late_file_listing, quality.LATE_FILE_LISTING_SQL),
+    ("bbox_filter", maps.bbox_filter, maps.BBOX_FILTER_SQL),
+    ("typed_detail_scan", extracts.typed_detail_scan, maps.TYPED_DETAIL_SCAN_SQL),
+    ("country_distribution", maps.country_distribution, maps.COUNTRY_DISTRIBUTION_SQL),
+    ("density_by_partition", maps.density_by_partition, maps.DENSITY_BY_PARTITION_SQL),
+    ("density_grid_all_countries", maps.density_grid_all_countries, maps.DENSITY_GRID_ALL_COUNTRIES_SQL),
 ]
 
 
