@@ -219,3 +219,31 @@ def user_device_links(user_devices: DataFrame) -> DataFrame:
         F.min("d").alias("first_day"),
         F.max("d").alias("last_day"),
     )
+
+
+def weekly_retention(device_country: DataFrame) -> DataFrame:
+    """Per brand, country and week: active devices and those active again the next week.
+
+    Weeks start on Monday and come from folder days.  Only weeks whose following week has
+    begun by the latest folder day of the input are reported, so a retention is never cut
+    short by the end of the data.  Devices are made distinct per week first, so the join of
+    a week to the next pairs each device with at most one row.
+    """
+    weeks = (
+        counted_rows(device_country)
+        .select("brand", "country", "device_id", F.date_trunc("week", folder_date()).cast("date").alias("week_start"))
+        .where(F.col("week_start").isNotNull())
+        .distinct()
+    )
+    last_day = device_country.select(F.max(folder_date()).alias("last")).first()["last"]
+    nxt = weeks.select(
+        "brand", "country", "device_id", F.date_sub("week_start", 7).alias("week_start"), F.lit(True).alias("again")
+    )
+    paired = weeks.join(nxt, ["brand", "country", "device_id", "week_start"], "left")
+    if last_day is not None:
+        paired = paired.where(F.date_add("week_start", 7) <= F.lit(last_day))
+    counts = paired.groupBy("brand", "country", "week_start").agg(
+        F.count(F.lit(1)).alias("active_devices"),
+        F.count("again").alias("retained_devices"),
+    )
+    return counts.withColumn("retention", F.col("retained_devices") / F.col("active_devices"))

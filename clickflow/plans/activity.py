@@ -126,6 +126,26 @@ LIMIT 10
 """
 
 
+WEEKLY_RETENTION_SQL = """
+WITH w AS (
+  SELECT DISTINCT brand, params.cc AS country, meta.session_long AS device_id,
+         CAST(date_trunc('week', make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT))) AS DATE)
+           AS week_start
+  FROM app_events
+  WHERE meta.session_long IS NOT NULL AND meta.session_long NOT IN ('', 'device_id')
+    AND params.cc IS NOT NULL AND params.cc <> ''
+), bounds AS (
+  SELECT max(make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT))) AS last_d FROM app_events
+)
+SELECT a.brand, a.country, a.week_start, count(*) AS active_devices,
+       count(b.device_id) AS retained_devices, count(b.device_id) / count(*) AS retention
+FROM w a LEFT JOIN w b ON a.brand = b.brand AND a.country = b.country AND a.device_id = b.device_id
+  AND b.week_start = a.week_start + 7, bounds
+WHERE a.week_start + 7 <= last_d
+GROUP BY a.brand, a.country, a.week_start
+"""
+
+
 def _device_country(spark: SparkSession, root: str) -> DataFrame:
     return device_country(read_table(spark, root, EVENTS_TABLE))
 
@@ -192,3 +212,8 @@ def user_device_links(spark: SparkSession, root: str) -> DataFrame:
         F.col("params.user_id").alias("user_id"),
     )
     return active.user_device_links(rows)
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand, country and week: devices active again the following week."""
+    return active.weekly_retention(_device_country(spark, root))
