@@ -11,15 +11,17 @@ read, so each file is read once, across restarts too.
 * :func:`start_dau` keeps daily active devices per partition and country up to date.  A
   streaming de-duplication on (partition, country, device), bounded by a watermark on the
   folder day, passes each device once; every micro-batch stores how many new devices each
-  (partition, country) gained, then rewrites the DAU of just the partitions that changed as
-  the sum of their increments.  Replaying a batch rewrites the same increments, so the DAU
-  stays exact after a restart.
+  (partition, country) gained, kept per partition and batch, then rewrites the DAU of just
+  the partitions that changed as the sum of their increments (reading only those
+  partitions).  Replaying a batch rewrites the same increments, so the DAU stays exact
+  after a restart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.time import parse_event_time
@@ -27,7 +29,8 @@ from clickflow.operators.active import counted_rows
 from clickflow.schemas import KEYS
 from clickflow.sources import landing
 from clickflow.sources.events import folder_date
-from clickflow.sources.sinks import write_partitioned
+from clickflow.sources.sinks import replace_partitions
+from clickflow.spec import output_folder
 
 # Days a landing file may arrive after its folder's day and still be counted.
 DEFAULT_LATE_DAYS = 10
@@ -85,21 +88,45 @@ def start_extract(
     ]
 
 
+INCREMENTS = T.StructType(
+    [T.StructField("country", T.StringType()), T.StructField("new_devices", T.LongType())]
+    + [T.StructField(k, T.StringType()) for k in KEYS]
+    + [T.StructField("batch_id", T.LongType())]
+)
+
+
 def _merge_dau(out_root: str):
     increments_root = f"{out_root}/_dau_increments"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        gained = counted_rows(batch).groupBy(*KEYS, "country").agg(F.count(F.lit(1)).alias("new_devices"))
-        gained = gained.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # One folder per batch, replaced whole if the batch is replayed.
-        gained.write.mode("overwrite").parquet(f"{increments_root}/batch_id={batch_id}")
-        changed = spark.read.parquet(f"{increments_root}/batch_id={batch_id}").select(*KEYS).distinct()
-        history = spark.read.parquet(increments_root)
-        totals = history.join(changed, list(KEYS), "left_semi").groupBy(*KEYS, "country").agg(
-            F.sum("new_devices").cast("long").alias("customer_count")
+        gained = (
+            counted_rows(batch)
+            .groupBy(*KEYS, "country")
+            .agg(F.count(F.lit(1)).alias("new_devices"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .persist()
         )
-        write_partitioned(totals.select(*KEYS, "country", "customer_count"), f"{out_root}/dau")
+        try:
+            # One row per partition the batch touched.
+            changed = [{k: r[k] for k in KEYS} for r in gained.select(*KEYS).distinct().toLocalIterator()]
+            if not changed:
+                return
+            # Increments are kept per partition and batch; a replayed batch replaces its own.
+            (
+                gained.select("country", "new_devices", *KEYS, "batch_id")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*KEYS, "batch_id")
+                .parquet(increments_root)
+            )
+        finally:
+            gained.unpersist()
+        # List only the changed partitions' folders, however long the stream has run.
+        folders = [f"{increments_root}/{output_folder(c)}" for c in changed]
+        history = spark.read.schema(INCREMENTS).option("basePath", increments_root).parquet(*folders)
+        totals = history.groupBy(*KEYS, "country").agg(F.sum("new_devices").cast("long").alias("customer_count"))
+        replace_partitions(totals.select(*KEYS, "country", "customer_count"), f"{out_root}/dau", changed)
 
     return merge
 
