@@ -98,6 +98,7 @@ def read_landing_lines(
     specs: Iterable[SpecLike] | None = None,
     arrived_after: str | None = None,
     arrived_by: str | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
     """``source_path``, ``line_no``, ``line``, ``arrived_at`` and the six folder keys.
 
@@ -105,6 +106,11 @@ def read_landing_lines(
     folder raises :class:`LandingError` before anything is read.  A file's arrival is its
     modification time; ``arrived_after`` (exclusive) and ``arrived_by`` (inclusive) take
     ISO timestamps and keep only files that arrived in that span.
+
+    With ``numbered`` (the default) each file is read whole and split, so every line keeps
+    its 1-based number for quarantine reports.  Without it, files are read line by line and
+    split across tasks like any text input, and ``line_no`` is null: the choice for jobs
+    that only count events, whatever the size of a single file.
     """
     if specs is None:
         paths = [root]
@@ -114,6 +120,8 @@ def read_landing_lines(
         missing = missing_folders(spark, root, specs)
         if missing:
             raise LandingError(f"landing folder(s) not found: {missing}")
+    if not numbered:
+        return _unnumbered_lines(spark, paths, arrived_after, arrived_by)
     files = (
         spark.read.option("recursiveFileLookup", True)
         .text(paths, wholetext=True)
@@ -123,11 +131,30 @@ def read_landing_lines(
             "value",
         )
     )
+    return split_lines(_arrival_filter(files, arrived_after, arrived_by))
+
+
+def _arrival_filter(df: DataFrame, arrived_after: str | None, arrived_by: str | None) -> DataFrame:
     if arrived_after is not None:
-        files = files.where(F.col("arrived_at") > F.lit(arrived_after).cast("timestamp"))
+        df = df.where(F.col("arrived_at") > F.lit(arrived_after).cast("timestamp"))
     if arrived_by is not None:
-        files = files.where(F.col("arrived_at") <= F.lit(arrived_by).cast("timestamp"))
-    return split_lines(files)
+        df = df.where(F.col("arrived_at") <= F.lit(arrived_by).cast("timestamp"))
+    return df
+
+
+def _unnumbered_lines(spark: SparkSession, paths: list[str], arrived_after, arrived_by) -> DataFrame:
+    lines = (
+        spark.read.option("recursiveFileLookup", True)
+        .text(paths, lineSep="\n")
+        .select(
+            _relative_path(F.col("_metadata.file_path")).alias("source_path"),
+            F.lit(None).cast("long").alias("line_no"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+        )
+    )
+    lines = _arrival_filter(lines, arrived_after, arrived_by)
+    return lines.select("*", *folder_keys("source_path"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:

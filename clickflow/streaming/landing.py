@@ -36,15 +36,24 @@ from clickflow.spec import output_folder
 DEFAULT_LATE_DAYS = 10
 
 
-def read_landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines of landing files: ``source_path``, ``line_no``, ``line`` and the keys."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+def read_landing_stream(
+    spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None, numbered: bool = True
+) -> DataFrame:
+    """Streaming lines of landing files: ``source_path``, ``line_no``, ``line`` and the keys.
+
+    ``numbered`` reads each file whole to number its lines (for the quarantine); without it
+    files are read line by line and ``line_no`` is null.
+    """
+    reader = spark.readStream.format("text")
+    reader = reader.option("wholetext", True) if numbered else reader.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{landing_root.rstrip('/')}/*/*/*/*/*/*/*").select(
-        landing._relative_path(F.col("_metadata.file_path")).alias("source_path"), "value"
-    )
-    return landing.split_lines(files)
+    raw = reader.load(f"{landing_root.rstrip('/')}/*/*/*/*/*/*/*")
+    path = landing._relative_path(F.col("_metadata.file_path")).alias("source_path")
+    if numbered:
+        return landing.split_lines(raw.select(path, "value"))
+    lines = raw.select(path, F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    return lines.select("*", *landing.folder_keys("source_path"))
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -146,7 +155,7 @@ def start_dau(
     Files for a folder day more than ``late_days`` behind the newest folder day seen are
     past the watermark and no longer counted.
     """
-    lines = read_landing_stream(spark, landing_root, max_files_per_trigger)
+    lines = read_landing_stream(spark, landing_root, max_files_per_trigger, numbered=False)
     events = landing.events_only(landing.flat_lines(lines))
     keyed = events.select(
         *KEYS, "device_id", "country", F.to_timestamp(folder_date()).alias("folder_ts")

@@ -104,3 +104,11 @@ def test_folder_read_reads_only_that_day(spark, landing_root):
 def test_scan_plan_has_no_python(spark, clean_landing):
     plan = landing.scan_landing(spark, clean_landing, wide=True)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_line_mode_read_gives_the_same_events(spark, landing_root):
+    numbered = landing.read_landing_lines(spark, landing_root)
+    plain = landing.read_landing_lines(spark, landing_root, numbered=False)
+    assert plain.where("line_no IS NOT NULL").count() == 0
+    assert rows(plain, "source_path", "line") == rows(numbered, "source_path", "line")
+    assert rows(raw.dau_from_lines(plain)) == rows(raw.dau_from_lines(numbered))
