@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickflow.operators.active import dau_by_country
 from clickflow.operators.geo import Box, country_distribution
