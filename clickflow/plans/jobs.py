@@ -83,14 +83,20 @@ def read_output(spark: SparkSession, out_root: str, dataset: str, fmt: str = PAR
 
 
 def parse_for_load(lines: DataFrame) -> DataFrame:
-    """Flat fields of every non-blank line, with the text kept only for malformed lines."""
-    parsed = landing.flat_lines(lines, wide=True).where(~F.col("blank"))
+    """Flat fields of every line, with the text kept only for malformed lines.
+
+    Blank lines stay (flagged ``blank``) so per-split line counts can come from the same
+    rows; the line number or position columns of the input pass through.
+    """
+    parsed = landing.flat_lines(lines, wide=True)
+    place = [c for c in ("line_no", *landing.POSITION) if c in lines.columns]
     return parsed.select(
         *KEYS,
         "source_path",
-        "line_no",
+        *place,
         F.when(F.col("malformed"), F.col("line")).alias("line"),
         "malformed",
+        "blank",
         "device_id",
         "event_time",
         "country",
@@ -101,7 +107,7 @@ def parse_for_load(lines: DataFrame) -> DataFrame:
 
 
 def events_of(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("malformed"))
+    return parsed.where(~F.col("malformed") & ~F.col("blank"))
 
 
 def event_rows(parsed: DataFrame) -> DataFrame:
@@ -154,10 +160,14 @@ def load_partitions(
     report = LoadReport(partitions)
     if not partitions:
         return report
-    lines = landing.read_landing_lines(spark, landing_root, partitions, arrived_by=arrived_by)
+    lines = landing.read_positioned_lines(spark, landing_root, partitions, arrived_by=arrived_by)
     parsed = parse_for_load(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        malformed = parsed.where(F.col("malformed")).select(*KEYS, "source_path", "line_no", "line")
+        # Only malformed lines need their line number; the per-split counts come from the
+        # persisted parse, so the files are read once.
+        offsets = landing.split_offsets(parsed)
+        bad_rows = parsed.where(F.col("malformed")).select(*KEYS, "source_path", *landing.POSITION, "line")
+        malformed = landing.number_lines(bad_rows, offsets).select(*KEYS, "source_path", "line_no", "line")
         bad = malformed.count()
         if bad and mode == landing.FAILFAST:
             first = malformed.select("source_path", "line_no").first()
@@ -297,7 +307,9 @@ def incremental_load(
     previous = last_run_time(spark, out_root)
     if previous is not None and not previous.endswith("Z") and "+" not in previous[10:]:
         previous += "Z"
-    lines = landing.read_landing_lines(spark, landing_root, arrived_after=previous, arrived_by=run_time)
+    lines = landing.read_landing_lines(
+        spark, landing_root, arrived_after=previous, arrived_by=run_time, numbered=False
+    )
     changed = [{k: r[k] for k in KEYS} for r in lines.select(*KEYS).distinct().toLocalIterator()]
     report = load_partitions(spark, landing_root, out_root, changed, landing.PERMISSIVE, fmt, arrived_by=run_time)
     state = spark.createDataFrame([(run_time,)], "run_time string").select(

@@ -1,8 +1,10 @@
 """Raw landing JSON: positional folders ``<brand>/<tracker>/<channel>/<year>/<month>/<day>/``.
 
-Every landing file is read whole and split into its lines, so each line keeps its file and
-its 1-based line number for quarantine reports.  Landing files are small per-tracker drops,
-so a file is one input record; Spark packs many of them into each task.  Lines are then parsed
+Landing files are read line by line and split across tasks like any text input, however
+large a single file grows.  Each line still gets its 1-based line number in its file for
+quarantine reports: the lines of one file split arrive in order within one task, so a small
+table of per-split line counts (one row per split, summed per file in split order) turns a
+row's position within its split into its line number.  Lines are then parsed
 once into a VARIANT to tell events from malformed lines (see
 :mod:`clickflow.functions.json_events`), and the declared fields are read with the event
 schema.
@@ -19,6 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from clickflow.functions.json_events import is_blank, is_malformed, json_object, parse_line
 from clickflow.schemas import DETAIL_EVENT, KEYS, NARROW_EVENT, WIDE_EVENT
@@ -107,10 +110,41 @@ def read_landing_lines(
     modification time; ``arrived_after`` (exclusive) and ``arrived_by`` (inclusive) take
     ISO timestamps and keep only files that arrived in that span.
 
-    With ``numbered`` (the default) each file is read whole and split, so every line keeps
-    its 1-based number for quarantine reports.  Without it, files are read line by line and
-    split across tasks like any text input, and ``line_no`` is null: the choice for jobs
-    that only count events, whatever the size of a single file.
+    With ``numbered`` (the default) every line gets its 1-based number in its file (see
+    :func:`number_lines`); without it ``line_no`` is null, the choice for jobs that only
+    count events.  Either way files are split across tasks, whatever their size.
+    """
+    positioned = read_positioned_lines(spark, root, specs, arrived_after, arrived_by)
+    if not numbered:
+        return positioned.select(
+            "source_path", F.lit(None).cast("long").alias("line_no"), *LINE_COLUMNS[2:]
+        )
+    offsets = split_offsets(positioned)
+    if spark.sparkContext.getCheckpointDir():
+        # Materialise the per-split table once, so the size check and the join reuse it.
+        offsets = offsets.checkpoint()
+    return number_lines(positioned, offsets)
+
+
+LINE_COLUMNS = ["source_path", "line_no", "line", "arrived_at", *KEYS]
+# Columns that place a line within its file split: the split's first byte and a row id that
+# increases along the split.
+POSITION = ["_block", "_row"]
+
+
+def read_positioned_lines(
+    spark: SparkSession,
+    root: str,
+    specs: Iterable[SpecLike] | None = None,
+    arrived_after: str | None = None,
+    arrived_by: str | None = None,
+) -> DataFrame:
+    """Landing lines read split by split, with their position but without line numbers.
+
+    Columns: ``source_path``, ``line``, ``arrived_at``, the six folder keys and the
+    position columns ``_block`` and ``_row``; give rows their numbers with
+    :func:`number_lines`.  The row ids depend only on the files and the split sizes, so two
+    reads of the same files under the same settings give every line the same position.
     """
     if specs is None:
         paths = [root]
@@ -120,18 +154,63 @@ def read_landing_lines(
         missing = missing_folders(spark, root, specs)
         if missing:
             raise LandingError(f"landing folder(s) not found: {missing}")
-    if not numbered:
-        return _unnumbered_lines(spark, paths, arrived_after, arrived_by)
-    files = (
+    # A line belongs to the split in which it starts, so a split's lines are consecutive
+    # rows of one task, in file order.
+    raw = (
         spark.read.option("recursiveFileLookup", True)
-        .text(paths, wholetext=True)
+        .text(paths, lineSep="\n")
         .select(
-            _relative_path(F.col("_metadata.file_path")).alias("source_path"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            "value",
+            F.col("value").alias("line"),
         )
     )
-    return split_lines(_arrival_filter(files, arrived_after, arrived_by))
+    raw = _arrival_filter(raw, arrived_after, arrived_by)
+    lines = raw.select(
+        _relative_path(F.col("_file")).alias("source_path"),
+        "line",
+        "arrived_at",
+        "_block",
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    return lines.select("*", *folder_keys("source_path"))
+
+
+def split_offsets(positioned: DataFrame) -> DataFrame:
+    """One row per file split: ``source_path``, ``_block`` and ``_base``.
+
+    A row's line number is ``_row + _base``: the lines of the file's earlier splits, plus
+    the row's place after the first row of its own split.  ``positioned`` must hold every
+    line of the files (blank lines included), as :func:`read_positioned_lines` gives them.
+    """
+    splits = positioned.groupBy("source_path", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("source_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    return splits.select("source_path", "_block", (before - F.col("_first") + 1).alias("_base"))
+
+
+# Largest per-split table sent whole to every task; a bigger one joins by shuffle on the
+# split, which spreads evenly since no split holds more than one split's worth of lines.
+BROADCAST_SPLIT_ROWS = 1_000_000
+
+
+def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """``rows`` (with ``source_path`` and the position columns) given ``line_no``.
+
+    ``offsets`` is :func:`split_offsets` of all the lines ``rows`` came from; ``rows`` may
+    be any subset of them, such as the malformed lines alone.  The per-split table is
+    broadcast after a check of its row count.
+    """
+    small = offsets.limit(BROADCAST_SPLIT_ROWS + 1).count() <= BROADCAST_SPLIT_ROWS
+    side = F.broadcast(offsets) if small else offsets
+    joined = rows.join(side, ["source_path", "_block"])
+    out = [c for c in rows.columns if c not in POSITION]
+    at = out.index("line") if "line" in out else 0
+    line_no = (F.col("_row") + F.col("_base")).alias("line_no")
+    return joined.select(*out[:at], line_no, *out[at:])
 
 
 def _arrival_filter(df: DataFrame, arrived_after: str | None, arrived_by: str | None) -> DataFrame:
@@ -142,21 +221,6 @@ def _arrival_filter(df: DataFrame, arrived_after: str | None, arrived_by: str |
     return df
 
 
-def _unnumbered_lines(spark: SparkSession, paths: list[str], arrived_after, arrived_by) -> DataFrame:
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(paths, lineSep="\n")
-        .select(
-            _relative_path(F.col("_metadata.file_path")).alias("source_path"),
-            F.lit(None).cast("long").alias("line_no"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-        )
-    )
-    lines = _arrival_filter(lines, arrived_after, arrived_by)
-    return lines.select("*", *folder_keys("source_path"))
-
-
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of whole-file texts (``source_path``, ``value``).
 

@@ -111,3 +111,63 @@ def test_line_mode_read_gives_the_same_events(spark, landing_root):
     assert plain.where("line_no IS NOT NULL").count() == 0
     assert rows(plain, "source_path", "line") == rows(numbered, "source_path", "line")
     assert rows(raw.dau_from_lines(plain)) == rows(raw.dau_from_lines(numbered))
+
+
+@pytest.fixture()
+def small_splits(spark):
+    # Files split every few kilobytes, so one landing file spans many tasks.
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], "4096")
+    spark.conf.set(keys[1], "0")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _long_files(root):
+    from conftest import write_landing
+
+    made = {}
+    for n, name in ((1500, "big.json"), (7, "small.json")):
+        lines = []
+        for i in range(n):
+            if i % 97 == 13:
+                lines.append('{"meta":{"session_long":"d%d"' % i)  # truncated on purpose
+            elif i % 53 == 0:
+                lines.append("")
+            else:
+                lines.append('{"meta":{"session_long":"d%d","date":"2017-08-09 10:00:00"},"params":{"cc":"za"}}' % i)
+        write_landing(root, EDGE_SPEC, lines, name=name)
+        made[name] = lines
+    return made
+
+
+def test_line_numbers_hold_across_file_splits(spark, tmp_path, small_splits):
+    root = str(tmp_path / "split")
+    made = _long_files(root)
+    positioned = landing.read_positioned_lines(spark, root)
+    assert positioned.rdd.getNumPartitions() > 10
+    lines = landing.read_landing_lines(spark, root)
+    folder = "acme/t1/android/2017/08/09/"
+    expected = sorted((folder + name, i + 1, line) for name, ls in made.items() for i, line in enumerate(ls))
+    assert rows(lines, "source_path", "line_no", "line") == sorted(expected, key=repr)
+    bad = landing.malformed_lines(landing.parse_lines(lines))
+    assert sorted(r["line_no"] for r in bad.where("source_path LIKE '%big.json'").collect()) == [
+        i + 1 for i in range(1500) if i % 97 == 13
+    ]
+
+
+def test_load_quarantine_numbers_lines_across_splits(spark, tmp_path, small_splits):
+    from clickflow.plans import jobs
+
+    root, out = str(tmp_path / "split"), str(tmp_path / "out")
+    made = _long_files(root)
+    report = jobs.daily_load(spark, root, out, EDGE_SPEC, mode=landing.PERMISSIVE)
+    got = rows(jobs.read_output(spark, out, "quarantine"), "source_path", "line_no", "line")
+    folder = "acme/t1/android/2017/08/09/"
+    expected = [(folder + name, i + 1, line) for name, ls in made.items() for i, line in enumerate(ls) if i % 97 == 13]
+    assert got == sorted(expected, key=repr)
+    assert report.quarantined == len(expected)
+    events = sum(1 for ls in made.values() for i, line in enumerate(ls) if i % 97 != 13 and line)
+    assert jobs.read_output(spark, out, "events").count() == events
