@@ -82,14 +82,18 @@ def start_extract(
 ) -> list[StreamingQuery]:
     """Start the three ingestion streams: ``events/``, ``event_details/`` and ``quarantine/``."""
     out, cp = out_root.rstrip("/"), checkpoint_root.rstrip("/")
-    parsed = landing.flat_lines(read_landing_stream(spark, landing_root, max_files_per_trigger), wide=True)
-    events = landing.events_only(parsed)
+    # Each stream has its own file source.  The extracts read files line by line, split
+    # across tasks whatever a file's size; only the quarantine, which reports line numbers,
+    # reads each file whole.
+    plain = landing.flat_lines(read_landing_stream(spark, landing_root, max_files_per_trigger, numbered=False), wide=True)
+    numbered = landing.flat_lines(read_landing_stream(spark, landing_root, max_files_per_trigger), wide=True)
+    events = landing.events_only(plain)
     extract = events.select(*KEYS, "device_id", "event_time", "country")
     details = events.select(
         *KEYS, "device_id", parse_event_time(F.col("event_time")).alias("event_time"),
         "country", "longitude", "latitude", "user_id",
     )
-    malformed = parsed.where(F.col("malformed")).select(*KEYS, "source_path", "line_no", "line")
+    malformed = numbered.where(F.col("malformed")).select(*KEYS, "source_path", "line_no", "line")
     return [
         _file_sink(extract, f"{out}/events", f"{cp}/events", available_now, interval),
         _file_sink(details, f"{out}/event_details", f"{cp}/event_details", available_now, interval),
