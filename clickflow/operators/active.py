@@ -247,3 +247,53 @@ def weekly_retention(device_country: DataFrame) -> DataFrame:
         F.count("again").alias("retained_devices"),
     )
     return counts.withColumn("retention", F.col("retained_devices") / F.col("active_devices"))
+
+
+def dau_change_by_day(device_country: DataFrame) -> DataFrame:
+    """Per brand, country and folder day: active devices and their change from the day before.
+
+    Days run without gaps from a country's first active day to its brand's latest folder
+    day, so a day without a counted device shows as 0 and an outage shows as a drop to 0.
+    ``previous_devices`` and ``change`` are null on a country's first day; ``change_ratio``
+    is ``change / previous_devices`` and null where the day before had no devices.
+    ``move_rank`` orders a country's days by the size of their change, largest first (then
+    by day), so the days that moved most rank 1, 2, ...
+
+    The distinct count is the two-stage aggregation of :func:`dau_by_country`; the gap
+    filling and the day-over-day window then work on one row per brand, country and day,
+    whose number depends on the calendar, not on the events.
+    """
+    dated = device_country.withColumn("date", folder_date()).where(F.col("date").isNotNull())
+    daily = (
+        counted_rows(dated)
+        .groupBy("brand", "country", "date")
+        .agg(F.count_distinct("device_id").alias("active_devices"))
+    )
+    # One row per brand: the latest folder day, whether or not its rows count.  Only the
+    # key columns are read for it.
+    brand_last = dated.groupBy("brand").agg(F.max("date").alias("last"))
+    # Each active day stands for itself and the empty days up to the next active day (or
+    # to the brand's latest day), so gaps are filled without a calendar join.
+    by_day = Window.partitionBy("brand", "country").orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("last"))
+    runs = daily.join(brand_last, "brand").select("brand", "country", "date", "active_devices", until.alias("until"))
+    filled = runs.select(
+        "brand", "country", "active_devices", F.posexplode(F.sequence("date", "until")).alias("k", "day_date")
+    ).select(
+        "brand",
+        "country",
+        F.col("day_date").alias("date"),
+        F.when(F.col("k") == 0, F.col("active_devices")).otherwise(F.lit(0).cast("long")).alias("active_devices"),
+    )
+    lagged = filled.withColumn("previous_devices", F.lag("active_devices").over(by_day))
+    change = F.col("active_devices") - F.col("previous_devices")
+    changed = lagged.select(
+        "*",
+        change.alias("change"),
+        F.when(F.col("previous_devices") > 0, change / F.col("previous_devices")).alias("change_ratio"),
+    )
+    by_move = Window.partitionBy("brand", "country").orderBy(F.abs("change").desc_nulls_last(), "date")
+    return changed.select(
+        "brand", "country", "date", "active_devices", "previous_devices", "change", "change_ratio",
+        F.row_number().over(by_move).cast("int").alias("move_rank"),
+    )

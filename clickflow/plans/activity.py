@@ -146,6 +146,38 @@ GROUP BY a.brand, a.country, a.week_start
 """
 
 
+DAU_CHANGE_BY_DAY_SQL = """
+WITH dated AS (
+  SELECT brand, params.cc AS country, meta.session_long AS device_id,
+         make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS d
+  FROM app_events
+), daily AS (
+  SELECT brand, country, d, count(DISTINCT device_id) AS active_devices
+  FROM dated
+  WHERE device_id IS NOT NULL AND device_id NOT IN ('', 'device_id')
+    AND country IS NOT NULL AND country <> ''
+  GROUP BY ALL
+), brand_last AS (
+  SELECT brand, max(d) AS last_d FROM dated GROUP BY brand
+), calendar AS (
+  SELECT s.brand, s.country, CAST(unnest(generate_series(s.first_d, b.last_d, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM (SELECT brand, country, min(d) AS first_d FROM daily GROUP BY ALL) s JOIN brand_last b USING (brand)
+), lagged AS (
+  SELECT c.brand, c.country, c.d, coalesce(daily.active_devices, 0) AS active_devices,
+         lag(coalesce(daily.active_devices, 0)) OVER (PARTITION BY c.brand, c.country ORDER BY c.d)
+           AS previous_devices
+  FROM calendar c LEFT JOIN daily USING (brand, country, d)
+)
+SELECT brand, country, d AS date, active_devices, previous_devices,
+       active_devices - previous_devices AS change,
+       CASE WHEN previous_devices > 0 THEN (active_devices - previous_devices) / previous_devices END
+         AS change_ratio,
+       CAST(row_number() OVER (PARTITION BY brand, country
+                               ORDER BY abs(active_devices - previous_devices) DESC NULLS LAST, d) AS INT)
+         AS move_rank
+FROM lagged
+"""
+
 def _device_country(spark: SparkSession, root: str) -> DataFrame:
     return device_country(read_table(spark, root, EVENTS_TABLE))
 
@@ -217,3 +249,9 @@ def user_device_links(spark: SparkSession, root: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per brand, country and week: devices active again the following week."""
     return active.weekly_retention(_device_country(spark, root))
+
+
+def dau_change_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand, country and day: active devices, the change from the day before, and the
+    days that moved most, to flag tracker outages and spikes."""
+    return active.dau_change_by_day(_device_country(spark, root))

@@ -60,7 +60,13 @@ def device_country(events: DataFrame) -> DataFrame:
 
 
 def folder_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
-    """The folder's day as a DATE (null where the keys do not name a real day)."""
-    return F.make_date(
-        F.col(year).try_cast("int"), F.col(month).try_cast("int"), F.col(day).try_cast("int")
+    """The folder's day as a DATE (null where the keys do not name a real day).
+
+    ``make_date`` raises on an impossible date under ANSI mode, so the year, month and day
+    are checked first and the date is built only where they name a real day.
+    """
+    y, m, d = (F.col(c).try_cast("int") for c in (year, month, day))
+    days_in_month = F.when(
+        y.between(1, 9999) & m.between(1, 12), F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
     )
+    return F.when(d.between(1, days_in_month), F.make_date(y, m, d))

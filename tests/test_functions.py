@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.functions import coordinate_class, mercator_x, mercator_y, parse_event_time, to_coordinate
+from clickflow.sources.events import folder_date
 
 UTC = dt.timezone.utc
 
@@ -81,3 +82,22 @@ def test_mercator_control_points(spark, lon, lat, x, y):
     df = spark.createDataFrame([(float(lon), float(lat))], "lo double, la double")
     r = df.select(mercator_x("lo", 15.0).alias("x"), mercator_y("la", -35.0).alias("y")).first()
     assert round(r["x"]) == x and round(r["y"]) == y
+
+
+@pytest.mark.parametrize(
+    "year, month, day, expected",
+    [
+        ("2024", "02", "29", dt.date(2024, 2, 29)),
+        ("2024", "1", "9", dt.date(2024, 1, 9)),
+        ("2023", "02", "29", None),
+        ("2024", "04", "31", None),
+        ("2024", "03", "32", None),
+        ("2024", "03", "00", None),
+        ("2024", "13", "01", None),
+        ("x", "01", "01", None),
+        (None, "01", "01", None),
+    ],
+)
+def test_folder_date_is_null_for_impossible_days(spark, year, month, day, expected):
+    df = spark.createDataFrame([(year, month, day)], "year string, month string, day string")
+    assert df.select(folder_date().alias("d")).first()["d"] == expected
