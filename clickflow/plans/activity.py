@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import active
+from clickflow.functions.time import parse_event_time
+from clickflow.operators import active, gaps
+from clickflow.operators.gaps import GAP_BOUNDS_MINUTES
 from clickflow.operators.filters import partition_filter
 from clickflow.schemas import KEYS
 from clickflow.sources.events import device_country
+from clickflow.plans.extracts import EVENT_TIME_SQL
 from clickflow.sources.tables import read_table
 from clickflow.spec import SpecLike
 
@@ -178,6 +181,28 @@ SELECT brand, country, d AS date, active_devices, previous_devices,
 FROM lagged
 """
 
+SESSION_GAPS_SQL = f"""
+WITH e AS (
+  SELECT brand, tracker, channel, year, month, day, meta.session_long AS device_id,
+         epoch_us({EVENT_TIME_SQL}) AS t
+  FROM app_events
+  WHERE meta.session_long IS NOT NULL AND meta.session_long NOT IN ('', 'device_id')
+), g AS (
+  SELECT brand, tracker, channel, year, month, day,
+         t - lag(t) OVER (PARTITION BY brand, tracker, channel, year, month, day, device_id ORDER BY t) AS gap
+  FROM e WHERE t IS NOT NULL
+), b AS (
+  SELECT brand, tracker, channel, year, month, day,
+         {" + ".join(f"CAST(gap >= {m * 60_000_000} AS INT)" for m in GAP_BOUNDS_MINUTES)} AS bucket
+  FROM g WHERE gap IS NOT NULL
+)
+SELECT brand, tracker, channel, year, month, day,
+       CAST({GAP_BOUNDS_MINUTES}[bucket] AS INT) AS from_minutes,
+       CAST(({GAP_BOUNDS_MINUTES[1:]} || [NULL])[bucket] AS INT) AS to_minutes,
+       count(*) AS gaps
+FROM b GROUP BY ALL
+"""
+
 def _device_country(spark: SparkSession, root: str) -> DataFrame:
     return device_country(read_table(spark, root, EVENTS_TABLE))
 
@@ -255,3 +280,14 @@ def dau_change_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per brand, country and day: active devices, the change from the day before, and the
     days that moved most, to flag tracker outages and spikes."""
     return active.dau_change_by_day(_device_country(spark, root))
+
+
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition: a histogram of the minutes between consecutive events of a device, to
+    size sessions and spot bursty trackers."""
+    events = read_table(spark, root, EVENTS_TABLE).select(
+        *KEYS,
+        F.col("meta.session_long").alias("device_id"),
+        parse_event_time(F.col("meta.date")).alias("event_time"),
+    )
+    return gaps.session_gaps(events)

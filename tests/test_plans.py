@@ -27,6 +27,7 @@ CASES = [
     ("user_device_links", activity.user_device_links, activity.USER_DEVICE_LINKS_SQL),
     ("weekly_retention", activity.weekly_retention, activity.WEEKLY_RETENTION_SQL),
     ("dau_change_by_day", activity.dau_change_by_day, activity.DAU_CHANGE_BY_DAY_SQL),
+    ("session_gaps", activity.session_gaps, activity.SESSION_GAPS_SQL),
     ("extract_events", extracts.extract_events, extracts.EXTRACT_EVENTS_SQL),
     ("drop_missing_country", extracts.drop_missing_country, extracts.DROP_MISSING_COUNTRY_SQL),
     ("viewing_box_check", maps.viewing_box_check, maps.VIEWING_BOX_CHECK_SQL),
