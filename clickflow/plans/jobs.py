@@ -162,13 +162,18 @@ def load_partitions(
         return report
     lines = landing.read_positioned_lines(spark, landing_root, partitions, arrived_by=arrived_by)
     parsed = parse_for_load(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = None
     try:
         # Only malformed lines need their line number; the per-split counts come from the
-        # persisted parse, so the files are read once.
-        offsets = landing.split_offsets(parsed)
+        # persisted parse, so the files are read once, and are built only when needed.
         bad_rows = parsed.where(F.col("malformed")).select(*KEYS, "source_path", *landing.POSITION, "line")
-        malformed = landing.number_lines(bad_rows, offsets).select(*KEYS, "source_path", "line_no", "line")
-        bad = malformed.count()
+        bad = bad_rows.count()
+        if bad:
+            offsets = landing.split_offsets(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+            malformed = landing.number_lines(bad_rows, offsets)
+        else:
+            malformed = bad_rows.withColumn("line_no", F.lit(None).cast("long"))
+        malformed = malformed.select(*KEYS, "source_path", "line_no", "line")
         if bad and mode == landing.FAILFAST:
             first = malformed.select("source_path", "line_no").first()
             raise LoadError(
@@ -182,6 +187,8 @@ def load_partitions(
                 _stage(report, dataset, outputs[dataset](parsed), out_root, fmt)
     finally:
         parsed.unpersist()
+        if offsets is not None:
+            offsets.unpersist()
     return report
 
 
