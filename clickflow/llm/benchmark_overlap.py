@@ -127,39 +127,45 @@ class WindowIndex:
             yield start[same], window[same]
 
 
+def overlaps(files: Files, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[set]]:
+    """Words, words inside benchmark passages, and the items of these, for each text."""
+    codes, ranges = word_codes(data, offsets)
+    text_of = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
+    change = np.zeros(len(codes) + 1, np.int64)
+    items: list[set] = [set() for _ in range(len(ranges) - 1)]
+    for index in files:
+        for start, window in index.matches(codes, text_of):
+            np.add.at(change, start, 1)
+            np.add.at(change, start + index.length[window], -1)
+            for text, at in set(zip(text_of[start].tolist(), window.tolist(), strict=True)):
+                items[text].add(index.items[at])
+    hit = np.r_[0, np.cumsum(np.cumsum(change[:-1]) > 0)]
+    return np.diff(ranges), hit[ranges[1:]] - hit[ranges[:-1]], items
+
+
 def _find(folder: str):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = Files(folder, WindowIndex)
         for rows, data, offsets in text_slices(batches):
-            codes, ranges = word_codes(data, offsets)
-            text_of = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
-            change = np.zeros(len(codes) + 1, np.int64)
-            items: list[set] = [set() for _ in range(rows.num_rows)]
-            for index in files:
-                for start, window in index.matches(codes, text_of):
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + index.length[window], -1)
-                    for text, at in set(zip(text_of[start].tolist(), window.tolist(), strict=True)):
-                        items[text].add(index.items[at])
-            hit = np.r_[0, np.cumsum(np.cumsum(change[:-1]) > 0)]
-            yield pa.RecordBatch.from_pydict({
-                "id": rows.column("id"), "row": rows.column("row"), "n_words": np.diff(ranges), "n_hit": hit[ranges[1:]] - hit[ranges[:-1]],
-                "items": pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-            })
+            count, hit, items = overlaps(files, data, offsets)
+            yield pa.RecordBatch.from_pydict({"id": rows.column("id"), "row": rows.column("row"), "n_words": count, "n_hit": hit, "items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))})
 
     return work
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, size: int = 13, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """How many words of each document lie in benchmark passages of ``size`` consecutive words.
+def _keep_clean(folder: str, text_column: str, share: int):
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = Files(folder, WindowIndex)
+        for rows, data, offsets in text_slices(batches, text_column):
+            count, hit, _ = overlaps(files, data, offsets)
+            yield rows.filter(pa.array((hit == 0) | (share * hit < count)))
 
-    An item with fewer words is one shorter passage; items without words or id are left out.
-    Case (A-Z), punctuation and spacing don't count.  Returns one row per row of ``documents``:
-    row (its key by id and text), the id, n_words, n_hit and items (the sorted item ids, as
-    text).  Null and empty texts have no words.  Other columns are left out.
-    """
-    spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
+    return work
+
+
+def index_windows(texts: DataFrame, benchmark: DataFrame, size: int, item_column: str = "item_id", item_text_column: str = "text") -> str:
+    """Write the benchmark's windows, each under its rarest shingle in ``texts``; returns their folder."""
+    spark = texts.sparkSession
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("item is not null")
     folder = run_folder(spark, "benchmark")
     windows_type = "item string, length int, words binary, shingles array<long>"
@@ -168,13 +174,31 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, size: int = 13
     single = cut.select("window", "length", F.posexplode("shingles").alias("place", "shingle"))
     single.select("shingle", F.least("length", F.lit(SHINGLE)).alias("words")).distinct().write.option("maxRecordsPerFile", 10 * FILE_WINDOWS).parquet(f"{folder}/shingles")
     counts = texts.select("text").mapInArrow(_count_shingles(f"{folder}/shingles"), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rarest = single.join(counts, "shingle").groupBy("window").agg(F.min(F.struct("n", "shingle", "place")).alias("best"))
     # A window with a shingle that no document has occurs nowhere.
-    seen = single.join(counts, "shingle", "left").groupBy("window").agg(F.bool_and(F.col("n").isNotNull()).alias("seen")).where("seen")
-    index = cut.dropDuplicates(["window"]).join(rarest, "window").join(seen, "window")
+    rarest = single.join(counts, "shingle", "left").groupBy("window").agg(F.min(F.struct("n", "shingle", "place")).alias("best")).where("best.n is not null")
+    index = cut.dropDuplicates(["window"]).join(rarest, "window")
     index.select("item", "length", "words", F.col("best.shingle").alias("prefix"), F.col("best.place").alias("place")).write.option("maxRecordsPerFile", FILE_WINDOWS).parquet(f"{folder}/windows")
+    return f"{folder}/windows"
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 13, share: int = 20, text_column: str = "text") -> DataFrame:
+    """The rows with less than one word in ``share`` inside benchmark passages, with all their columns."""
+    folder = index_windows(documents.select(F.col(text_column).alias("text")), benchmark, size)
+    return documents.mapInArrow(_keep_clean(folder, text_column, share), documents.schema)
+
+
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, size: int = 13, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """How many words of each document lie in benchmark passages of ``size`` consecutive words.
+
+    An item with fewer words is one shorter passage; items without words or id are left out.
+    Case (A-Z), punctuation and spacing don't count.  Returns one row per row of ``documents``:
+    row (its key by id and text), the id, n_words, n_hit and items (the sorted item ids, as
+    text).  Null and empty texts have no words.  Other columns are left out.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
+    folder = index_windows(texts, benchmark, size, item_column, item_text_column)
     kind = documents.schema[id_column].dataType.simpleString()
-    found = texts.mapInArrow(_find(f"{folder}/windows"), f"id {kind}, row long, n_words long, n_hit long, items array<string>")
+    found = texts.mapInArrow(_find(folder), f"id {kind}, row long, n_words long, n_hit long, items array<string>")
     return found.withColumnRenamed("id", id_column)
 
 

@@ -112,18 +112,29 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     return every
 
 
+def covered(size: int, spans: pa.ListScalar, length: int) -> np.ndarray:
+    """Which bytes of a text lie under its repeated windows."""
+    change = np.zeros(size + 1, np.int64)
+    if spans.is_valid:
+        starts, counts = (spans.values.field(i).to_numpy() for i in (0, 1))
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + counts + length - 1, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Per row of (row, text) with repeated windows: the runs of their starts."""
+    found = repeated_windows(texts.select("row", F.lit(0).cast("long").alias("start"), "text"), length)
+    return found.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+
+
 def _remove(length: int):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {name: [] for name in ("n_bytes", "n_removed", "n_spans", "kept")}
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
-                change = np.zeros(len(data) + 1, np.int64)
-                if spans.is_valid:
-                    starts, counts = (spans.values.field(i).to_numpy() for i in (0, 1))
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + counts + length - 1, -1)
-                gone = np.cumsum(change[:-1]) > 0
+                gone = covered(len(data), spans, length)
                 out["n_bytes"].append(len(data))
                 out["n_removed"].append(int(gone.sum()))
                 out["n_spans"].append(int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0)
@@ -144,13 +155,41 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400, id_column:
     columns are left out.
     """
     base = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).cast("binary").alias("text"))
-    texts = base.select("row", F.lit(0).cast("long").alias("start"), "text")
-    spans = repeated_windows(texts, length).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    rows = base.join(spans, "row", "left").drop("row")
+    rows = base.join(repeated_spans(base, length), "row", "left").drop("row")
     kind = documents.schema[id_column].dataType.simpleString()
     return rows.mapInArrow(_remove(length), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 
+def _shorten(text_column: str, length: int):
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, whole = [], []
+            for text, spans in zip(batch.column(text_column), batch.column("_spans"), strict=True):
+                if spans.is_valid and text.is_valid:
+                    data = np.frombuffer(text.as_buffer(), np.uint8)
+                    texts.append(data[~covered(len(data), spans, length)].tobytes().decode("utf-8", "ignore"))
+                    whole.append(bool(texts[-1].strip()))
+                else:
+                    texts.append(text.as_py())
+                    whole.append(True)
+            columns = [pa.array(texts, pa.string()) if name == text_column else batch.column(name) for name in batch.schema.names[:-1]]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1]).filter(pa.array(whole, pa.bool_()))
+
+    return work
+
+
+def without_repeated_passages(documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``documents`` with all their columns, their texts without repeated passages.
+
+    As in ``remove_repeated_passages``, but a character that a passage cuts in two goes as a whole, and
+    so do rows of whose text nothing but white space is left.
+    """
+    keyed = documents.withColumn("_row", row_key(id_column, text_column))
+    spans = repeated_spans(keyed.select(F.col("_row").alias("row"), F.col(text_column).cast("binary").alias("text")), length)
+    rows = keyed.join(spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")), "_row", "left")
+    return rows.select(*documents.columns, "_spans").mapInArrow(_shorten(text_column, length), documents.schema)
+
+
 def passage_report(spark, root: str) -> DataFrame:
     """Per document, how much of it repeats elsewhere in the corpus, and a digest of what remains."""
     cut = remove_repeated_passages(spark.read.parquet(f"{root}/documents.parquet"))

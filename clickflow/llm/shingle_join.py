@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.groups import LINKS, Sets, connected, linked_by_key
@@ -180,8 +180,9 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 
     Words are runs of anything but ASCII white space, with A-Z in lower case; a text of fewer
     than ``size`` words is one shingle.  Returns one row per row of ``documents``: row (its key
-    by id and text), the id, n_shingles, and component_id, the smallest id that links lead to.
-    Texts without words, null ones too, are linked with nothing.  Other columns are left out.
+    by id and text), the id, n_shingles, group, and component_id, the smallest id in the group.
+    Texts without words, null ones too, are linked with nothing and have no group.  Other columns
+    are left out.
     """
     base = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     kind = documents.schema[id_column].dataType.simpleString()
@@ -203,7 +204,21 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     groups = connected(links).select(F.col("node").alias("name"), "hub")
     placed = facts.drop("parts").join(groups, "name", "left").withColumn("hub", F.coalesce("hub", "name"))
     smallest = placed.where("hub is not null").groupBy("hub").agg(F.min("id").alias("first"), F.count("*").alias("held")).where("held > 1").drop("held")
-    return placed.join(smallest, "hub", "left").select("row", F.col("id").alias(id_column), "n_shingles", F.coalesce("first", "id").alias("component_id"))
+    return placed.join(smallest, "hub", "left").select("row", F.col("id").alias(id_column), "n_shingles", F.col("hub").alias("group"), F.coalesce("first", "id").alias("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``documents`` with all their columns; of each group only the row with the smallest id stays.
+
+    Texts without words all stay.
+    """
+    groups = near_duplicate_groups(documents, size, percent, id_column, text_column).where("group is not null")
+    first = groups.groupBy("group").agg(F.min(F.struct(id_column, "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    judged = groups.join(first, "group").select(F.col("row").alias("_row"), (F.col("row") == F.col("first.row")).alias("_stays")).distinct()
+    keyed = documents.withColumn("_row", row_key(id_column, text_column)).join(judged, "_row", "left")
+    # Rows that repeat both id and text have one key, and one of them stays.
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_stays"))
+    return keyed.where("_stays is null or _stays").withColumn("_place", place).where("_stays is null or _place = 1").select(*documents.columns)
 
 
 def copy_groups(spark, root: str) -> DataFrame:
