@@ -105,7 +105,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         else:
             whole = texts.select("row", F.col("start").alias("region"), (F.col("start") + F.octet_length("text") - length + 1).alias("stop"))
             inside = undecided.join(whole, "row").where("start >= region and start < stop")
-            texts = _regions(texts, inside, length)
+            texts = stored(_regions(texts, inside, length), "regions")
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)

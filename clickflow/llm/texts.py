@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACES = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -37,7 +37,7 @@ def byte_set(members: Iterable[int]) -> np.ndarray:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into row slices of about a megabyte of text, at least one row each.
+    """Cut batches into row slices of about ``SLICE_BYTES`` of text, at least one row each.
 
     Yields the slice, its texts' bytes end to end, and the offsets of the texts in them.
     A null text is empty.
