@@ -5,7 +5,7 @@ in the corpus, and one over the number of known words.  The weights depend on ho
 before was seen.  They are learned by expectation-maximisation on a held-out part of the training
 texts, whose own counts are deleted from the estimates for that purpose.
 
-Texts are kept as blocks of about a million words.  A block asks for the counts of its distinct
+Texts are kept as blocks of about a quarter of a million words.  A block asks for the counts of its distinct
 words and pairs, sorted by 64-bit code and cut into code ranges; each range is added up in one task
 and answered in the same order.  So every distinct word or pair of a block is shuffled once, packed,
 however common it is.
@@ -26,22 +26,22 @@ from pyspark.sql import functions as F
 from clickflow.llm.tables import stored
 from clickflow.llm.texts import SPACES, Fingerprints, byte_set, lower_table, mix, text_slices, words
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 18
 #: Distinct codes that are added up in one task, about.
-RANGE_CODES = 3_000_000
+RANGE_CODES = 1_000_000
 #: Roles of texts: counted; counted and held out for the weights; scored only.
 COUNTED, WEIGHING, UNSEEN = 0, 1, 2
 END = np.uint64(0x5851F42D4C957F2C)
 LEVELS = 64
 
 
-def pack(values: np.ndarray) -> bytes:
-    """64-bit integers byte by byte: all first bytes, then all second ones; small values compress well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def pack(values: np.ndarray, width: int = 8) -> bytes:
+    """Integers of ``width`` bytes, byte by byte: all first bytes, then all second ones; small values compress well."""
+    return np.ascontiguousarray(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T).tobytes()
 
 
-def unpack(data) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def unpack(data, width: int = 8) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
@@ -66,7 +66,7 @@ def _make_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held[role] = []
         return pa.RecordBatch.from_pydict({
             "block": [uuid.uuid4().int >> 65], "role": pa.array([role], pa.int32()), "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
-            "lengths": pa.array([lengths.tolist()], pa.list_(pa.int64())), "words": pa.array([pack(known[order])], pa.binary()), "places": pa.array([pack(rank[places])], pa.binary()),
+            "lengths": pa.array([lengths.tolist()], pa.list_(pa.int64())), "words": pa.array([pack(known[order])], pa.binary()), "places": pa.array([pack(rank[places], 4)], pa.binary()),
         })
 
     for rows, data, offsets in text_slices(batches):
@@ -85,7 +85,7 @@ def _make_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def codes_of(words_: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of every word of a block, of the word before it, and of both; END stands before a text."""
-    word = unpack(words_)[unpack(places).view(np.int64)]
+    word = unpack(words_)[unpack(places, 4)]
     before = np.r_[END, word[:-1]]
     one = np.uint64(1)
     return word & ~one, before & ~one, mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | one
@@ -101,7 +101,7 @@ def _ask(ranges: int):
                 word, _, pair = codes_of(words_.as_buffer(), places.as_buffer())
                 codes, counts = np.unique(np.r_[word, pair], return_counts=True)
                 cuts = np.r_[0, np.searchsorted(codes, borders), len(codes)]
-                own = [i for i in range(ranges) if cuts[i + 1] > cuts[i]]
+                own = np.flatnonzero(np.diff(cuts)).tolist()
                 yield pa.RecordBatch.from_pydict({
                     "part": own, "block": [block.as_py()] * len(own), "role": pa.array([role.as_py()] * len(own), pa.int32()),
                     "codes": pa.array([pack_sorted(codes[cuts[i] : cuts[i + 1]]) for i in own], pa.binary()), "counts": pa.array([pack(counts[cuts[i] : cuts[i + 1]]) for i in own], pa.binary()),
@@ -226,7 +226,7 @@ def score_texts(documents: DataFrame, learn_from: str, id_column: str = "doc_id"
     rows = documents.select(F.struct(F.col(id_column).alias("id"), F.col(learn_from).alias("learned")).alias("id"), role.alias("role"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     blocks = stored(rows.mapInArrow(_make_blocks, f"block long, role int, ids array<{kind}>, lengths array<long>, words binary, places binary"), "blocks")
-    size = blocks.agg(F.coalesce(F.sum(F.octet_length("places")), F.lit(0))).first()[0] // 8
+    size = blocks.agg(F.coalesce(F.sum(F.octet_length("places")), F.lit(0))).first()[0] // 4
     asked = blocks.select("block", "role", "words", "places").mapInArrow(_ask(max(1, -(-size // RANGE_CODES))), "part long, block long, role int, codes binary, counts binary")
     answers = stored(asked.groupBy("part").applyInArrow(_add_up, ANSWERS), "answers")
     found = answers.where("block is null").agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n_words", "n_held", "n_known"))).first()
