@@ -2,8 +2,9 @@
 
 1. Every document becomes a set of shingle codes; equal sets are one set from here on.
 2. A set is cut into parts by shingle code.  Sets that are similar enough differ in at most d
-   shingles, so with d + 1 parts at least one part is equal in both.  Sets that share a part,
-   directly or through others, form a cluster; every link lies inside one cluster.
+   shingles, so with d + 1 + m parts at least m + 1 parts are equal in both, and one of these has
+   shingles unless more than m parts of each set are empty.  Sets that share a part, directly or
+   through others, form a cluster; every link lies inside one cluster.
 3. Each cluster's sets, ordered by one global order, are stored in a prefix tree.  A set
    walks down the tree, sharing its overlap with all sets behind a node, and turns back where
    the shingles that remain can't reach the similarity any more.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.groups import LINKS, Sets, connected, linked_by_key
-from clickflow.llm.tables import row_key, stored
+from clickflow.llm.tables import discard, row_key, stored
 from clickflow.llm.texts import SPACES, Fingerprints, byte_set, lower_table, mix, shingles, text_slices, words
 
 #: Sets of one cluster that meet in one task; larger clusters are compared block by block.
@@ -43,28 +44,35 @@ class Parts:
     def __init__(self, percent: int) -> None:
         self.percent, self.bounds = percent, [1, 2]
 
-    def count(self, level: int) -> int:
-        """Parts for sets of size class ``level`` and the next one: one more than they may differ in."""
+    def count(self, level: int) -> tuple[int, int]:
+        """Parts for sets of size class ``level`` and the next one, and how many of these are spare."""
         self.grow(level + 2)
-        return (self.bounds[level + 1] + self.bounds[level + 2] - 2) * (100 - self.percent) // (100 + self.percent) + 1
+        differ = (self.bounds[level + 1] + self.bounds[level + 2] - 2) * (100 - self.percent) // (100 + self.percent)
+        spare = differ // 16 + 3
+        return differ + 1 + spare, spare
 
     def grow(self, levels: int) -> None:
         while len(self.bounds) <= levels:
             self.bounds.append(max(self.bounds[-1] + 1, (self.bounds[-1] - 1) * 100 // self.percent + 1))
 
     def codes(self, items: np.ndarray) -> np.ndarray:
-        """A code for each part of a set, in its own size class and the one below."""
+        """Codes for the parts of a set, in its own size class and the one below.
+
+        Empty parts have none, unless there are more of them than spare parts.
+        """
         while self.bounds[-1] <= len(items):
             self.grow(len(self.bounds))
         level = bisect_right(self.bounds, len(items)) - 1
         found = []
         for at in range(max(0, level - 1), level + 1):
-            count = self.count(at)
+            count, spare = self.count(at)
             part = ((items >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             sums = np.r_[np.uint64(0), np.cumsum(mix(items[order]))]
             cuts = np.searchsorted(part[order], np.arange(count + 1))
-            found.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(at << 32))))
+            codes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(at << 32)))
+            filled = cuts[1:] > cuts[:-1]
+            found.append(codes[filled] if count - filled.sum() <= spare else codes)
         return np.concatenate(found)
 
 
@@ -186,10 +194,12 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     """
     base = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     kind = documents.schema[id_column].dataType.simpleString()
-    facts = stored(base.mapInArrow(_describe(size, percent), f"row long, id {kind}, n_shingles long, name long, parts array<long>"), "shingles")
+    described = stored(base.mapInArrow(_describe(size, percent), f"row long, id {kind}, n_shingles long, name long, parts array<long>"), "shingles")
+    facts = stored(described.drop("parts"), "sets")
 
-    parts = facts.where("name is not null").select(F.explode("parts").alias("key"), F.col("name").alias("node"))
+    parts = described.where("name is not null").select(F.explode("parts").alias("key"), F.col("name").alias("node"))
     clusters = connected(linked_by_key(parts))
+    discard(described)
     clusters = clusters.unionByName(clusters.select("hub", F.col("hub").alias("node")).distinct())
     blocks = clusters.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     clusters = clusters.join(blocks, "hub").select(F.col("node").alias("name"), F.col("hub").alias("cluster"), "blocks")
@@ -202,7 +212,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     links = dealt.groupBy("cluster", "low", "high").applyInArrow(_join_sets(percent), LINKS)
 
     groups = connected(links).select(F.col("node").alias("name"), "hub")
-    placed = facts.drop("parts").join(groups, "name", "left").withColumn("hub", F.coalesce("hub", "name"))
+    placed = facts.join(groups, "name", "left").withColumn("hub", F.coalesce("hub", "name"))
     smallest = placed.where("hub is not null").groupBy("hub").agg(F.min("id").alias("first"), F.count("*").alias("held")).where("held > 1").drop("held")
     return placed.join(smallest, "hub", "left").select("row", F.col("id").alias(id_column), "n_shingles", F.col("hub").alias("group"), F.coalesce("first", "id").alias("component_id"))
 

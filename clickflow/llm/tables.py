@@ -26,6 +26,14 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads it any more."""
+    spark = table.sparkSession
+    for folder in {name.rpartition("/")[0] for name in table.inputFiles()}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A key for a row by its id and text, so that rows which repeat an id stay apart."""
     return F.xxhash64(F.col(id_column), F.col(text_column))
