@@ -110,8 +110,8 @@ class LanguageModel:
         scores = np.zeros((len(words), len(self.languages)))
         parts = [(i, word[a : a + STRETCH]) for i, word in enumerate(words) for a in range(0, len(word), STRETCH)]
         begins = prefixes(self.pieces)
-        for a in range(0, len(parts), 20_000):
-            some = parts[a : a + 20_000]
+        for a in range(0, len(parts), 4000):
+            some = parts[a : a + 4000]
             lattice = Lattice([x for _, x in some], self.pieces, begins, len(self.pieces))
             total = lattice.forward(self.weights)[np.arange(len(some)), lattice.lengths]
             np.add.at(scores, [i for i, _ in some], np.log(total))
@@ -216,6 +216,7 @@ def _keep(model: LanguageModel, text_column: str, least_score: float):
         for rows, _, _ in text_slices(batches, text_column):
             languages, scores = predict(model, rows.column(text_column).to_pylist())
             yield rows.filter(pa.array([x != UNDETERMINED for x in languages] & (scores >= least_score)))
+        _known.clear()  # workers live on, and later steps need the memory
 
     return work
 

@@ -5,7 +5,8 @@
    shingles, so with d + 1 + m parts at least m + 1 parts are equal in both, and one of these has
    shingles unless more than m parts of each set are empty.  Sets that share a part, directly or
    through others, form a cluster; every link lies inside one cluster.
-3. Each cluster's sets, ordered by one global order, are stored in a prefix tree.  A set
+3. A cluster is split by a bound on how much its sets have in common.  The sets of each piece,
+   ordered by one global order, are stored in a prefix tree.  A set
    walks down the tree, sharing its overlap with all sets behind a node, and turns back where
    the shingles that remain can't reach the similarity any more.
 4. Links become groups, named by their smallest document id.
@@ -163,22 +164,53 @@ class PrefixTree:
             node, at = child, at + shared
 
 
-def _join_sets(percent: int):
+def likely_pieces(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Places of sets that may be similar to others, in pieces without links between them.
+
+    Counted by 128 ranges of codes, two sets differ in at least as many shingles as their counts do.
+    """
+    sizes = np.array([len(x) for x in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    counts = np.stack([np.bincount((sets[i] >> np.uint64(57)).astype(np.int64), minlength=128) for i in order]).astype(np.int32)
+    piece = np.arange(len(sets))
+    for i in range(1, len(sets)):
+        first = int(np.searchsorted(sizes[:i] * 100, sizes[i] * percent))
+        apart = np.abs(counts[first:i] - counts[i]).sum(axis=1)
+        near = np.unique(piece[first:i][apart * (100 + percent) <= (100 - percent) * (sizes[first:i] + sizes[i])])
+        if len(near) > 1:
+            piece[np.isin(piece, near)] = near[0]
+        if len(near):
+            piece[i] = near[0]
+    by_piece = np.argsort(piece, kind="stable")
+    return [order[x] for x in np.split(by_piece, np.flatnonzero(np.diff(piece[by_piece])) + 1) if len(x) > 1]
+
+
+def join_sets(names: list[int], sets: list[np.ndarray], percent: int) -> Sets:
+    """The groups of similar sets, by one prefix tree; smaller sets come first."""
+    # One order for all: shingles of many sets first, so that sets share long beginnings.
+    values, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(values), np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
+    ranks, cuts = rank[at], np.cumsum([0, *map(len, sets)])
+    tree = PrefixTree(percent)
+    for i, name in enumerate(names):
+        items = np.sort(ranks[cuts[i] : cuts[i + 1]]).tolist()
+        tree.link(name, items)
+        tree.add(name, items)
+    return tree.groups
+
+
+def _join_cluster(percent: int):
     def work(table: pa.Table) -> pa.Table:
-        names = table["name"].to_pylist()
+        names = table["name"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["items"]]
-        # One order for all: shingles of many sets first, so that sets share long beginnings.
-        values, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        rank = np.empty(len(values), np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-        ranks, cuts = rank[at], np.cumsum([0, *map(len, sets)])
-        tree = PrefixTree(percent)
-        for i in np.argsort(np.diff(cuts), kind="stable"):
-            items = np.sort(ranks[cuts[i] : cuts[i + 1]]).tolist()
-            tree.link(names[i], items)
-            tree.add(names[i], items)
-        nodes = list(tree.groups.up)
-        return pa.table({"node": pa.array(nodes, pa.int64()), "hub": pa.array([tree.groups.root(x) for x in nodes], pa.int64())})
+        nodes, hubs = [], []
+        for piece in likely_pieces(sets, percent):
+            groups = join_sets(names[piece].tolist(), [sets[i] for i in piece], percent)
+            nodes += groups.up
+            hubs += map(groups.root, groups.up)
+        return pa.table({"node": pa.array(nodes, pa.int64()), "hub": pa.array(hubs, pa.int64())})
 
     return work
 
@@ -209,7 +241,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     own = F.pmod(F.col("name"), F.col("blocks")).cast("int")
     dealt = sets.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    links = dealt.groupBy("cluster", "low", "high").applyInArrow(_join_sets(percent), LINKS)
+    links = dealt.groupBy("cluster", "low", "high").applyInArrow(_join_cluster(percent), LINKS)
 
     groups = connected(links).select(F.col("node").alias("name"), "hub")
     placed = facts.join(groups, "name", "left").withColumn("hub", F.coalesce("hub", "name"))
