@@ -14,7 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLANK = r"^\s*$"
-_OPENS_OBJECT = r"^\s*\{"
+_BRACES = r"(?s)^\s*\{.*\}\s*$"
+# A bare number after the texts and other characters before it.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -31,14 +33,22 @@ def is_blank(line: Column | str) -> Column:
     return line.isNull() | line.rlike(_BLANK)
 
 
-def json_object(line: Column | str, parsed: Column) -> Column:
-    """True where the line parsed and its top value is an object."""
-    return parsed.isNotNull() & _col(line).rlike(_OPENS_OBJECT)
+def json_object(line: Column | str) -> Column:
+    """True where the whole line is one JSON object; text after it or a second object makes it false."""
+    line = _col(line)
+    values = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]")))
+    return F.coalesce(line.rlike(_BRACES) & (values == 2), F.lit(False))
 
 
-def is_malformed(line: Column | str, parsed: Column) -> Column:
+def is_malformed(line: Column | str) -> Column:
     """True for a non-blank line that is not one JSON object."""
-    return ~is_blank(line) & ~json_object(line, parsed)
+    return ~is_blank(line) & ~json_object(line)
+
+
+def numbers_as_text(line: Column | str) -> Column:
+    """The line with its bare numbers in quotes, so that reading them as text keeps every digit."""
+    line = _col(line)
+    return F.when(line.rlike(r"[:\[,]\s*-?[0-9]"), F.regexp_replace(line, _NUMBER, '$1"$2"')).otherwise(line)
 
 
 def json_field(parsed: Column, path: str) -> Column:

@@ -224,8 +224,8 @@ def user_device_links(user_devices: DataFrame) -> DataFrame:
 def weekly_retention(device_country: DataFrame) -> DataFrame:
     """Per brand, country and week: active devices and those active again the next week.
 
-    Weeks start on Monday and come from folder days.  Only weeks whose following week has
-    begun by the latest folder day of the input are reported, so a retention is never cut
+    Weeks start on Monday and come from folder days.  Only weeks whose following week is
+    over by the latest folder day of the input are reported, so a retention is never cut
     short by the end of the data.  Devices are made distinct per week first, so the join of
     a week to the next pairs each device with at most one row.
     """
@@ -241,7 +241,7 @@ def weekly_retention(device_country: DataFrame) -> DataFrame:
     )
     paired = weeks.join(nxt, ["brand", "country", "device_id", "week_start"], "left")
     if last_day is not None:
-        paired = paired.where(F.date_add("week_start", 7) <= F.lit(last_day))
+        paired = paired.where(F.date_add("week_start", 13) <= F.lit(last_day))
     counts = paired.groupBy("brand", "country", "week_start").agg(
         F.count(F.lit(1)).alias("active_devices"),
         F.count("again").alias("retained_devices"),
@@ -297,3 +297,19 @@ def dau_change_by_day(device_country: DataFrame) -> DataFrame:
         "brand", "country", "date", "active_devices", "previous_devices", "change", "change_ratio",
         F.row_number().over(by_move).cast("int").alias("move_rank"),
     )
+
+
+def monthly_churn(device_country: DataFrame) -> DataFrame:
+    """Per brand, country and folder month: active devices and those not active the next month.
+
+    Only months whose next month is over by the latest folder day of the input are reported.
+    """
+    dated = device_country.withColumn("date", folder_date()).where(F.col("date").isNotNull())
+    months = counted_rows(dated).select("brand", "country", "device_id", F.trunc("date", "month").alias("start")).distinct()
+    later = F.lead("start").over(Window.partitionBy("brand", "country", "device_id").orderBy("start"))
+    last_day = dated.agg(F.max("date")).first()[0]
+    paired = months.select("*", later.eqNullSafe(F.add_months("start", 1)).alias("stays"))
+    complete = paired.where(F.last_day(F.add_months("start", 1)) <= F.lit(last_day).cast("date"))
+    return complete.groupBy(
+        "brand", "country", F.date_format("start", "yyyy").alias("year"), F.date_format("start", "MM").alias("month")
+    ).agg(F.count(F.lit(1)).alias("active_devices"), F.count_if(~F.col("stays")).alias("churned_devices"))

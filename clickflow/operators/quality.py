@@ -87,7 +87,7 @@ def duplicate_delivery(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Landing lines that are neither blank nor one JSON object, with where they were found."""
-    return lines.where(is_malformed("line", parse_line("line"))).select("source_path", "line_no", "line")
+    return lines.where(is_malformed("line")).select("source_path", "line_no", "line")
 
 
 def _object_keys(line: Column, path: str) -> Column:
@@ -117,7 +117,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     Each line counts once per (path, kind) it shows.
     """
     parsed = _folder(lines).withColumn("_v", parse_line("line"))
-    objects = parsed.where(~is_blank("line") & ~is_malformed("line", F.col("_v")))
+    objects = parsed.where(~is_blank("line") & ~is_malformed("line"))
     line = F.col("line")
     unknown = F.array_distinct(F.flatten(F.array(*[_unknown_keys(line, p) for p in DECLARED_KEYS])))
     numbers = F.filter(
@@ -159,18 +159,18 @@ def late_files(lines: DataFrame, grace_hours: float = 24.0) -> DataFrame:
 
 # A CSV field: double-quoted with inner quotes doubled, or bare text without commas that
 # does not open a quote.
-_QUOTED = r'"(?:[^"]|"")*"'
-_WELL_QUOTED = rf'^(?:{_QUOTED}|[^",][^,]*|)(?:,(?:{_QUOTED}|[^",][^,]*|))*$'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_THREE_FIELDS = rf"^{_FIELD},{_FIELD},{_FIELD}$"
 
 
 def csv_line_problem(line: Column) -> Column:
     """Why a CSV data line is not one record of three fields: ``blank``, ``bad_quote``,
     ``field_count``, or null for a good line."""
-    fields = F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ",", -1))
     return (
         F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit("blank"))
         .when(~line.rlike(_WELL_QUOTED), F.lit("bad_quote"))
-        .when(fields != 3, F.lit("field_count"))
+        .when(~line.rlike(_THREE_FIELDS), F.lit("field_count"))
     )
 
 

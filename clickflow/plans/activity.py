@@ -144,7 +144,7 @@ SELECT a.brand, a.country, a.week_start, count(*) AS active_devices,
        count(b.device_id) AS retained_devices, count(b.device_id) / count(*) AS retention
 FROM w a LEFT JOIN w b ON a.brand = b.brand AND a.country = b.country AND a.device_id = b.device_id
   AND b.week_start = a.week_start + 7, bounds
-WHERE a.week_start + 7 <= last_d
+WHERE a.week_start + 13 <= last_d
 GROUP BY a.brand, a.country, a.week_start
 """
 
@@ -291,3 +291,24 @@ def session_gaps(spark: SparkSession, root: str) -> DataFrame:
         parse_event_time(F.col("meta.date")).alias("event_time"),
     )
     return gaps.session_gaps(events)
+
+
+MONTHLY_CHURN_SQL = """
+WITH dated AS (
+  SELECT *, TRY_CAST(year || '-' || month || '-' || day AS DATE) AS d FROM event_history
+), m AS (
+  SELECT DISTINCT brand, country, device_id, CAST(date_trunc('month', d) AS DATE) AS start FROM dated
+  WHERE d IS NOT NULL AND device_id NOT IN ('', 'device_id') AND country <> ''
+)
+SELECT a.brand, a.country, strftime(a.start, '%Y') AS year, strftime(a.start, '%m') AS month,
+       count(*) AS active_devices, count(*) - count(b.device_id) AS churned_devices
+FROM m a LEFT JOIN m b ON a.brand = b.brand AND a.country = b.country AND a.device_id = b.device_id
+  AND b.start = a.start + INTERVAL 1 MONTH
+WHERE last_day(a.start + INTERVAL 1 MONTH) <= (SELECT max(d) FROM dated)
+GROUP BY ALL
+"""
+
+
+def monthly_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Active devices per brand, country and month, and how many are gone the next month."""
+    return active.monthly_churn(read_table(spark, root, "event_history"))

@@ -212,14 +212,6 @@ def written_dau(spark: SparkSession, out_root: str, specs: Iterable[SpecLike], f
     return read_output(spark, out_root, DAU_DIR, fmt).where(cond).select(*KEYS, "country", "customer_count")
 
 
-@dataclass
-class RequestOutcome:
-    request_id: int
-    status: str
-    seconds: float = 0.0
-    stages: list[StageReport] = field(default_factory=list)
-
-
 def serve_requests(
     spark: SparkSession, requests: DataFrame, landing_root: str, out_root: str
 ) -> DataFrame:
@@ -242,7 +234,8 @@ def serve_requests(
             by_format.setdefault(r["output_format"], []).append(dict(zip(KEYS, key)))
         else:
             status_of[key] = "no_source"
-    for fmt, specs in by_format.items():
+    groups = list(by_format.items())
+    for fmt, specs in groups:
         started = time.monotonic()
         try:
             report = load_partitions(spark, landing_root, out_root, specs, landing.PERMISSIVE, fmt)
@@ -252,8 +245,10 @@ def serve_requests(
                      time.monotonic() - started, [(st.dataset, st.rows, round(st.seconds, 2)) for st in report.stages])
         except Exception as exc:
             log.error("load of %d partition(s) as %s failed: %s", len(specs), fmt, exc)
-            for s in specs:
-                status_of[tuple(s[k] for k in KEYS)] = "failed"
+            if len(specs) > 1:
+                groups += [(fmt, [s]) for s in specs]  # each on its own, so that only the faulty ones fail
+            else:
+                status_of[tuple(specs[0][k] for k in KEYS)] = "failed"
     outcome = spark.createDataFrame(
         [(*k, v) for k, v in status_of.items()],
         T.StructType([*[T.StructField(k, T.StringType()) for k in KEYS], T.StructField("status", T.StringType())]),
@@ -263,7 +258,7 @@ def serve_requests(
         (spec_reason(F.col("spec")) == "ok").alias("valid"),
         *[spec_value(F.col("spec"), k).alias(k) for k in KEYS],
     )
-    joined = reqs.join(F.broadcast(outcome), [reqs[k].eqNullSafe(outcome[k]) for k in KEYS] + [reqs["valid"]], "left")
+    joined = reqs.join(outcome, [reqs[k].eqNullSafe(outcome[k]) for k in KEYS] + [reqs["valid"]], "left")
     return joined.select(
         reqs["request_id"],
         F.when(~reqs["valid"], F.lit("rejected")).otherwise(F.coalesce(outcome["status"], F.lit("no_source"))).alias("status"),
@@ -291,15 +286,15 @@ def dau_job(
 STATE_DIR = "_load_state"
 
 
-def last_run_time(spark: SparkSession, out_root: str) -> str | None:
-    """The run time recorded by the previous incremental load, or None before the first."""
+def last_run_time(spark: SparkSession, out_root: str) -> int | None:
+    """The run time, in microseconds since 1970 UTC, recorded by the previous incremental load, or None before the first."""
     from pyspark.sql.utils import AnalysisException
 
     try:
-        row = spark.read.parquet(output_path(out_root, STATE_DIR)).agg(F.max("run_time")).first()
+        row = spark.read.parquet(output_path(out_root, STATE_DIR)).agg(F.unix_micros(F.max("run_time"))).first()
     except AnalysisException:
         return None
-    return None if row[0] is None else row[0].isoformat()
+    return row[0]
 
 
 def incremental_load(
@@ -312,10 +307,9 @@ def incremental_load(
     is retried in full next time.
     """
     previous = last_run_time(spark, out_root)
-    if previous is not None and not previous.endswith("Z") and "+" not in previous[10:]:
-        previous += "Z"
+    after = None if previous is None else F.timestamp_micros(F.lit(previous))
     lines = landing.read_landing_lines(
-        spark, landing_root, arrived_after=previous, arrived_by=run_time, numbered=False
+        spark, landing_root, arrived_after=after, arrived_by=run_time, numbered=False
     )
     changed = [{k: r[k] for k in KEYS} for r in lines.select(*KEYS).distinct().toLocalIterator()]
     report = load_partitions(spark, landing_root, out_root, changed, landing.PERMISSIVE, fmt, arrived_by=run_time)

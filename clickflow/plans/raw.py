@@ -19,7 +19,7 @@ from clickflow.schemas import KEYS
 from clickflow.sources import landing
 from clickflow.sources.events import device_country
 from clickflow.sources.extract_csv import read_extract
-from clickflow.sources.sinks import PARQUET, read_partitioned, write_partitioned
+from clickflow.sources.sinks import PARQUET, read_partitioned, replace_partitions, write_partitioned
 from clickflow.sources.tables import read_table
 from clickflow.schemas import EVENT_EXTRACT, with_keys
 
@@ -103,7 +103,7 @@ def density_from_lines(
     """One country's grid from raw lines; equal lines of a folder count once.
 
     The box comes from the box table and must be valid, else the grid is empty.  It is
-    joined as a one-row broadcast, so no box value passes through the driver.
+    joined, so no box value passes through the driver.
     """
     checked = geo.viewing_box_check(boxes).where(F.col("valid") & (F.col("country") == F.lit(country)))
     box = boxes.join(checked.select("country"), "country", "left_semi")
@@ -114,7 +114,7 @@ def density_from_lines(
         "country",
         to_coordinate("longitude").alias("longitude"),
         to_coordinate("latitude").alias("latitude"),
-    ).join(F.broadcast(box.limit(1)), "country")
+    ).join(box, "country")
     inside = points.where(
         F.col("longitude").between(F.col("west"), F.col("east"))
         & F.col("latitude").between(F.col("south"), F.col("north"))
@@ -174,8 +174,9 @@ def convert_landing(lines: DataFrame, table_root: str, quarantine_root: str) ->
     to a quarantine table with their file and line number.
     """
     events, malformed = typed_event_table(lines)
-    write_partitioned(events, table_root, PARQUET)
-    write_partitioned(malformed, quarantine_root, PARQUET)
+    folders = [r.asDict() for r in lines.select(*landing.folder_keys("source_path")).distinct().toLocalIterator()]
+    replace_partitions(events, table_root, folders, PARQUET)
+    replace_partitions(malformed, quarantine_root, folders, PARQUET)
 
 
 def migrate_extract(spark: SparkSession, extract_root: str, table_root: str) -> None:

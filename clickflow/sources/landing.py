@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from clickflow.functions.json_events import is_blank, is_malformed, json_object, parse_line
+from clickflow.functions.json_events import is_blank, is_malformed, json_object, numbers_as_text
 from clickflow.schemas import DETAIL_EVENT, KEYS, NARROW_EVENT, WIDE_EVENT
 from clickflow.sources.paths import folders_with_files
 from clickflow.spec import SpecLike, landing_folder
@@ -99,7 +99,7 @@ def read_landing_lines(
     spark: SparkSession,
     root: str,
     specs: Iterable[SpecLike] | None = None,
-    arrived_after: str | None = None,
+    arrived_after: Column | str | None = None,
     arrived_by: str | None = None,
     numbered: bool = True,
 ) -> DataFrame:
@@ -108,7 +108,7 @@ def read_landing_lines(
     Reads every file under ``root``, or only the folders of the given full specs; a missing
     folder raises :class:`LandingError` before anything is read.  A file's arrival is its
     modification time; ``arrived_after`` (exclusive) and ``arrived_by`` (inclusive) take
-    ISO timestamps and keep only files that arrived in that span.
+    ISO timestamps (or a timestamp column) and keep only files that arrived in that span.
 
     With ``numbered`` (the default) every line gets its 1-based number in its file (see
     :func:`number_lines`); without it ``line_no`` is null, the choice for jobs that only
@@ -136,7 +136,7 @@ def read_positioned_lines(
     spark: SparkSession,
     root: str,
     specs: Iterable[SpecLike] | None = None,
-    arrived_after: str | None = None,
+    arrived_after: Column | str | None = None,
     arrived_by: str | None = None,
 ) -> DataFrame:
     """Landing lines read split by split, with their position but without line numbers.
@@ -248,16 +248,14 @@ def _event_schema(wide: bool, with_extra: bool = True) -> T.StructType:
 
 
 def _with_parse(lines: DataFrame, wide: bool, with_extra: bool = True) -> tuple[DataFrame, list[str]]:
-    # Two reads of each line: a VARIANT parse decides whether the line is one JSON object,
-    # and from_json with the event schema reads the declared fields.  from_json leaves a
+    # from_json with the event schema reads the declared fields.  It leaves a
     # field null where its value has the wrong shape (an ``extra`` that is text) without
     # touching the rest, matches keys in exact case, and gives a number as its text.
     have_keys = all(k in lines.columns for k in KEYS)
     base = lines if have_keys else lines.select("*", *folder_keys("source_path"))
     parsed = base.select(
         "*",
-        parse_line("line").alias("_v"),
-        F.from_json(F.col("line"), _event_schema(wide, with_extra)).alias("_e"),
+        F.from_json(numbers_as_text("line"), _event_schema(wide, with_extra)).alias("_e"),
     )
     return parsed, base.columns
 
@@ -272,12 +270,12 @@ def parse_lines(lines: DataFrame, wide: bool = False, with_extra: bool = True) -
     ``source_path`` when the input does not carry them already.
     """
     parsed, columns = _with_parse(lines, wide, with_extra)
-    event = json_object("line", F.col("_v"))
+    event = json_object("line")
     return parsed.select(
         *columns,
         F.when(event, F.col("_e.meta")).alias("meta"),
         F.when(event, F.col("_e.params")).alias("params"),
-        is_malformed("line", F.col("_v")).alias("malformed"),
+        is_malformed("line").alias("malformed"),
         is_blank("line").alias("blank"),
     )
 
@@ -293,11 +291,11 @@ def flat_lines(lines: DataFrame, wide: bool = False) -> DataFrame:
     if wide:
         fields.update({"longitude": "params.long", "latitude": "params.lat", "user_id": "params.user_id"})
     parsed, columns = _with_parse(lines, wide, with_extra=False)
-    event = json_object("line", F.col("_v"))
+    event = json_object("line")
     return parsed.select(
         *columns,
         *[F.when(event, F.col(f"_e.{path}")).alias(name) for name, path in fields.items()],
-        is_malformed("line", F.col("_v")).alias("malformed"),
+        is_malformed("line").alias("malformed"),
         is_blank("line").alias("blank"),
     )
 
@@ -314,13 +312,9 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 def fail_on_malformed(parsed: DataFrame) -> DataFrame:
     """Make any malformed line raise when the rows are computed (failfast reads)."""
-    return parsed.withColumn(
-        "malformed",
-        F.when(
-            F.col("malformed"),
-            F.raise_error(F.concat(F.lit("malformed landing line in "), F.col("source_path"))),
-        ).otherwise(F.lit(False)),
-    )
+    # A filter, unlike a column, runs whichever columns are read.
+    error = F.raise_error(F.concat(F.lit("malformed landing line in "), F.col("source_path")))
+    return parsed.where(F.coalesce(F.when(F.col("malformed"), error).cast("boolean"), F.lit(True)))
 
 
 def scan_landing(
@@ -339,7 +333,7 @@ def scan_landing(
     """
     if mode not in (FAILFAST, PERMISSIVE):
         raise ValueError(f"mode must be {FAILFAST!r} or {PERMISSIVE!r}, not {mode!r}")
-    parsed = parse_lines(read_landing_lines(spark, root, specs), wide=wide)
+    parsed = parse_lines(read_landing_lines(spark, root, specs, numbered=False), wide=wide)
     if mode == FAILFAST:
         parsed = fail_on_malformed(parsed)
     return parsed.where(~F.col("blank")).select(

@@ -96,15 +96,16 @@ def replace_partitions(
     return result
 
 
-def read_partitioned(spark: SparkSession, root: str, schema, fmt: str = PARQUET) -> DataFrame:
+def read_partitioned(spark: SparkSession, root: str, schema, fmt: str = PARQUET, multi_line: bool = True) -> DataFrame:
     """Read a dataset written by this module; ``schema`` lists data columns and the keys.
 
-    The keys are read as strings (``08`` stays ``08``).  For CSV, empty text reads as null.
+    The keys are read as strings (``08`` stays ``08``).  For CSV, empty text reads as null,
+    and without ``multi_line`` every line is a record of its own.
     """
     fmt = check_format(fmt)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == CSV:
-        df = reader.options(**CSV_READ_OPTIONS).load(root)
+        df = reader.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}).load(root)
         data = [f.name for f in schema.fields if f.name not in KEYS]
         return df.withColumns(
             {c: F.nullif(F.col(c), F.lit("")) for c in data if schema[c].dataType.simpleString() == "string"}

@@ -8,13 +8,11 @@ read, so each file is read once, across restarts too.
   malformed lines, each through a file sink: a file sink commits a batch's files in its
   ``_spark_metadata`` log, so readers never see a partial batch and a restarted batch is not
   appended twice.
-* :func:`start_dau` keeps daily active devices per partition and country up to date.  A
-  streaming de-duplication on (partition, country, device), bounded by a watermark on the
-  folder day, passes each device once; every micro-batch stores how many new devices each
-  (partition, country) gained, kept per partition and batch, then rewrites the DAU of just
-  the partitions that changed as the sum of their increments (reading only those
-  partitions).  Replaying a batch rewrites the same increments, so the DAU stays exact
-  after a restart.
+* :func:`start_dau` keeps daily active devices per partition and country up to date.  Every
+  micro-batch stores its distinct devices per partition and country, then counts the devices
+  of just the partitions that changed anew (reading only those partitions).  A file counts
+  however late it comes, and replaying a batch rewrites the same devices, so the DAU stays
+  exact after a restart.
 """
 
 from __future__ import annotations
@@ -28,12 +26,11 @@ from clickflow.functions.time import parse_event_time
 from clickflow.operators.active import counted_rows
 from clickflow.schemas import KEYS
 from clickflow.sources import landing
-from clickflow.sources.events import folder_date
 from clickflow.sources.sinks import replace_partitions
 from clickflow.spec import output_folder
 
-# Days a landing file may arrive after its folder's day and still be counted.
-DEFAULT_LATE_DAYS = 10
+# Files are new whatever their modification time; Spark's own limit is a week behind the newest.
+MAX_FILE_AGE = "36500d"
 
 
 def read_landing_stream(
@@ -46,6 +43,7 @@ def read_landing_stream(
     """
     reader = spark.readStream.format("text")
     reader = reader.option("wholetext", True) if numbered else reader.option("lineSep", "\n")
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(f"{landing_root.rstrip('/')}/*/*/*/*/*/*/*")
@@ -101,44 +99,38 @@ def start_extract(
     ]
 
 
-INCREMENTS = T.StructType(
-    [T.StructField("country", T.StringType()), T.StructField("new_devices", T.LongType())]
+DEVICES = T.StructType(
+    [T.StructField("country", T.StringType()), T.StructField("device_id", T.StringType())]
     + [T.StructField(k, T.StringType()) for k in KEYS]
     + [T.StructField("batch_id", T.LongType())]
 )
 
 
 def _merge_dau(out_root: str):
-    increments_root = f"{out_root}/_dau_increments"
+    devices_root = f"{out_root}/_dau_devices"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        gained = (
-            counted_rows(batch)
-            .groupBy(*KEYS, "country")
-            .agg(F.count(F.lit(1)).alias("new_devices"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .persist()
-        )
+        devices = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
             # One row per partition the batch touched.
-            changed = [{k: r[k] for k in KEYS} for r in gained.select(*KEYS).distinct().toLocalIterator()]
+            changed = [{k: r[k] for k in KEYS} for r in devices.select(*KEYS).distinct().toLocalIterator()]
             if not changed:
                 return
-            # Increments are kept per partition and batch; a replayed batch replaces its own.
+            # Devices are kept per partition and batch; a replayed batch replaces its own.
             (
-                gained.select("country", "new_devices", *KEYS, "batch_id")
+                devices.select("country", "device_id", *KEYS, "batch_id")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*KEYS, "batch_id")
-                .parquet(increments_root)
+                .parquet(devices_root)
             )
         finally:
-            gained.unpersist()
+            devices.unpersist()
         # List only the changed partitions' folders, however long the stream has run.
-        folders = [f"{increments_root}/{output_folder(c)}" for c in changed]
-        history = spark.read.schema(INCREMENTS).option("basePath", increments_root).parquet(*folders)
-        totals = history.groupBy(*KEYS, "country").agg(F.sum("new_devices").cast("long").alias("customer_count"))
+        folders = [f"{devices_root}/{output_folder(c)}" for c in changed]
+        history = spark.read.schema(DEVICES).option("basePath", devices_root).parquet(*folders)
+        totals = history.groupBy(*KEYS, "country").agg(F.count_distinct("device_id").alias("customer_count"))
         replace_partitions(totals.select(*KEYS, "country", "customer_count"), f"{out_root}/dau", changed)
 
     return merge
@@ -149,28 +141,16 @@ def start_dau(
     landing_root: str,
     out_root: str,
     checkpoint_root: str,
-    late_days: int = DEFAULT_LATE_DAYS,
     available_now: bool = False,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the DAU stream writing ``dau/`` (and its increments) under ``out_root``.
-
-    Files for a folder day more than ``late_days`` behind the newest folder day seen are
-    past the watermark and no longer counted.
-    """
+    """Start the DAU stream writing ``dau/`` (and its devices) under ``out_root``."""
     lines = read_landing_stream(spark, landing_root, max_files_per_trigger, numbered=False)
     events = landing.events_only(landing.flat_lines(lines))
-    keyed = events.select(
-        *KEYS, "device_id", "country", F.to_timestamp(folder_date()).alias("folder_ts")
-    ).where(F.col("folder_ts").isNotNull())
-    distinct = (
-        counted_rows(keyed)
-        .withWatermark("folder_ts", f"{int(late_days)} days")
-        .dropDuplicates([*KEYS, "country", "device_id", "folder_ts"])
-    )
+    counted = counted_rows(events.select(*KEYS, "device_id", "country"))
     writer = (
-        distinct.writeStream.foreachBatch(_merge_dau(out_root.rstrip("/")))
+        counted.writeStream.foreachBatch(_merge_dau(out_root.rstrip("/")))
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/dau")
         .outputMode("append")
     )

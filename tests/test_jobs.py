@@ -126,7 +126,7 @@ def test_arrival_cut_off_and_incremental_runs(spark, tmp_path):
     third = jobs.incremental_load(spark, root, out, iso(t0 + 9000))
     assert [p["day"] for p in third.partitions] == ["10"]
     assert _dau(spark, out) == [("ZA", 1), ("gh", 1), ("za", 3)]
-    assert jobs.last_run_time(spark, out).startswith(time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(t0 + 9000)))
+    assert jobs.last_run_time(spark, out) // 10**6 == int(t0 + 9000)
 
 
 def test_requests_are_served_once_per_partition(spark, clean_landing, tmp_path):

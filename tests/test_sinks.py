@@ -79,6 +79,6 @@ def test_csv_round_trip_of_awkward_values(spark, tmp_path):
     sinks.write_partitioned(_df(spark, awkward), root, "csv")
     header = open(next(os.path.join(dp, f) for dp, _, fs in os.walk(root) for f in fs if f.endswith(".csv"))).readline()
     assert header.strip() == "device_id,event_time,country"
-    got = rows(read_extract(spark, root), "device_id", "event_time", "country", "month")
+    got = rows(read_extract(spark, root, multi_line=True), "device_id", "event_time", "country", "month")
     assert got == sorted([("a,b", 'say "hi"', " za ", "08"), ("line\nbreak", None, "gh", "08"),
                           ("ünïcode", None, "ZA", "08")], key=repr)
