@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.tables import row_key, stored
 from clickflow.llm.texts import text_slices
-from clickflow.llm.tokens import encoder, ids_crc32, tokenizer_file
+from clickflow.llm.tokens import TEXT_BYTES, encoder, ids_crc32, tokenizer_file
 
 #: Pieces that one task packs at a time.
 GROUP_PIECES = 50_000
@@ -106,8 +106,8 @@ def pack_pieces(pieces: DataFrame, size: int = 1024) -> DataFrame:
 def _cut(tokenizer: str, end: int, size: int):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        for rows, _, _ in text_slices(batches):
-            ids, offsets = encode.encode([x or "" for x in rows.column("text").to_pylist()], end)
+        for rows, data, places in text_slices(batches, size=TEXT_BYTES):
+            ids, offsets = encode.encode(data, places, end)
             own, piece, start, stop = [], [], [], []
             for i, total in enumerate(np.diff(offsets).tolist()):
                 cuts = [0, *range(total % size or size, total + 1, size)]

@@ -36,8 +36,8 @@ def byte_set(members: Iterable[int]) -> np.ndarray:
     return table
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into row slices of about ``SLICE_BYTES`` of text, at least one row each.
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut batches into row slices of about ``size`` bytes of text, at least one row each.
 
     Yields the slice, its texts' bytes end to end, and the offsets of the texts in them.
     A null text is empty.
@@ -51,7 +51,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         first = 0
         while first < len(texts):
-            stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+            stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
             yield batch.slice(first, stop - first), data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first]
             first = stop
 

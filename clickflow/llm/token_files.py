@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.tables import file_system, row_key, run_folder
 from clickflow.llm.texts import text_slices
-from clickflow.llm.tokens import encoder, ids_crc32, tokenizer_file
+from clickflow.llm.tokens import TEXT_BYTES, encoder, ids_crc32, tokenizer_file
 
 #: Stands for a null document id.
 NO_ID = np.iinfo(np.int64).min
@@ -34,8 +34,8 @@ def _write_shard(folder: str, tokenizer: str, end: int):
         system.create_dir(path)
         name, total, lengths, documents = uuid.uuid4().hex, 0, [np.zeros(1, np.int64)], []
         with system.open_output_stream(f"{path}/{name}.ids") as out:
-            for rows, _, _ in text_slices(batches):
-                ids, offsets = encode.encode([x or "" for x in rows.column("text").to_pylist()], end)
+            for rows, data, places in text_slices(batches, size=TEXT_BYTES):
+                ids, offsets = encode.encode(data, places, end)
                 out.write(ids.astype(ids.dtype.newbyteorder("<")).tobytes())
                 lengths.append(total + offsets[1:])
                 documents.append(rows.column("id").cast(pa.int64()).fill_null(NO_ID).to_numpy())

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
-from functools import cache
 from itertools import chain
 
 import numpy as np
 
-#: A word with the blank before it, or all but the last blank of several.  Byte-pair tokenizers
-#: that split texts at white space never merge across these borders.
-PIECES = re.compile(r"[ \t\n\r]?[^ \t\n\r]+|[ \t\n\r]+(?![^ \t\n\r])")
+from clickflow.llm.texts import Fingerprints, byte_set
+from clickflow.llm.worker import kept
+
+BLANKS = b" \t\n\r"
+LETTERS = string.ascii_letters.encode()
 #: Other white space, at which tokenizers may split in other ways: such texts are encoded whole.
 RARE_SPACES = re.compile("[\v\f\x1c-\x1f\x85\xa0 ᠎ -​    ⁠　﻿]")
-KNOWN_PIECES = 1_000_000
+#: The first bytes of these in UTF-8.
+RARE_BYTES = sorted({x.encode()[0] for x in map(chr, range(1 << 16)) if RARE_SPACES.match(x)})
+KNOWN_PIECES = 2_000_000
+KNOWN_IDS = 16_000_000
+#: Bytes of text to encode at a time.
+TEXT_BYTES = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,8 +30,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where to cut texts (end to end in ``data``) so that their pieces have the ids they have in the text.
+
+    A piece is a word with the blank before it, or all but the last blank of several; what follows
+    an ASCII letter and is no letter begins a piece too.  Byte-pair tokenizers that split texts at
+    white space and between letters and other characters never merge across these borders.
+    """
+    blank, letter = byte_set(BLANKS)[data], byte_set(LETTERS)[data]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = (blank[1:] & ~blank[:-1]) | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
+    last = blank[:-1] & ~blank[1:]
+    inner = offsets[1:-1]
+    last[inner[(inner > 0) & (inner < len(data))] - 1] = False
+    begins[: len(last)] |= last
+    odd = np.flatnonzero(byte_set(RARE_BYTES)[data])
+    for text in np.unique(np.searchsorted(offsets, odd, "right") - 1).tolist():
+        start, end = offsets[text], offsets[text + 1]
+        if RARE_SPACES.search(data[start:end].tobytes().decode()):
+            begins[start:end] = False
+    begins[offsets] = True
+    return np.flatnonzero(begins[:-1])
+
+
 class Encoder:
-    """Token ids of texts, with the ids of words seen before kept in memory.
+    """Token ids of texts, with the ids of pieces seen before kept in memory under their fingerprints.
 
     Special tokens are neither added nor recognised in the text.
     """
@@ -39,40 +69,44 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(1 << 16, self.id_type), np.zeros(1 << 16, np.int64)
+        # Ascending codes; the last one is no piece, so that every search ends inside.
+        self.codes = np.array([~np.uint64(0)])
+        self.first, self.count = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.ids, self.used = np.zeros(1 << 16, self.id_type), 0
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self, codes: np.ndarray, pieces: list[str]) -> None:
+        """Keep the ids of new pieces, which come in the order of their codes."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        first, ends = len(self.known), np.cumsum([self.starts[len(self.known)], *map(len, found)])
-        if first + len(found) >= len(self.starts):
-            self.starts = np.resize(self.starts, 2 * (first + len(found)))
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        ends = self.used + np.cumsum(count)
         if ends[-1] > len(self.ids):
             self.ids = np.resize(self.ids, 2 * ends[-1])
-        self.starts[first : first + len(ends)] = ends
-        self.ids[ends[0] : ends[-1]] = np.fromiter(chain.from_iterable(found), self.id_type, ends[-1] - ends[0])
-        self.known.update(zip(pieces, range(first, first + len(pieces)), strict=True))
-
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, ``end`` after each text, and the offsets of the texts in them."""
-        if len(self.known) > KNOWN_PIECES:
+        self.ids[self.used : ends[-1]] = np.fromiter(chain.from_iterable(found), self.id_type, ends[-1] - self.used)
+        at = np.searchsorted(self.codes, codes)
+        self.codes, self.first, self.count = (np.insert(a, at, b) for a, b in ((self.codes, codes), (self.first, ends - count), (self.count, count)))
+        self.used = int(ends[-1])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts that lie end to end in ``data``, ``end`` after each, and the texts' offsets in them."""
+        if len(self.codes) > KNOWN_PIECES or self.used > KNOWN_IDS:
             self.forget()
-        pieces = [[text] if RARE_SPACES.search(text) else PIECES.findall(text) for text in texts]
-        flat = list(chain.from_iterable(pieces))
-        if new := [x for x in dict.fromkeys(flat) if x not in self.known]:
-            self.learn(new)
-        at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
-        first, count = self.starts[at], self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(count)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)]
-        cuts = np.r_[0, ends][np.cumsum([len(x) for x in pieces])]
-        return np.insert(ids, cuts, end), np.r_[0, cuts + np.arange(1, len(texts) + 1)]
-
-
-@cache
+        starts = piece_starts(data, offsets)
+        ends = np.r_[starts[1:], len(data)][: len(starts)]
+        codes, example, which = np.unique(Fingerprints(data).of(starts, ends), return_index=True, return_inverse=True)
+        new = self.codes[np.searchsorted(self.codes, codes)] != codes
+        if new.any():
+            self.learn(codes[new], [data[a:b].tobytes().decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
+        at = np.searchsorted(self.codes, codes)[which]
+        first, count = self.first[at], self.count[at]
+        total = np.r_[0, np.cumsum(count)]
+        ids = self.ids[np.arange(total[-1]) + np.repeat(first - total[:-1], count)]
+        cuts = total[np.searchsorted(starts, offsets[1:])]
+        return np.insert(ids, cuts, end), np.r_[0, cuts + np.arange(1, len(offsets))]
+
+
 def encoder(path: str) -> Encoder:
-    """One encoder for each worker process and file."""
-    return Encoder(path)
+    """The worker process's encoder for a file."""
+    return kept(("encoder", path), lambda: Encoder(path))
 
 
 def ids_crc32(ids: np.ndarray) -> int:

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,6 +13,7 @@ from clickflow.llm import packing
 from clickflow.llm.packing import best_fit, lower_bound, pack_documents
 from clickflow.llm.tables import run_folder
 from clickflow.llm.token_files import read_token_files, write_token_files
+from clickflow.llm.texts import text_slices
 from clickflow.llm.tokens import Encoder, tokenizer_file
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -35,7 +37,8 @@ def test_words_encode_as_in_their_text(name):
     encoder, expected = Encoder(tokenizer_file(name)), whole(name)
     for seed in range(3):
         found = texts(1500, seed)
-        ids, offsets = encoder.encode(found, 7)
+        [(_, data, places)] = text_slices([pa.record_batch({"text": found})])
+        ids, offsets = encoder.encode(data, places, 7)
         for i, text in enumerate(found):
             assert ids[offsets[i] : offsets[i + 1]].tolist() == expected(text, 7), repr(text)
 
