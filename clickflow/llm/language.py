@@ -13,6 +13,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.tables import row_key
 from clickflow.llm.texts import text_slices
 from clickflow.llm.tokens import tokenizer_file
+from clickflow.llm.worker import kept, release
 
 WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -30,7 +32,7 @@ UNDETERMINED = "und"
 STRETCH = 40
 #: About the inverse probability of a letter; keeps products in range and cancels between languages.
 PER_LETTER = 16.0
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 
 def vocabulary(path: str) -> list[str]:
@@ -105,14 +107,17 @@ class LanguageModel:
     weights: np.ndarray
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @cached_property
+    def begins(self) -> set[str]:
+        return prefixes(self.pieces)
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The logarithm of each word's weight per language."""
         scores = np.zeros((len(words), len(self.languages)))
         parts = [(i, word[a : a + STRETCH]) for i, word in enumerate(words) for a in range(0, len(word), STRETCH)]
-        begins = prefixes(self.pieces)
         for a in range(0, len(parts), 4000):
             some = parts[a : a + 4000]
-            lattice = Lattice([x for _, x in some], self.pieces, begins, len(self.pieces))
+            lattice = Lattice([x for _, x in some], self.pieces, self.begins, len(self.pieces))
             total = lattice.forward(self.weights)[np.arange(len(some)), lattice.lengths]
             np.add.at(scores, [i for i, _ in some], np.log(total))
         return scores
@@ -169,23 +174,27 @@ def train_language_model(labelled: DataFrame, vocabulary_file: str, sample_rows:
     return learn(counts.toPandas(), vocabulary(vocabulary_file))
 
 
-#: The last model used by a worker process, with the scores of words seen so far.
-_known: dict[str, tuple[dict[str, int], np.ndarray]] = {}
+class KnownWords:
+    """Scores of the words that a worker process has seen so far."""
+
+    def __init__(self, languages: int) -> None:
+        self.rows: dict[str, int] = {}
+        self.scores = np.zeros((0, languages), np.float32)
 
 
 def score_words(model: LanguageModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the returned table of word scores, one for each word."""
-    known, scores = _known.get(model.name, ({}, np.zeros((0, len(model.languages)), np.float32)))
-    if len(known) > KNOWN_WORDS:
-        known, scores = {}, scores[:0]
-    if new := [x for x in dict.fromkeys(words) if x not in known]:
-        if len(known) + len(new) > len(scores):
-            scores = np.vstack([scores[: len(known)], np.zeros((len(known) + 2 * len(new), scores.shape[1]), np.float32)])
-        scores[len(known) : len(known) + len(new)] = model.word_scores(new)
-        known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-    _known.clear()
-    _known[model.name] = known, scores
-    return np.fromiter(map(known.__getitem__, words), np.int64, len(words)), scores
+    known = kept(("words", model.name), lambda: KnownWords(len(model.languages)))
+    if len(known.rows) > KNOWN_WORDS:
+        known.__init__(len(model.languages))
+    rows = known.rows
+    if new := [x for x in dict.fromkeys(words) if x not in rows]:
+        first, last = len(rows), len(rows) + len(new)
+        if last > len(known.scores):
+            known.scores = np.vstack([known.scores[:first], np.zeros((first // 2 + 2 * len(new), len(model.languages)), np.float32)])
+        known.scores[first:last] = model.word_scores(new)
+        rows.update(zip(new, range(first, last), strict=True))
+    return np.fromiter(map(rows.__getitem__, words), np.int64, len(words)), known.scores
 
 
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -216,7 +225,7 @@ def _keep(model: LanguageModel, text_column: str, least_score: float):
         for rows, _, _ in text_slices(batches, text_column):
             languages, scores = predict(model, rows.column(text_column).to_pylist())
             yield rows.filter(pa.array([x != UNDETERMINED for x in languages] & (scores >= least_score)))
-        _known.clear()  # workers live on, and later steps need the memory
+        release()  # workers live on, and later steps need the memory
 
     return work
 
