@@ -106,9 +106,9 @@ def approx_monthly_active_devices(daily_sketches: DataFrame) -> DataFrame:
 def rolling_active_devices(device_country: DataFrame, days: int = 7) -> DataFrame:
     """Distinct devices per brand and country over the ``days`` folder days ending on each day.
 
-    Each distinct device-day is spread to the windows that contain it (at most ``days``
-    rows per device-day), bounded by the latest folder day of the input; windows then count
-    distinct devices.  Days from the first folder day on with a non-empty window get a row.
+    Each distinct device-day stands for the days from it up to the device's next active day,
+    at most ``days`` of them and none after the latest folder day of the input.  So a device
+    has one row per day and plain counts suffice.  Days with a non-empty window get a row.
     """
     daily = (
         counted_rows(device_country)
@@ -122,17 +122,12 @@ def rolling_active_devices(device_country: DataFrame, days: int = 7) -> DataFram
             "brand", "country", F.lit("").alias("year"), F.lit("").alias("month"),
             F.lit("").alias("day"), F.lit(0).cast("long").alias("active_7d"),
         ).limit(0)
-    spread = daily.select(
-        "brand",
-        "country",
-        "device_id",
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"),
-        "d",
-    ).select("brand", "country", "device_id", F.date_add("d", F.col("k")).alias("w"))
-    spread = spread.where(F.col("w") <= F.lit(last_day))
-    counts = spread.groupBy("brand", "country", "w").agg(
-        F.count_distinct("device_id").alias("active_7d")
+    following = F.lead("d").over(Window.partitionBy("brand", "country", "device_id").orderBy("d"))
+    until = F.least(F.date_add("d", days - 1), F.date_sub(following, 1), F.lit(last_day))
+    spread = daily.select("brand", "country", "d", until.alias("until")).select(
+        "brand", "country", F.explode(F.sequence("d", "until")).alias("w")
     )
+    counts = spread.groupBy("brand", "country", "w").agg(F.count(F.lit(1)).alias("active_7d"))
     return counts.select(
         "brand",
         "country",
@@ -226,8 +221,8 @@ def weekly_retention(device_country: DataFrame) -> DataFrame:
 
     Weeks start on Monday and come from folder days.  Only weeks whose following week is
     over by the latest folder day of the input are reported, so a retention is never cut
-    short by the end of the data.  Devices are made distinct per week first, so the join of
-    a week to the next pairs each device with at most one row.
+    short by the end of the data.  Devices are made distinct per week first, so a device's
+    window holds at most one row per week.
     """
     weeks = (
         counted_rows(device_country)
@@ -236,15 +231,13 @@ def weekly_retention(device_country: DataFrame) -> DataFrame:
         .distinct()
     )
     last_day = device_country.select(F.max(folder_date()).alias("last")).first()["last"]
-    nxt = weeks.select(
-        "brand", "country", "device_id", F.date_sub("week_start", 7).alias("week_start"), F.lit(True).alias("again")
-    )
-    paired = weeks.join(nxt, ["brand", "country", "device_id", "week_start"], "left")
+    later = F.lead("week_start").over(Window.partitionBy("brand", "country", "device_id").orderBy("week_start"))
+    paired = weeks.select("*", later.eqNullSafe(F.date_add("week_start", 7)).alias("again"))
     if last_day is not None:
         paired = paired.where(F.date_add("week_start", 13) <= F.lit(last_day))
     counts = paired.groupBy("brand", "country", "week_start").agg(
         F.count(F.lit(1)).alias("active_devices"),
-        F.count("again").alias("retained_devices"),
+        F.count_if("again").alias("retained_devices"),
     )
     return counts.withColumn("retention", F.col("retained_devices") / F.col("active_devices"))
 

@@ -144,16 +144,13 @@ def density_grid_all_countries(
     """Grids for every country with a valid box, each from its own box's south-west corner.
 
     Returns ``(grid, refused)``: the grid has ``country, cell_x, cell_y, event_count``;
-    ``refused`` lists the invalid boxes with their reason.  Boxes are a small hand-kept
-    table, so they join as a broadcast after a check of their row count (a shuffle join
-    otherwise).  The join runs before deduplication: the country is part of every detail
+    ``refused`` lists the invalid boxes with their reason.  The join runs before deduplication: the country is part of every detail
     row, so dropping rows of countries without a box first leaves the distinct rows of the
     others unchanged and shuffles less.
     """
     checked = viewing_box_check(boxes)
     refused = checked.where(~F.col("valid"))
     valid = boxes.join(checked.where(F.col("valid")).select("country"), "country", "left_semi")
-    valid = F.broadcast(valid) if _small(valid) else valid
     rows = dedup_rows(details.join(valid, "country", "inner"))
     rows = typed_details(rows)
     inside = rows.where(
@@ -174,14 +171,6 @@ def mercator_m(lat_deg):
     return F.log(F.tan(F.lit(math.pi / 4) + F.radians(lat_deg) / 2))
 
 
-# Largest box table broadcast to every task; bigger ones take a shuffle join.
-BROADCAST_BOX_ROWS = 100_000
-
-
-def _small(df: DataFrame) -> bool:
-    return df.limit(BROADCAST_BOX_ROWS + 1).count() <= BROADCAST_BOX_ROWS
-
-
 def grid_by_partition(details: DataFrame, country: str, box: Box, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
     """One country's grid kept apart per partition (folder keys ahead of the cell)."""
     rows = dedup_rows(country_filter(details, country))

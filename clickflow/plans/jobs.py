@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions.time import parse_event_time
+from clickflow.operators import geo
 from clickflow.operators.active import dau_by_country
 from clickflow.schemas import DAU, DETAIL_EXTRACT, EVENT_EXTRACT, KEYS, with_keys
 from clickflow.sources import landing
 from clickflow.sources.sinks import PARQUET, check_format, read_partitioned, replace_partitions
-from clickflow.spec import SpecLike, distinct_specs
+from clickflow.spec import SpecLike, distinct_specs, partition_set_predicate
 
 log = logging.getLogger(__name__)
 
@@ -206,12 +207,24 @@ def daily_load(
 
 def written_dau(spark: SparkSession, out_root: str, specs: Iterable[SpecLike], fmt: str = PARQUET) -> DataFrame:
     """The DAU rows stored for the given partitions."""
-    from clickflow.spec import partition_set_predicate
-
     cond = partition_set_predicate(list(specs))
     return read_output(spark, out_root, DAU_DIR, fmt).where(cond).select(*KEYS, "country", "customer_count")
 
 
+def written_country_grid(
+    spark: SparkSession,
+    out_root: str,
+    specs: Iterable[SpecLike],
+    country: str,
+    box: geo.Box,
+    cell_m: float = geo.DEFAULT_CELL_M,
+    fmt: str = PARQUET,
+) -> DataFrame:
+    """One country's density grid from the detail extract stored for the given partitions."""
+    details = read_output(spark, out_root, DETAILS_DIR, fmt).where(partition_set_predicate(list(specs)))
+    return geo.country_distribution(details, country, box, cell_m)
+
+
 def serve_requests(
     spark: SparkSession, requests: DataFrame, landing_root: str, out_root: str
 ) -> DataFrame:
@@ -369,7 +382,6 @@ def catalog_load(
     """
     from clickflow.operators.filters import partition_filter
     from clickflow.sources import catalog
-    from clickflow.spec import partition_set_predicate
 
     partitions = distinct_specs(specs)
     catalog.register_tables(spark, landing_root, output_path(out_root, EVENTS_DIR), prefix)

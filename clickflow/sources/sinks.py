@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,16 +75,20 @@ def replace_partitions(
     """
     fmt = check_format(fmt)
     wanted = [normalize(s) for s in specs]
-    counts = {
-        tuple(r[k] for k in KEYS): r["rows"]
-        for r in df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).toLocalIterator()
-    }
     wanted_keys = {tuple(s[k] for k in KEYS) for s in wanted}
-    extra = [k for k in counts if k not in wanted_keys]
-    if extra:
-        raise ValueError(f"rows outside the requested partitions: {extra[:3]}")
-    if counts:
-        write_partitioned(df, root, fmt)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)  # computed once, for the counts and the files
+    try:
+        counts = {
+            tuple(r[k] for k in KEYS): r["rows"]
+            for r in held.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).toLocalIterator()
+        }
+        extra = [k for k in counts if k not in wanted_keys]
+        if extra:
+            raise ValueError(f"rows outside the requested partitions: {extra[:3]}")
+        if counts:
+            write_partitioned(held, root, fmt)
+    finally:
+        held.unpersist()
     spark = df.sparkSession
     result = {tuple(s[k] for k in KEYS): counts.get(tuple(s[k] for k in KEYS), 0) for s in wanted}
     emptied = [output_folder(s) for s in wanted if result[tuple(s[k] for k in KEYS)] == 0]

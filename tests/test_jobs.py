@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.operators import geo
 from clickflow.plans import jobs
 from clickflow.schemas import KEYS
 from clickflow.sources import catalog, landing
@@ -162,6 +163,19 @@ def test_catalog_tables_attach_and_discover(spark, clean_landing, tmp_path):
         catalog.add_partition(spark, clean_landing, {**EDGE_SPEC, "day": "x'y"}, prefix)
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_map_of_a_stored_load(spark, tmp_path, fmt):
+    root, out = str(tmp_path / "l"), str(tmp_path / "out")
+    event = '{"meta":{"session_long":"%s"},"params":{"cc":"%s","long":"%s","lat":"%s"}}'
+    points = [("a", "za", 15.5, -34.5), ("a", "za", 15.5, -34.5), ("b", "za", "15.6", -34.6), ("c", "za", 25, -25), ("d", "za", 50, 0), ("e", "gh", 15.5, -34.5)]
+    write_landing(root, EDGE_SPEC, [event % p for p in points])
+    write_landing(root, {**EDGE_SPEC, "day": "10"}, [event % ("f", "za", 15.5, -34.5)])
+    jobs.load_partitions(spark, root, out, [EDGE_SPEC, {**EDGE_SPEC, "day": "10"}], fmt=fmt)
+    grid = jobs.written_country_grid(spark, out, [EDGE_SPEC], "za", geo.Box(15.0, -35.0, 35.0, -20.0), fmt=fmt)
+    assert sorted(r["event_count"] for r in grid.collect()) == [1, 2]
+    assert ("0", "0", "2") in [(str(r["cell_x"]), str(r["cell_y"]), str(r["event_count"])) for r in grid.collect()]
+
+
 def test_volume_report(spark, landing_root, tmp_path):
     out = str(tmp_path / "out")
     jobs.daily_load(spark, landing_root, out, EDGE_SPEC, landing.PERMISSIVE)

@@ -53,6 +53,19 @@ def test_empty_result_empties_its_partition(spark, tmp_path):
     assert rows(_read(spark, root), "device_id") == [("c",)]
 
 
+def test_a_replace_computes_each_row_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    data = _df(spark, [("a", "t", "za", *DAY9), ("b", "t", "gh", *DAY9)])
+    sinks.replace_partitions(data.mapInPandas(note, data.schema), str(tmp_path / "out"), [_spec(DAY9)])
+    assert seen.value == 2
+
+
 def test_failed_write_keeps_old_rows(spark, tmp_path):
     root = str(tmp_path / "out")
     sinks.replace_partitions(_df(spark, [("a", "t", "za", *DAY9)]), root, [_spec(DAY9)])
