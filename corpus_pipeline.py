@@ -19,30 +19,45 @@ from clickflow.llm.tokens import tokenizer_file
 
 #: Bytes that a passage must share with another to be cut out: some forty words.
 PASSAGE_BYTES = 240
+#: Rows that go to Python at a time; whole texts make long rows, and each task holds several copies of a batch.
+BATCH_ROWS = 1000
+
+
+def send_short_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_ROWS``, to bound the memory of the stages' tasks."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    if not 0 < now <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language."""
+    send_short_batches(spark)
     return keep_identified(docs, train_language_model(docs, tokenizer_file("piece_bpe_32k.model")))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
+    send_short_batches(spark)
     return without_near_duplicates(docs)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that occur more than once out of all texts."""
+    send_short_batches(spark)
     return without_repeated_passages(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain benchmark passages."""
+    send_short_batches(spark)
     return without_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 1024 tokens."""
+    send_short_batches(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end=2)
 
 
