@@ -1,25 +1,16 @@
 """Minutes between consecutive events of a device, as a histogram per partition.
 
-A device's events are put in time order within their partition (the six folder keys).  A
-window partitioned by device would hold each device whole in one task, and one placeholder
-or bot device can carry a large share of all events.  Instead the events are
-range-partitioned on (folder keys, device, time), which splits a heavy device across tasks
-at sampled bounds.  Each task counts the gaps between its own consecutive rows (numpy over
-its Arrow batches, in the order of the range sort) and reports its first and last row; the
-gaps that cross from one task to the next come from that table of two rows per task, whose
-size is bounded by the number of tasks, not by the events.
+A window over all events of a device would hold each device whole in one task, and one
+placeholder or bot device can carry a large share of all events.  Instead the events are first
+added up per device and minute: gaps within a minute are shorter than a minute, so their number
+is all that counts, and a window over a device's minutes finds the gaps between them.  A
+device's minutes are bounded by the time its partition spans, not by its events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickflow.operators.active import counted_device
 from clickflow.schemas import KEYS
@@ -28,114 +19,36 @@ from clickflow.schemas import KEYS
 GAP_BOUNDS_MINUTES = [0, 1, 5, 15, 30, 60, 360, 1440]
 
 _MICROS_PER_MINUTE = 60_000_000
-_BOUNDS_MICROS = np.array(GAP_BOUNDS_MINUTES, dtype=np.int64) * _MICROS_PER_MINUTE
-_GROUP = [*KEYS, "device_id"]
-
-# Rows a task hands back: histogram counts (kind "h") and its first ("f") and last ("l") row.
-_TASK_OUT = T.StructType(
-    [T.StructField("kind", T.StringType()), T.StructField("_task", T.IntegerType())]
-    + [T.StructField(c, T.StringType()) for c in _GROUP]
-    + [
-        T.StructField("t", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("gaps", T.LongType()),
-    ]
-)
-
-
-def gap_bucket(gap_micros: np.ndarray) -> np.ndarray:
-    """Histogram bucket (0-based) of gaps given in microseconds."""
-    return np.searchsorted(_BOUNDS_MICROS, gap_micros, side="right") - 1
-
 
-def _same(a: pd.Series, b: pd.Series) -> np.ndarray:
-    """Element-wise equality where two nulls are equal."""
-    return ((a.to_numpy() == b.to_numpy()) | (a.isna().to_numpy() & b.isna().to_numpy())).astype(bool)
 
-
-def _task_gaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Gap counts of one task's rows, which arrive sorted by group and time."""
-    counts: list[pd.DataFrame] = []
-    first = last = None
-    task = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.reset_index(drop=True)
-        task = int(pdf["_task"].iat[0])
-        if first is None:
-            first = pdf.iloc[[0]]
-        # Compare every row with the one before it, the first with the previous batch's last.
-        before = pdf.shift(1)
-        if last is not None:
-            before.iloc[0] = last.iloc[0]
-        same = np.ones(len(pdf), dtype=bool)
-        for c in _GROUP:
-            same &= _same(pdf[c], before[c])
-        if last is None:
-            same[0] = False
-        gap_rows = pdf.loc[same, KEYS].copy()
-        t = pdf["t"].to_numpy(dtype=np.int64)
-        t_before = before["t"].to_numpy(dtype="float64")
-        gap_rows["bucket"] = gap_bucket((t[same] - t_before[same].astype(np.int64)))
-        counts.append(gap_rows)
-        last = pdf.iloc[[-1]]
-    if first is None:
-        return
-    out = []
-    if counts:
-        gaps = pd.concat(counts, ignore_index=True)
-        if not gaps.empty:
-            hist = gaps.groupby([*KEYS, "bucket"], dropna=False).size().reset_index(name="gaps")
-            hist["kind"] = "h"
-            out.append(hist)
-    for kind, row in (("f", first), ("l", last)):
-        edge = row[[*_GROUP, "t"]].copy()
-        edge["kind"] = kind
-        out.append(edge)
-    result = pd.concat(out, ignore_index=True)
-    result["_task"] = task
-    yield result.reindex(columns=[f.name for f in _TASK_OUT.fields])
-
-
-def session_gaps(events: DataFrame, partitions: int | None = None) -> DataFrame:
+def session_gaps(events: DataFrame) -> DataFrame:
     """Per partition: how many gaps between a device's consecutive events fall in each bucket.
 
     Input: the folder keys, ``device_id`` and ``event_time`` (a timestamp).  Rows without a
     usable device id or without a time are left out.  Output: the folder keys,
     ``from_minutes``, ``to_minutes`` (null for the open last bucket) and ``gaps``; a bucket
-    without gaps has no row.  Equal times give gaps of 0 minutes.  ``partitions`` sets the
-    number of range partitions (by default the session's shuffle partitions).
+    without gaps has no row.  Equal times give gaps of 0 minutes.
     """
-    rows = events.where(counted_device() & F.col("event_time").isNotNull()).select(
-        *_GROUP, F.unix_micros("event_time").alias("t")
+    times = events.where(counted_device() & F.col("event_time").isNotNull()).select(
+        *KEYS, "device_id", F.unix_micros("event_time").alias("t")
+    )
+    minute = F.col("t") - F.pmod("t", F.lit(_MICROS_PER_MINUTE))
+    minutes = times.groupBy(*KEYS, "device_id", minute.alias("minute")).agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n")
     )
-    order = [*_GROUP, "t"]
-    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
-    tagged = ranged.sortWithinPartitions(*order).withColumn("_task", F.spark_partition_id())
-    # Both the counts and the edges come from this output, which is small (histogram rows
-    # plus two rows per task); keep it instead of sorting the events twice.  A lost block is
-    # rebuilt from the range shuffle, whose bounds are fixed once drawn.
-    per_task = tagged.mapInPandas(_task_gaps, _TASK_OUT).persist(StorageLevel.MEMORY_AND_DISK)
-    inside = per_task.where(F.col("kind") == "h").select(*KEYS, "bucket", "gaps")
-    edges = per_task.where(F.col("kind") != "h").select("_task", "kind", *_GROUP, "t")
-    # Two rows per task: a single ordered window over them is small whatever the data size.
-    # A task's first row follows the previous non-empty task's last row.
-    along = Window.orderBy("_task", "kind")
-    prev = {c: F.lag(c).over(along) for c in ["kind", *_GROUP, "t"]}
-    linked = edges.select("*", *[v.alias(f"_prev_{c}") for c, v in prev.items()])
-    joins = (F.col("kind") == "f") & (F.col("_prev_kind") == "l")
-    for c in _GROUP:
-        joins &= F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-    gap = F.col("t") - F.col("_prev_t")
-    bucket = sum(F.when(gap >= F.lit(int(b)), 1).otherwise(0) for b in _BOUNDS_MICROS) - 1
-    across = linked.where(joins).select(*KEYS, bucket.cast("int").alias("bucket"), F.lit(1).cast("long").alias("gaps"))
-    totals = inside.unionByName(across).groupBy(*KEYS, "bucket").agg(F.sum("gaps").cast("long").alias("gaps"))
+    along = Window.partitionBy(*KEYS, "device_id").orderBy("minute")
+    gap = F.col("first") - F.lag("last").over(along)
     lower = F.array(*[F.lit(b) for b in GAP_BOUNDS_MINUTES])
-    upper = F.array(*[F.lit(b) for b in GAP_BOUNDS_MINUTES[1:]], F.lit(None).cast("int"))
-    return totals.select(
+    from_minutes = F.array_max(F.filter(lower, lambda b: F.col("gap") >= b.cast("long") * _MICROS_PER_MINUTE))
+    found = minutes.select(*KEYS, "n", gap.alias("gap")).select(
         *KEYS,
-        F.element_at(lower, F.col("bucket") + 1).alias("from_minutes"),
-        F.element_at(upper, F.col("bucket") + 1).alias("to_minutes"),
-        "gaps",
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("from_minutes"), (F.col("n") - 1).alias("gaps")),
+                F.struct(from_minutes.alias("from_minutes"), F.col("gap").isNotNull().cast("long").alias("gaps")),
+            )
+        ).alias("x"),
     )
+    totals = found.where("x.gaps > 0").groupBy(*KEYS, "x.from_minutes").agg(F.sum("x.gaps").alias("gaps"))
+    to_minutes = F.array_min(F.filter(lower, lambda b: b > F.col("from_minutes")))
+    return totals.select(*KEYS, "from_minutes", to_minutes.alias("to_minutes"), "gaps")

@@ -1,4 +1,4 @@
-"""Gap histograms: range-split devices give the same counts as a plain per-device scan."""
+"""Gap histograms: counts per device and minute give the same gaps as a plain per-device scan."""
 
 from __future__ import annotations
 
@@ -54,13 +54,13 @@ def _result(df):
     return got
 
 
-def test_hot_device_split_across_tasks(spark):
-    # One device holds most rows, so range partitioning cuts it at several places.
+def test_hot_device(spark):
+    # One device holds most rows, several of them within one minute.
     rows = [("acme", "hot", m) for m in (0, 0, 0.5, 2, 3, 20, 50, 100, 500, 2000, 2000, 4000)]
     rows += [("acme", "cold", 7), ("acme", "cold", 8), (None, "hot", 1), (None, "hot", 40)]
     rows += [("acme", "device_id", 1), ("acme", "device_id", 2), ("acme", None, 3), ("acme", "lone", None)]
-    for partitions in (1, 3, 5, 9):
-        assert _result(session_gaps(_frame(spark, rows), partitions)) == _brute_force(rows)
+    rows += [("acme", "hot", m / 8) for m in range(90)]
+    assert _result(session_gaps(_frame(spark, rows))) == _brute_force(rows)
 
 
 @settings(max_examples=15, deadline=None)
@@ -69,11 +69,10 @@ def test_hot_device_split_across_tasks(spark):
         st.tuples(
             st.sampled_from(["acme", None]),
             st.sampled_from(["a", "b", "", "device_id", None]),
-            st.one_of(st.none(), st.integers(0, 3000)),
+            st.one_of(st.none(), st.integers(0, 3000), st.integers(0, 600).map(lambda n: n / 8)),
         ),
         max_size=40,
     ),
-    st.integers(1, 7),
 )
-def test_matches_brute_force(spark, rows, partitions):
-    assert _result(session_gaps(_frame(spark, rows), partitions)) == _brute_force(rows)
+def test_matches_brute_force(spark, rows):
+    assert _result(session_gaps(_frame(spark, rows))) == _brute_force(rows)
