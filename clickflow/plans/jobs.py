@@ -59,6 +59,8 @@ class StageReport:
     rows: int
     seconds: float
     path: str
+    #: Rows written per partition, by its key values.
+    partition_rows: dict[tuple[str, ...], int] = field(default_factory=dict)
 
 
 @dataclass
@@ -132,7 +134,7 @@ def _stage(report: LoadReport, dataset: str, df: DataFrame, out_root: str, fmt:
     started = time.monotonic()
     counts = replace_partitions(df, output_path(out_root, dataset), report.partitions, fmt)
     report.stages.append(
-        StageReport(dataset, sum(counts.values()), time.monotonic() - started, output_path(out_root, dataset))
+        StageReport(dataset, sum(counts.values()), time.monotonic() - started, output_path(out_root, dataset), counts)
     )
     log.info("wrote %s: %d rows in %.2f s", dataset, report.stages[-1].rows, report.stages[-1].seconds)
 
@@ -233,7 +235,8 @@ def serve_requests(
     The plan is computed in Spark (validation, one deciding request per partition); only
     the distinct partitions to load come back to the driver, one row each, to run one load
     per output format.  A failing partition does not stop the others; its requests get
-    status ``failed``.
+    status ``failed``.  For each partition the log names the deciding request, the stages run,
+    the partition's rows and the seconds of the load that it was part of.
     """
     from clickflow.operators.requests import load_plan, spec_reason, spec_value
 
@@ -241,6 +244,7 @@ def serve_requests(
     folders = landing.existing_folders(spark, landing_root, [{k: r[k] for k in KEYS} for r in plan_rows])
     status_of: dict[tuple[str, ...], str] = {}
     by_format: dict[str, list[dict[str, str]]] = {}
+    request_of = {tuple(r[k] for k in KEYS): r["request_id"] for r in plan_rows}
     for r in plan_rows:
         key = tuple(r[k] for k in KEYS)
         if key in folders:
@@ -249,13 +253,13 @@ def serve_requests(
             status_of[key] = "no_source"
     groups = list(by_format.items())
     for fmt, specs in groups:
-        started = time.monotonic()
         try:
             report = load_partitions(spark, landing_root, out_root, specs, landing.PERMISSIVE, fmt)
             for s in specs:
-                status_of[tuple(s[k] for k in KEYS)] = "loaded"
-            log.info("loaded %d partition(s) as %s in %.2f s: %s", len(specs), fmt,
-                     time.monotonic() - started, [(st.dataset, st.rows, round(st.seconds, 2)) for st in report.stages])
+                key = tuple(s[k] for k in KEYS)
+                status_of[key] = "loaded"
+                log.info("request %s loaded %s as %s: %s", request_of[key], "/".join(key), fmt,
+                         [(st.dataset, st.partition_rows[key], round(st.seconds, 2)) for st in report.stages])
         except Exception as exc:
             log.error("load of %d partition(s) as %s failed: %s", len(specs), fmt, exc)
             if len(specs) > 1:

@@ -130,7 +130,8 @@ def test_arrival_cut_off_and_incremental_runs(spark, tmp_path):
     assert jobs.last_run_time(spark, out) // 10**6 == int(t0 + 9000)
 
 
-def test_requests_are_served_once_per_partition(spark, clean_landing, tmp_path):
+def test_requests_are_served_once_per_partition(spark, clean_landing, tmp_path, caplog):
+    caplog.set_level("INFO", "clickflow.plans.jobs")
     out = str(tmp_path / "out")
     spec = [{"key": k, "value": v} for k, v in EDGE_SPEC.items()]
     reqs = spark.createDataFrame(
@@ -144,6 +145,8 @@ def test_requests_are_served_once_per_partition(spark, clean_landing, tmp_path):
     ).withColumn("requested_at", F.col("requested_at").cast("timestamp"))
     status = dict(rows(jobs.serve_requests(spark, reqs, clean_landing, out), "request_id", "status"))
     assert status == {1: "loaded", 2: "loaded", 3: "rejected", 4: "no_source"}
+    served = [r.args for r in caplog.records if r.msg.startswith("request")]
+    assert [(r[0], [stage[:2] for stage in r[3]]) for r in served] == [(2, [("events", 12), ("dau", 3), ("event_details", 12)])]
     assert _dau(spark, out, fmt="csv") == DAU_ROWS
 
 
