@@ -119,11 +119,7 @@ def read_landing_lines(
         return positioned.select(
             "source_path", F.lit(None).cast("long").alias("line_no"), *LINE_COLUMNS[2:]
         )
-    offsets = split_offsets(positioned)
-    if spark.sparkContext.getCheckpointDir():
-        # Materialise the per-split table once, so the size check and the join reuse it.
-        offsets = offsets.checkpoint()
-    return number_lines(positioned, offsets)
+    return number_lines(positioned, split_offsets(positioned))
 
 
 LINE_COLUMNS = ["source_path", "line_no", "line", "arrived_at", *KEYS]
@@ -192,21 +188,14 @@ def split_offsets(positioned: DataFrame) -> DataFrame:
     return splits.select("source_path", "_block", (before - F.col("_first") + 1).alias("_base"))
 
 
-# Largest per-split table sent whole to every task; a bigger one joins by shuffle on the
-# split, which spreads evenly since no split holds more than one split's worth of lines.
-BROADCAST_SPLIT_ROWS = 1_000_000
-
-
 def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
     """``rows`` (with ``source_path`` and the position columns) given ``line_no``.
 
     ``offsets`` is :func:`split_offsets` of all the lines ``rows`` came from; ``rows`` may
-    be any subset of them, such as the malformed lines alone.  The per-split table is
-    broadcast after a check of its row count.
+    be any subset of them, such as the malformed lines alone.  Joined by shuffle, rows spread
+    evenly, since no split holds more than one split's worth of lines.
     """
-    small = offsets.limit(BROADCAST_SPLIT_ROWS + 1).count() <= BROADCAST_SPLIT_ROWS
-    side = F.broadcast(offsets) if small else offsets
-    joined = rows.join(side, ["source_path", "_block"])
+    joined = rows.join(offsets, ["source_path", "_block"])
     out = [c for c in rows.columns if c not in POSITION]
     at = out.index("line") if "line" in out else 0
     line_no = (F.col("_row") + F.col("_base")).alias("line_no")
