@@ -3,7 +3,8 @@
 A page becomes a flat list of blocks.  Each block is described by its words and the share of them
 in links, by the same of its neighbours, and by where it lies: in an article, in a menu, footer,
 sidebar, form, advert or comment section, or in neither.  A small decision tree, trained on the
-labelled blocks below, tells main text from the rest.
+labelled blocks below, tells main text from the rest.  Words and links decide in every place; the
+place only sets how much they have to show, as class names often speak of a page's layout.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ HOLDERS = {"article", "aside", "div", "dl", "fieldset", "figure", "footer", "for
 #: Elements that begin and end a block.
 BREAKS = HOLDERS | {"address", "body", "caption", "center", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "p", "pre", "summary", "tbody", "td", "tfoot", "th", "thead", "tr"}
 ASIDES = {"aside", "dialog", "footer", "form", "menu", "nav"}
+#: Elements whose marked parts hold no article of their own, only teasers and comments; a form can hold a whole page.
+TEASERS = (ASIDES - {"form"}) | {"article"}
 #: Words in class, id or role that name what is beside the article.
 MARKS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
@@ -34,22 +38,27 @@ MARKS = re.compile(
 CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "place"]
-#: Blocks labelled by hand: the features above (links as a share; place: 1 in an article, -1 in a
-#: menu, footer or the like, 0 elsewhere), then 1 for main text.
-LABELLED = [
-    (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (3, 1.0, 1, 1.0, 2, 1.0, -1, 0), (9, 0.0, 1, 1.0, 12, 0.0, -1, 0), (14, 0.0, 90, 0.0, 0, 0.0, -1, 0),
-    (60, 0.0, 80, 0.0, 45, 0.0, -1, 0), (25, 0.2, 60, 0.0, 3, 1.0, -1, 0), (120, 0.0, 40, 0.1, 30, 0.0, -1, 0), (5, 0.0, 12, 0.0, 70, 0.0, -1, 0),
-    (1, 0.0, 0, 0.0, 90, 0.0, -1, 0), (70, 0.0, 2, 1.0, 95, 0.0, -1, 0), (8, 0.0, 75, 0.0, 85, 0.0, -1, 0), (30, 0.0, 30, 0.0, 100, 0.0, -1, 0),
-    (8, 0.0, 9, 0.0, 75, 0.0, 1, 1), (1, 0.0, 60, 0.0, 80, 0.0, 1, 1), (110, 0.0, 8, 0.0, 40, 0.0, 1, 1), (2, 1.0, 50, 0.0, 45, 0.0, 1, 1),
-    (35, 0.1, 110, 0.0, 14, 0.0, 1, 1), (4, 0.0, 35, 0.0, 10, 0.3, 1, 1), (20, 0.6, 5, 0.0, 30, 0.0, 1, 1), (70, 0.0, 1, 1.0, 9, 0.0, 1, 1),
-    (1, 1.0, 0, 0.0, 1, 1.0, 1, 1), (3, 1.0, 2, 1.0, 2, 1.0, 1, 1), (4, 0.0, 3, 1.0, 2, 1.0, 1, 1), (6, 0.9, 5, 0.8, 4, 0.0, 1, 1),
-    (2, 0.0, 2, 1.0, 0, 0.0, 1, 1), (5, 0.5, 70, 0.0, 1, 1.0, 1, 1), (9, 1.0, 4, 0.0, 6, 0.9, 1, 1), (1, 0.0, 1, 0.0, 1, 0.0, 1, 1),
-    (3, 0.0, 2, 0.0, 4, 1.0, 1, 1), (15, 0.8, 9, 1.0, 12, 0.7, 1, 1), (7, 1.0, 60, 0.0, 3, 0.0, 1, 1), (4, 1.0, 1, 0.0, 50, 0.0, 1, 1),
-    (1, 1.0, 0, 0.0, 1, 1.0, 0, 0), (2, 1.0, 2, 1.0, 2, 1.0, 0, 0), (4, 0.9, 3, 1.0, 55, 0.0, 0, 0), (6, 0.0, 2, 1.0, 3, 1.0, 0, 0),
-    (9, 0.4, 60, 0.0, 0, 0.0, 0, 0), (18, 0.7, 20, 0.6, 15, 0.8, 0, 0), (5, 0.0, 4, 0.0, 3, 0.5, 0, 0), (7, 0.0, 50, 0.0, 2, 1.0, 0, 0),
-    (7, 0.0, 3, 1.0, 80, 0.0, 0, 1), (60, 0.0, 7, 0.0, 75, 0.1, 0, 1), (45, 0.1, 60, 0.0, 8, 0.0, 0, 1), (30, 0.0, 45, 0.0, 25, 0.0, 0, 1),
-    (12, 0.0, 70, 0.0, 65, 0.0, 0, 1), (85, 0.0, 2, 1.0, 3, 1.0, 0, 1), (24, 0.1, 40, 0.0, 9, 0.4, 0, 1), (6, 0.0, 40, 0.0, 90, 0.0, 0, 1),
+#: Neighbours: words and their share in links.  Those in another place count as none.
+NONE, LINK, SHORT, LONG = (0, 0.0), (1, 1.0), (8, 0.0), (60, 0.0)
+FEW, ANY = [NONE, LINK, SHORT], [NONE, LINK, SHORT, LONG]
+#: Kinds of blocks, labelled by hand: words, share of links, neighbours before and after, place (1 in
+#: an article, -1 in a menu, footer or the like, 0 elsewhere) and 1 for main text.
+KINDS = [
+    # Beside the article, only long texts and what stands among them.
+    ([1, 4, 12, 40, 150], [0.7, 1.0], ANY, ANY, -1, 0),
+    ([1, 5, 12, 20], [0.0, 0.3], FEW, ANY, -1, 0), ([1, 5, 12, 20], [0.0, 0.3], [LONG], FEW, -1, 0), ([1, 5, 12, 20], [0.0, 0.3], [LONG], [LONG], -1, 1),
+    ([30, 60, 90], [0.0, 0.3], FEW, FEW, -1, 0), ([30, 60, 90], [0.0, 0.3], [LONG], ANY, -1, 1), ([30, 60, 90], [0.0, 0.3], FEW, [LONG], -1, 1),
+    ([120, 300], [0.0, 0.3], ANY, ANY, -1, 1),
+    # Where the markup says nothing, texts and their headings.
+    ([1, 4, 12, 40, 150], [0.7, 1.0], [LINK, SHORT], ANY, 0, 0), ([1, 4, 12, 40, 150], [0.7, 1.0], [NONE, LONG], FEW, 0, 0), ([1, 4, 12, 40, 150], [0.7, 1.0], [NONE, LONG], [LONG], 0, 1),
+    ([1, 5, 12, 18], [0.0, 0.3], ANY, FEW, 0, 0), ([1, 5, 12, 18], [0.0, 0.3], ANY, [LONG], 0, 1), ([24, 60, 150], [0.0, 0.3], ANY, ANY, 0, 1),
+    # In an article, all but lists of links.
+    ([1, 5, 12, 20, 60, 150], [0.0, 0.3, 0.6], ANY, ANY, 1, 1), ([60, 150], [0.8, 1.0], ANY, ANY, 1, 1),
+    ([1, 4, 12, 20], [0.8, 1.0], [LINK], ANY, 1, 0), ([1, 4, 12, 20], [0.8, 1.0], [NONE, SHORT, LONG], [LINK], 1, 0),
+    ([1, 4, 12, 20], [0.8, 1.0], [NONE, SHORT, LONG], [NONE, SHORT, LONG], 1, 1),
 ]
+#: A row of features and the label for each block of these kinds.
+LABELLED = [(words, links, *before, *after, place, main) for *kind, place, main in KINDS for words, links, before, after in product(*kind)]
 
 
 class Blocks(HTMLParser):
@@ -66,6 +75,15 @@ class Blocks(HTMLParser):
     def place(self) -> int:
         return self.open[-1][1] if self.open else 0
 
+    def place_of(self, tag: str, named: str) -> int:
+        """Where an element's text lies; ``named`` holds its class, id and role."""
+        around = self.place()
+        if tag in ("article", "main"):
+            # Names such as has-sidebar speak of the layout, and comment-body of the element itself.
+            beside = tag == "article" and any(MARKS.match(name) for name in named.split())
+            return -1 if beside or (around == -1 and any(held in TEASERS for held, _ in self.open)) else 1
+        return -1 if tag in ASIDES or (tag == "header" and around != 1) or MARKS.search(named) else around
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden == "head" and tag in BREAKS:
             self.hidden = None  # a head without end tag ends where the body begins
@@ -82,8 +100,7 @@ class Blocks(HTMLParser):
             return
         self.flush()
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        beside = tag in ASIDES or (tag == "header" and self.place() != 1) or bool(named and MARKS.search(named))
-        place = -1 if beside or self.place() == -1 else 1 if tag in ("article", "main") else self.place()
+        place = self.place_of(tag, named)
         if tag in HOLDERS:
             self.open.append((tag, place))
         else:
@@ -128,11 +145,14 @@ def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
 def describe(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:
     """A row of ``FEATURES`` for each block."""
     own = np.array([(words, min(1.0, links / words)) for _, words, links, _ in blocks]).reshape(-1, 2)
+    place = np.array([place for *_, place in blocks]).reshape(-1, 1)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    return np.hstack([own, around[:-2], around[2:], np.array([[place] for *_, place in blocks]).reshape(-1, 1)])
+    # A menu before an article says nothing about its heading.
+    same = np.vstack([[[False]], place[1:] == place[:-1], [[False]]])[: len(own) + 1]
+    return np.hstack([own, around[:-2] * same[:-1], around[2:] * same[1:], place])
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> float | tuple:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 10) -> float | tuple:
     """A decision tree by Gini impurity: a share of main text, or (feature, limit, up to it, above it)."""
     if depth == 0 or labels.min() == labels.max():
         return float(labels.mean())

@@ -32,10 +32,35 @@ def test_pages_without_semantic_markup():
 def test_the_tree_fits_its_table():
     tree = trained_tree()
     assert all(judge(tree, row[:-1]) == bool(row[-1]) for row in LABELLED)
-    # Inside an article, or in a menu and the like, the place decides.
-    for words, links, before, after in product([1, 5, 20, 400], [0, 0.3, 1], [(0, 0), (3, 1), (90, 0)], [(0, 0), (3, 1), (90, 0)]):
-        assert judge(tree, (words, links, *before, *after, 1))
-        assert not judge(tree, (words, links, *before, *after, -1))
+    for place in (-1, 0, 1):
+        # Words and links decide in every place.
+        for words, around in product([60, 150, 400], [(60, 0), (150, 0)]):
+            assert judge(tree, (words, 0, *around, *around, place))
+        for words, before, after in product([1, 3, 8], [(0, 0), (3, 1), (90, 0)], [(1, 1), (3, 1)]):
+            assert not judge(tree, (words, 1, *before, *after, place))
+    for words, before, after in product([1, 5, 20, 400], [(0, 0), (3, 1), (90, 0)], [(0, 0), (3, 1), (90, 0)]):
+        assert judge(tree, (words, 0, *before, *after, 1))
+    for words, before, after in product([1, 5, 20], [(0, 0), (3, 1), (12, 0)], [(0, 0), (3, 1), (12, 0)]):
+        assert not judge(tree, (words, 0, *before, *after, -1))
+
+
+def test_names_of_the_layout_hide_no_text():
+    tree, expected = trained_tree(), "A & B\n\nFirst part of it.\n\nSecond line bold\n\nEnd."
+    for wrapper in ("<div class='content-sidebar-wrap'>", "<div class='has-sidebar'>", "<form id='page'>", "<main class='has-sidebar'><div class='search share'>"):
+        assert main_text(wrapper + ARTICLE + "</div></form></main>", tree) == expected
+    assert main_text(ARTICLE.replace("<article>", "<article class='post has-sidebar'>"), tree) == expected
+    text = " ".join(["word"] * 50)
+    assert main_text(f"<div class='has-sidebar'><p>{text}<p>{text}<p>{text}</div>", tree) == "\n\n".join([text] * 3)
+    # Teasers and comments are articles too, but not the page's.
+    others = "<aside><article><p>Also read this</article></aside><div id='comments'><article class='comment-body'><p>I liked it</article></div>"
+    assert main_text(ARTICLE + others, tree) == expected
+
+
+def test_lists_of_links_in_an_article_go():
+    text = " ".join(["word"] * 50)
+    links = "<ul><li><a href=1>One story</a><li><a href=2>Another story</a><li><a href=3>More</a></ul>"
+    page = f"<nav><a href=0>Home</a></nav><article><h1><a href=4>The title</a></h1><p>{text}</p>{links}<p>{text}</p>{links}</article>"
+    assert main_text(page, trained_tree()) == f"The title\n\n{text}\n\n{text}"
 
 
 def test_articles_of_the_pages_come_out_whole(spark, small_tables):
