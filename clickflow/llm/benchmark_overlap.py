@@ -138,7 +138,8 @@ def overlaps(files: Files, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nd
             np.add.at(change, start, 1)
             np.add.at(change, start + index.length[window], -1)
             for text, at in set(zip(text_of[start].tolist(), window.tolist(), strict=True)):
-                items[text].add(index.items[at])
+                if index.items[at] is not None:
+                    items[text].add(index.items[at])
     hit = np.r_[0, np.cumsum(np.cumsum(change[:-1]) > 0)]
     return np.diff(ranges), hit[ranges[1:]] - hit[ranges[:-1]], items
 
@@ -166,7 +167,7 @@ def _keep_clean(folder: str, text_column: str, share: int):
 def index_windows(texts: DataFrame, benchmark: DataFrame, size: int, item_column: str = "item_id", item_text_column: str = "text") -> str:
     """Write the benchmark's windows, each under its rarest shingle in ``texts``; returns their folder."""
     spark = texts.sparkSession
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("item is not null")
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
     folder = run_folder(spark, "benchmark")
     windows_type = "item string, length int, words binary, shingles array<long>"
     items.mapInArrow(_cut_windows(size), windows_type).write.parquet(f"{folder}/cut")
@@ -190,7 +191,8 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame, size: int =
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, size: int = 13, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """How many words of each document lie in benchmark passages of ``size`` consecutive words.
 
-    An item with fewer words is one shorter passage; items without words or id are left out.
+    An item with fewer words is one shorter passage; items without words are left out.
+    The passages of items without id count too, but only ids are listed.
     Case (A-Z), punctuation and spacing don't count.  Returns one row per row of ``documents``:
     row (its key by id and text), the id, n_words, n_hit and items (the sorted item ids, as
     text).  Null and empty texts have no words.  Other columns are left out.

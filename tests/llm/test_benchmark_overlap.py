@@ -4,7 +4,7 @@ import random
 import re
 
 from clickflow.llm import benchmark_overlap as module
-from clickflow.llm.benchmark_overlap import benchmark_overlap
+from clickflow.llm.benchmark_overlap import benchmark_overlap, without_contaminated
 
 
 def words(text):
@@ -18,11 +18,11 @@ def expected(rows, items, size):
         for item, passage in items:
             own = words(passage)
             length = min(size, len(own))
-            for at in range(len(own) - length + 1 if length and item is not None else 0):
+            for at in range(len(own) - length + 1 if length else 0):
                 for start in range(len(found) - length + 1):
                     if found[start : start + length] == own[at : at + length]:
                         hit |= set(range(start, start + length))
-                        names.add(str(item))
+                        names |= {str(item)} - {"None"}
         out.append((key, len(found), len(hit), sorted(names)))
     return sorted(out, key=str)
 
@@ -52,3 +52,11 @@ def test_no_rows(spark):
     assert benchmark_overlap(none, benchmark).count() == 0
     clean = benchmark_overlap(none.unionByName(spark.createDataFrame([(1, "a b c")], none.schema)), benchmark.limit(0)).collect()
     assert [(r.n_words, r.n_hit, r["items"]) for r in clean] == [(3, 0, [])]
+
+
+def test_passages_of_items_without_id_count(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    documents = spark.createDataFrame([(1, f"a b {passage}"), (2, "a b c")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    assert sorted((r.doc_id, r.n_hit, r["items"]) for r in benchmark_overlap(documents, benchmark).collect()) == [(1, 20, []), (2, 0, [])]
+    assert [r.doc_id for r in without_contaminated(documents, benchmark).collect()] == [2]
