@@ -28,7 +28,7 @@ from clickflow.llm.worker import kept, release
 
 WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
-#: Longer words are scored in stretches of this many letters.
+#: Longer words are learned and scored in stretches of this many letters.
 STRETCH = 40
 #: About the inverse probability of a letter; keeps products in range and cancels between languages.
 PER_LETTER = 16.0
@@ -95,6 +95,10 @@ class Lattice:
         return sums
 
 
+def stretches(word: str) -> list[str]:
+    return [word[a : a + STRETCH] for a in range(0, len(word), STRETCH)]
+
+
 def prefixes(pieces: Iterable[str]) -> set[str]:
     return {x[:i] for x in pieces for i in range(1, len(x))} | {"▁"}
 
@@ -114,7 +118,7 @@ class LanguageModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The logarithm of each word's weight per language."""
         scores = np.zeros((len(words), len(self.languages)))
-        parts = [(i, word[a : a + STRETCH]) for i, word in enumerate(words) for a in range(0, len(word), STRETCH)]
+        parts = [(i, part) for i, word in enumerate(words) for part in stretches(word)]
         for a in range(0, len(parts), 4000):
             some = parts[a : a + 4000]
             lattice = Lattice([x for _, x in some], self.pieces, self.begins, len(self.pieces))
@@ -125,7 +129,7 @@ class LanguageModel:
 
 def learn(counts: pd.DataFrame, vocabulary: list[str], rounds: int = 4) -> LanguageModel:
     """Fit piece probabilities to a table of lang, word and n."""
-    counts = counts.assign(word=counts["word"].str[:STRETCH])
+    counts = counts.assign(word=counts["word"].map(stretches)).explode("word", ignore_index=True)
     letters = {x for word in counts["word"] for x in word}
     pieces = {x: i for i, x in enumerate(sorted({*vocabulary, *letters, "▁"}))}
     languages = sorted(counts["lang"].unique())

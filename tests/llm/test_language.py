@@ -1,9 +1,10 @@
 """Languages are told right on texts that the model has not seen, and sums over cuts are exact."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from clickflow.llm.language import PER_LETTER, LanguageModel, identify_language, keep_identified, train_language_model
+from clickflow.llm.language import PER_LETTER, LanguageModel, identify_language, keep_identified, learn, train_language_model
 from clickflow.llm.tokens import tokenizer_file
 
 
@@ -40,6 +41,13 @@ def test_all_cuts_count():
     assert PER_LETTER > 1
 
 
+def test_long_words_are_learned_to_their_end():
+    counts = pd.DataFrame({"lang": ["x", "y"], "word": ["a" * 40 + "b" * 10, "a" * 40 + "c" * 10], "n": [5, 5]})
+    scores = learn(counts, ["a", "b", "c"]).word_scores(["bbb", "ccc"])
+    assert scores[0, 0] > scores[0, 1]
+    assert scores[1, 1] > scores[1, 0]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 34 _"), (4, "日本語"), (5, "the and of " * 20_000), (6, "X" * 5000), (6, "X" * 5000), (None, "the of and with that")]
     table = spark.createDataFrame([(*row, "de", 1.0) for row in rows], "doc_id long, text string, lang_pred string, score double")
