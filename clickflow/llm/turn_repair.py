@@ -30,10 +30,12 @@ ROLES = {"u": "user", "a": "assistant"}
 #: Next top by top and role letter; a question and its answer are reduced to ``pairs`` at once.
 SHIFT = {("", "s"): "s", ("", "u"): "u", ("s", "u"): "u", ("pairs", "u"): "u", ("u", "a"): "pairs"}
 ACCEPTED = ("", "pairs")
+#: What parts a turn from those below it.
+START = {"": "", "s": "\n", "u": "\n", "pairs": "\n"}
 #: Any stack can stand in for any other at this cost: answer an open question (or ask and answer one), then delete a system turn.
 SPREAD = 2 * INSERT + DELETE
-#: Rows after which the edits that all stacks share are put aside.
-SETTLE = 256
+#: Rows and characters after which repaired text is hashed, and the edits that all stacks share are put aside.
+SETTLE, SETTLE_CHARS = 256, 1 << 20
 
 #: Conversations that a task reports at a time.
 REPORTED = 500
@@ -43,17 +45,12 @@ REPORT = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost
 class Stack(NamedTuple):
     cost: int
     audit: str
+    #: The SHA-256 of the repaired text, or a pair of one and a turn to add to it.
     digest: object
 
-    def step(self, top: str, cost: int, edit: str, line: str | None = None) -> Stack:
-        """This stack after one edit; ``line`` is the turn that it adds to the repaired text."""
-        if line is None:
-            return Stack(self.cost + cost, self.audit + edit, self.digest)
-        return Stack(self.cost + cost, self.audit + edit, (self.digest, line if top == "" else "\n" + line))
-
 
 def hashed(stack: Stack) -> Stack:
-    """The stack with the turns that it has added since the last row worked into its digest."""
+    """The stack with the turns that it has added worked into its digest."""
     added, digest = [], stack.digest
     while isinstance(digest, tuple):
         digest, line = digest
@@ -64,16 +61,18 @@ def hashed(stack: Stack) -> Stack:
     return stack._replace(digest=digest)
 
 
-def merge(stacks: dict[str, Stack], top: str, new: Stack) -> bool:
-    """Add a stack unless one with the same top is as good; true if it was added.
+def merge(stacks: dict[str, Stack], top: str, below: Stack, cost: int, edit: str, line: str | None = None) -> bool:
+    """Add ``below`` after one edit, unless a stack with the same top is as good; true if it was added.
+
+    ``line`` is the turn that the edit adds to the repaired text.
 
     No audit of two stacks that cost the same and have read the same rows begins with the other,
     so the order of the two never changes later.
     """
-    old = stacks.get(top)
-    if old is not None and (old.cost, old.audit) <= (new.cost, new.audit):
+    old, cost = stacks.get(top), below.cost + cost
+    if old is not None and (old.cost < cost or old.cost == cost and old.audit <= below.audit + edit):
         return False
-    stacks[top] = new
+    stacks[top] = Stack(cost, below.audit + edit, below.digest if line is None else (below.digest, line))
     return True
 
 
@@ -81,7 +80,7 @@ class Repair:
     """The stacks of one conversation."""
 
     def __init__(self) -> None:
-        self.stacks, self.settled, self.rows = {"": Stack(0, "", sha256())}, [], 0
+        self.stacks, self.settled, self.rows, self.chars = {"": Stack(0, "", sha256())}, [], 0, 0
         self.insert()
 
     def insert(self) -> None:
@@ -91,32 +90,33 @@ class Repair:
             top = waiting.pop()
             for letter, role in ROLES.items():
                 after = SHIFT.get((top, letter))
-                if after is not None and merge(self.stacks, after, self.stacks[top].step(top, INSERT, "I", f"{role}:")):
+                if after is not None and merge(self.stacks, after, self.stacks[top], INSERT, "I", f"{START[top]}{role}:"):
                     waiting.append(after)
 
     def read(self, role: str, text: str, must_go: bool, cut_off: bool) -> None:
         found: dict[str, Stack] = {}
         extra = CUT_OFF * cut_off
         for top, stack in self.stacks.items():
-            merge(found, top, stack.step(top, DELETE, "D"))
+            merge(found, top, stack, DELETE, "D")
             if must_go:
                 continue
             after = SHIFT.get((top, role[:1]))
             if after is not None:
-                merge(found, after, stack.step(top, extra, "K", f"{role}:{text}"))
+                merge(found, after, stack, extra, "K", f"{START[top]}{role}:{text}")
             for letter, other in ROLES.items():
                 after = SHIFT.get((top, letter))
                 if after is not None:
-                    merge(found, after, stack.step(top, REROLE + extra, "R", f"{other}:{text}"))
+                    merge(found, after, stack, REROLE + extra, "R", f"{START[top]}{other}:{text}")
         self.stacks = found
         self.insert()
         limit = min(stack.cost for stack in self.stacks.values()) + SPREAD
-        self.stacks = {top: hashed(stack) for top, stack in self.stacks.items() if stack.cost <= limit}
-        self.rows += 1
-        if self.rows % SETTLE == 0:
+        self.stacks = {top: stack for top, stack in self.stacks.items() if stack.cost <= limit}
+        self.rows, self.chars = self.rows + 1, self.chars + len(text)
+        if self.rows == SETTLE or self.chars > SETTLE_CHARS:
             shared = commonprefix([stack.audit for stack in self.stacks.values()])
             self.settled.append(shared)
-            self.stacks = {top: stack._replace(audit=stack.audit[len(shared) :]) for top, stack in self.stacks.items()}
+            self.stacks = {top: hashed(stack)._replace(audit=stack.audit[len(shared) :]) for top, stack in self.stacks.items()}
+            self.rows = self.chars = 0
 
     def best(self) -> tuple[int, str, str]:
         """Cost and letters of the cheapest edits, and the SHA-256 of the repaired conversation."""
