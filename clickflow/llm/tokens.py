@@ -6,6 +6,7 @@ import os
 import re
 import string
 import zlib
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -30,12 +31,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, offsets: np.ndarray, added: Iterable[bytes] = ()) -> np.ndarray:
     """Where to cut texts (end to end in ``data``) so that their pieces have the ids they have in the text.
 
     A piece is a word with the blank before it, or all but the last blank of several; what follows
     an ASCII letter and is no letter begins a piece too.  Byte-pair tokenizers that split texts at
     white space and between letters and other characters never merge across these borders.
+    A text that holds one of the tokenizer's ``added`` tokens, in any case, is one piece.
     """
     blank, letter = byte_set(BLANKS)[data], byte_set(LETTERS)[data]
     begins = np.zeros(len(data) + 1, bool)
@@ -49,6 +51,13 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         start, end = offsets[text], offsets[text + 1]
         if RARE_SPACES.search(data[start:end].tobytes().decode()):
             begins[start:end] = False
+    folded = data.tobytes().lower()
+    for token in added:
+        at = folded.find(token)
+        while at >= 0:
+            text = int(np.searchsorted(offsets, at, "right")) - 1
+            begins[offsets[text] : offsets[text + 1]] = False
+            at = folded.find(token, int(offsets[text + 1]))
     begins[offsets] = True
     return np.flatnonzero(begins[:-1])
 
@@ -56,7 +65,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Token ids of texts, with the ids of pieces seen before kept in memory under their fingerprints.
 
-    Special tokens are neither added nor recognised in the text.
+    No special tokens are added; those written out in a text count as such, as by the tokenizer itself.
     """
 
     def __init__(self, path: str) -> None:
@@ -64,7 +73,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = sorted({x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()} - {b""})
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.forget()
 
@@ -90,7 +99,7 @@ class Encoder:
         """All ids of the texts that lie end to end in ``data``, ``end`` after each, and the texts' offsets in them."""
         if len(self.codes) > KNOWN_PIECES or self.used > KNOWN_IDS:
             self.forget()
-        starts = piece_starts(data, offsets)
+        starts = piece_starts(data, offsets, self.added)
         ends = np.r_[starts[1:], len(data)][: len(starts)]
         codes, example, which = np.unique(Fingerprints(data).of(starts, ends), return_index=True, return_inverse=True)
         new = self.codes[np.searchsorted(self.codes, codes)] != codes

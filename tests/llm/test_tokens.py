@@ -28,7 +28,6 @@ def texts(n, seed=1):
 
 def whole(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text, end: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -43,12 +42,23 @@ def test_words_encode_as_in_their_text(name):
             assert ids[offsets[i] : offsets[i + 1]].tolist() == expected(text, 7), repr(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_special_tokens_count_where_they_are_written_out(name):
+    """Texts with a special token lie among others, which are cut into pieces."""
+    encoder, expected = Encoder(tokenizer_file(name)), whole(name)
+    found = ["a <|endoftext|> b", "plain words", "<|endoftext|>", "<|EndOfText|> x", "a<|end", "oftext|> b", "a <|startoftext|>", "", "end <|endoftext|><|endoftext|>"]
+    [(_, data, places)] = text_slices([pa.record_batch({"text": found})])
+    ids, offsets = encoder.encode(data, places, 7)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)] == [expected(text, 7) for text in found]
+    assert len(expected("<|endoftext|>", 7)) == 2
+
+
 def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def odd_rows(spark):
-    rows = [(i * 7 % 211, text) for i, text in enumerate(texts(200))] + [(300, None), (None, "no id"), (301, "twice"), (301, "twice"), (302, "long text " * 3000)]
+def odd_rows(spark, special="<|endoftext|>"):
+    rows = [(i * 7 % 211, text.replace("<|endoftext|>", special)) for i, text in enumerate(texts(200))] + [(300, None), (None, "no id"), (301, "twice"), (301, "twice"), (302, "long text " * 3000)]
     return rows, spark.createDataFrame([(*row, 5, "x") for row in rows], "doc_id long, text string, id int, row string")
 
 
@@ -65,7 +75,7 @@ def test_token_files_round_trip(spark):
 @pytest.mark.parametrize("group", [50_000, 30])
 def test_packing_holds_every_piece_once(spark, monkeypatch, group):
     monkeypatch.setattr(packing, "GROUP_PIECES", group)
-    rows, table = odd_rows(spark)
+    rows, table = odd_rows(spark, special="<|endofline|>")
     expected, size = whole(FILES[1]), 64
     found = pack_documents(table, tokenizer_file(FILES[1]), end=2, size=size).collect()
     pieces = []
