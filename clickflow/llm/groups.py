@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import stored
+from clickflow.llm.tables import discard, stored
 
 LINKS = "node long, hub long"
 
@@ -63,7 +63,37 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.join(lowest, "node").where("hub > node").select(F.col("hub").alias("node"), F.col("low").alias("hub")).distinct()
         lowest = large.groupBy("node").agg(F.min("hub").alias("low"))
         small = large.join(lowest, "node").select(F.explode(F.array(F.struct("node", F.col("low").alias("hub")), F.struct(F.col("hub").alias("node"), F.col("low").alias("hub")))).alias("x")).select("x.*")
-        now = stored(small.where("node != hub").distinct(), "links")
+        after = stored(small.where("node != hub").distinct(), "links")
+        discard(now)
+        now = after
+
+
+def _shared_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [batch for batch in batches if batch.num_rows]
+    if not parts:
+        return
+    table = pa.Table.from_batches(parts)
+    key, node = table["key"].to_numpy(), table["node"].to_numpy()
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    new = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]
+    key, node = key[new], node[new]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    count = np.diff(np.r_[first, len(key)])
+    n = np.repeat(count, count)
+    edge = (key == key[0]) | (key == key[-1])
+    some = (n > 1) | edge
+    yield pa.RecordBatch.from_pydict({"key": key[some], "node": node[some], "n": n[some], "edge": pa.array(edge[some])})
+
+
+def shared_keys(rows: DataFrame) -> DataFrame:
+    """The distinct rows whose key has several nodes, and how many (n).
+
+    A key of any size may fill many tasks.  So the first and last key of a task are marked as ``edge``:
+    their rows are all there, but their ``n`` counts only those of one task.
+    """
+    dealt = rows.select("key", "node").repartitionByRange("key", "node")
+    return stored(dealt.mapInArrow(_shared_in_task, "key long, node long, n long, edge boolean"), "shared")
 
 
 def _link_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,12 @@
 
 1. Every document becomes a set of shingle codes; equal sets are one set from here on.
 2. A set is cut into parts by shingle code.  Sets that are similar enough differ in at most d
-   shingles, so with d + 1 + m parts at least m + 1 parts are equal in both, and one of these has
-   shingles unless more than m parts of each set are empty.  Sets that share a part, directly or
-   through others, form a cluster; every link lies inside one cluster.
+   shingles, so with d + 1 + m parts at least m + 1 parts are equal in both; less a set's empty
+   parts, that is the least number of parts that it needs to share.  A set that shares fewer with all others
+   together has no link.  Of the rest, each set may leave out its most common parts, one fewer than it
+   needs, and still shares one with every set that is similar enough.  So passages that many texts
+   have don't bring these together.  Sets that still share a part, directly or through
+   others, form a cluster; every link lies inside one cluster.
 3. A cluster is split by a bound on how much its sets have in common.  The sets of each piece,
    ordered by one global order, are stored in a prefix tree.  A set
    walks down the tree, sharing its overlap with all sets behind a node, and turns back where
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.groups import LINKS, Sets, connected, linked_by_key
+from clickflow.llm.groups import LINKS, Sets, connected, linked_by_key, shared_keys
 from clickflow.llm.tables import discard, row_key, stored
 from clickflow.llm.texts import SPACES, Fingerprints, byte_set, lower_table, mix, shingles, text_slices, words
 
@@ -56,15 +59,17 @@ class Parts:
         while len(self.bounds) <= levels:
             self.bounds.append(max(self.bounds[-1] + 1, (self.bounds[-1] - 1) * 100 // self.percent + 1))
 
-    def codes(self, items: np.ndarray) -> np.ndarray:
+    def codes(self, items: np.ndarray) -> tuple[np.ndarray, list[int]]:
         """Codes for the parts of a set, in its own size class and the one below.
 
-        Empty parts have none, unless there are more of them than spare parts.
+        Empty parts have none, unless there are more of them than spare parts.  The lowest bit of a code
+        tells even size classes from odd ones.  The second result is how many codes the set
+        shares at least with every similar one, for even and odd classes.
         """
         while self.bounds[-1] <= len(items):
             self.grow(len(self.bounds))
         level = bisect_right(self.bounds, len(items)) - 1
-        found = []
+        found, needed = [], [1, 1]
         for at in range(max(0, level - 1), level + 1):
             count, spare = self.count(at)
             part = ((items >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
@@ -72,22 +77,27 @@ class Parts:
             sums = np.r_[np.uint64(0), np.cumsum(mix(items[order]))]
             cuts = np.searchsorted(part[order], np.arange(count + 1))
             codes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(at << 32)))
+            codes = codes & ~np.uint64(1) | np.uint64(at & 1)
             filled = cuts[1:] > cuts[:-1]
-            found.append(codes[filled] if count - filled.sum() <= spare else codes)
-        return np.concatenate(found)
+            empty = count - int(filled.sum())
+            found.append(codes[filled] if empty <= spare else codes)
+            needed[at & 1] = spare + 1 - empty if empty <= spare else spare + 1
+        return np.concatenate(found), needed
 
 
 def _describe(size: int, percent: int):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(percent)
         for rows, data, offsets in text_slices(batches):
-            counts, names, codes = [], [], []
+            counts, names, codes, needed = [], [], [], []
             for items in shingle_sets(data, offsets, size):
                 counts.append(len(items))
                 names.append(set_name(items) if len(items) else None)
-                codes.append(parts.codes(items).view(np.int64) if len(items) else np.zeros(0, np.int64))
+                own, least = parts.codes(items) if len(items) else (np.zeros(0, np.uint64), [1, 1])
+                codes.append(own.view(np.int64))
+                needed.append(least)
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, codes)]), pa.int32()), pa.array(np.concatenate(codes)))
-            yield pa.RecordBatch.from_pydict({"row": rows.column("row"), "id": rows.column("id"), "n_shingles": pa.array(counts, pa.int64()), "name": pa.array(names, pa.int64()), "parts": lists})
+            yield pa.RecordBatch.from_pydict({"row": rows.column("row"), "id": rows.column("id"), "n_shingles": pa.array(counts, pa.int64()), "name": pa.array(names, pa.int64()), "needed": pa.array(needed, pa.list_(pa.int32())), "parts": lists})
 
     return work
 
@@ -215,6 +225,16 @@ def _join_cluster(percent: int):
     return work
 
 
+def telling_parts(shared: DataFrame, needed: DataFrame) -> DataFrame:
+    """For each set (node) its shared parts (key) without the most common ones, one fewer left out than it needs."""
+    edges = shared.where("edge").groupBy("key").agg(F.count("*").alias("all"))
+    # Two keys for each task at most.
+    counted = shared.join(F.broadcast(edges), "key", "left").select("key", "node", F.coalesce("all", "n").alias("n")).where("n > 1")
+    kind = F.col("key").bitwiseAND(F.lit(1))
+    place = F.row_number().over(Window.partitionBy("node", kind).orderBy(F.col("n").desc(), F.col("key").desc()))
+    return counted.withColumn("place", place).join(needed, "node").where(F.col("place") >= F.get("needed", kind.cast("int"))).select("key", "node")
+
+
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` % or more.
 
@@ -226,12 +246,16 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     """
     base = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     kind = documents.schema[id_column].dataType.simpleString()
-    described = stored(base.mapInArrow(_describe(size, percent), f"row long, id {kind}, n_shingles long, name long, parts array<long>"), "shingles")
+    described = stored(base.mapInArrow(_describe(size, percent), f"row long, id {kind}, n_shingles long, name long, needed array<int>, parts array<long>"), "shingles")
     facts = stored(described.drop("parts"), "sets")
 
     parts = described.where("name is not null").select(F.explode("parts").alias("key"), F.col("name").alias("node"))
-    clusters = connected(linked_by_key(parts))
+    shared = shared_keys(parts)
     discard(described)
+    telling = stored(telling_parts(shared, facts.where("name is not null").select(F.col("name").alias("node"), "needed").distinct()), "parts")
+    discard(shared)
+    clusters = connected(linked_by_key(telling))
+    discard(telling)
     clusters = clusters.unionByName(clusters.select("hub", F.col("hub").alias("node")).distinct())
     blocks = clusters.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     clusters = clusters.join(blocks, "hub").select(F.col("node").alias("name"), F.col("hub").alias("cluster"), "blocks")

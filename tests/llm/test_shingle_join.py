@@ -46,6 +46,21 @@ def test_equals_all_pairs(spark, monkeypatch, size, percent):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=str) == expected(rows, size, percent)
 
 
+def test_common_passages_bring_nothing_together(spark, monkeypatch):
+    """A long chain of texts that share passages with their neighbours, and one passage with all, has no candidates."""
+    met = []
+    whole = shingle_join.linked_by_key
+    monkeypatch.setattr(shingle_join, "linked_by_key", lambda rows: met.append(rows.count()) or whole(rows))
+    pick = random.Random(1)
+    passages = [" ".join(pick.choices([f"w{i}" for i in range(5000)], k=40)) for _ in range(401)]
+    own = [" ".join(pick.choices([f"v{i}" for i in range(5000)], k=150)) for _ in range(400)]
+    rows = [(i, f"{passages[i]} {own[i]} {passages[400]} {passages[(i + 1) % 400]}") for i in range(400)]
+    found = near_duplicate_groups(spark.createDataFrame([*rows, (400, rows[7][1] + " x")], "doc_id long, text string"))
+    assert {r.component_id for r in found.where("doc_id in (7, 400)").collect()} == {7}
+    assert found.select("component_id").distinct().count() == 400
+    assert met[0] < len(rows)
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
