@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import discard, stored
+from clickflow.llm.worker import release
 
 LINKS = "node long, hub long"
 
@@ -84,6 +85,8 @@ def _shared_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     edge = (key == key[0]) | (key == key[-1])
     some = (n > 1) | edge
     yield pa.RecordBatch.from_pydict({"key": key[some], "node": node[some], "n": n[some], "edge": pa.array(edge[some])})
+    del parts, table, order, key, node, new, first, n, edge, some
+    release()
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.groups import LINKS, Sets, connected, linked_by_key, shared_keys
 from clickflow.llm.tables import discard, row_key, stored
 from clickflow.llm.texts import SPACES, Fingerprints, byte_set, lower_table, mix, shingles, text_slices, words
+from clickflow.llm.worker import release
 
 #: Sets of one cluster that meet in one task; larger clusters are compared block by block.
 BLOCK_SETS = 4096
@@ -98,6 +99,7 @@ def _describe(size: int, percent: int):
                 needed.append(least)
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, codes)]), pa.int32()), pa.array(np.concatenate(codes)))
             yield pa.RecordBatch.from_pydict({"row": rows.column("row"), "id": rows.column("id"), "n_shingles": pa.array(counts, pa.int64()), "name": pa.array(names, pa.int64()), "needed": pa.array(needed, pa.list_(pa.int32())), "parts": lists})
+        release()
 
     return work
 

@@ -1,10 +1,13 @@
-"""What a Python worker process keeps from one task to the next."""
+"""What a Python worker process keeps from one task to the next, and what it gives back."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _kept: dict[Hashable, Any] = {}
 
 
@@ -20,5 +23,9 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
 
 
 def release() -> None:
-    """Free what the worker keeps."""
+    """Free what the worker keeps, and return freed memory to the system, which allocators would hold for later tasks."""
     _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim is not None:
+        trim(0)

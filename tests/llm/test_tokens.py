@@ -75,7 +75,7 @@ def test_token_files_round_trip(spark):
 @pytest.mark.parametrize("group", [50_000, 30])
 def test_packing_holds_every_piece_once(spark, monkeypatch, group):
     monkeypatch.setattr(packing, "GROUP_PIECES", group)
-    rows, table = odd_rows(spark, special="<|endofline|>")
+    rows, table = odd_rows(spark, special="<|endofpage|>")
     expected, size = whole(FILES[1]), 64
     found = pack_documents(table, tokenizer_file(FILES[1]), end=2, size=size).collect()
     pieces = []
