@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import discard, stored
-from clickflow.llm.worker import release
+from clickflow.llm.worker import tidy
 
 LINKS = "node long, hub long"
 
@@ -52,7 +52,7 @@ def connected(links: DataFrame) -> DataFrame:
     smallest one, then all its smaller neighbours.  The rounds grow with the logarithm of the
     longest path, and the links never become more.
     """
-    now = stored(links.mapInArrow(_contract, LINKS).where("node != hub").distinct(), "links")
+    now = stored(links.mapInArrow(tidy(_contract), LINKS).where("node != hub").distinct(), "links")
     before = None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("node", "hub").cast("decimal(38,0)"))).first()
@@ -85,8 +85,6 @@ def _shared_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     edge = (key == key[0]) | (key == key[-1])
     some = (n > 1) | edge
     yield pa.RecordBatch.from_pydict({"key": key[some], "node": node[some], "n": n[some], "edge": pa.array(edge[some])})
-    del parts, table, order, key, node, new, first, n, edge, some
-    release()
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:
@@ -96,7 +94,7 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     their rows are all there, but their ``n`` counts only those of one task.
     """
     dealt = rows.select("key", "node").repartitionByRange("key", "node")
-    return stored(dealt.mapInArrow(_shared_in_task, "key long, node long, n long, edge boolean"), "shared")
+    return stored(dealt.mapInArrow(tidy(_shared_in_task), "key long, node long, n long, edge boolean"), "shared")
 
 
 def _link_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +121,7 @@ def linked_by_key(rows: DataFrame) -> DataFrame:
     Rows are dealt by ranges of (key, node), so a key of any size may fill many tasks; its parts
     are linked afterwards through the first and last row of each task.
     """
-    found = stored(rows.select("key", "node").repartitionByRange("key", "node").mapInArrow(_link_bucket, LINKS + ", key long"), "shared")
+    found = stored(rows.select("key", "node").repartitionByRange("key", "node").mapInArrow(tidy(_link_bucket), LINKS + ", key long"), "shared")
     ends = found.where("key is not null").toPandas().sort_values(["key", "node"], ignore_index=True)
     same = ends["key"].eq(ends["key"].shift())
     across = ends.assign(hub=ends["node"].shift().fillna(0).astype("int64"))[same][["node", "hub"]]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.tables import row_key, stored
 from clickflow.llm.texts import text_slices
 from clickflow.llm.tokens import TEXT_BYTES, encoder, ids_crc32, tokenizer_file
+from clickflow.llm.worker import tidy
 
 #: Pieces that one task packs at a time.
 GROUP_PIECES = 50_000
@@ -135,7 +136,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, size: int = 1
     """
     rows = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     kind = documents.schema[id_column].dataType.simpleString()
-    pieces = stored(rows.mapInArrow(_cut(tokenizer, end, size), f"id {kind}, {PIECE}"), "pieces")
+    pieces = stored(rows.mapInArrow(tidy(_cut(tokenizer, end, size)), f"id {kind}, {PIECE}"), "pieces")
     return pack_pieces(pieces, size).withColumnRenamed("id", id_column)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.sorted_keys import with_neighbours
 from clickflow.llm.tables import row_key, stored
 from clickflow.llm.texts import Fingerprints, text_slices
+from clickflow.llm.worker import tidy
 
 RUNS = "core long, full long, row long, start long, count long"
 
@@ -82,7 +83,7 @@ def _regions(texts: DataFrame, undecided: DataFrame, length: int) -> DataFrame:
     """The bytes under the undecided runs, cut out of the texts that hold them."""
     spans = undecided.groupBy(F.col("row"), F.col("region")).agg(F.collect_set(F.struct("start", "count")).alias("spans"))
     held = texts.withColumn("region", F.col("start")).join(spans, ["row", "region"])
-    return held.select("row", "start", "text", "spans").mapInArrow(_cut_regions(length), "row long, start long, text binary")
+    return held.select("row", "start", "text", "spans").mapInArrow(tidy(_cut_regions(length)), "row long, start long, text binary")
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -94,7 +95,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     steps = sorted({max(1, length // 4), max(1, length - 30), length})
     found = []
     for k in steps:
-        rows = texts.mapInArrow(_runs_of(length, k), RUNS)
+        rows = texts.mapInArrow(tidy(_runs_of(length, k)), RUNS)
         near = with_neighbours(rows)
         found.append(near.where("twin").select("row", "start", "count"))
         if k == length:
@@ -157,7 +158,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400, id_column:
     base = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).cast("binary").alias("text"))
     rows = base.join(repeated_spans(base, length), "row", "left").drop("row")
     kind = documents.schema[id_column].dataType.simpleString()
-    return rows.mapInArrow(_remove(length), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(tidy(_remove(length)), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 
 def _shorten(text_column: str, length: int):
@@ -187,7 +188,7 @@ def without_repeated_passages(documents: DataFrame, length: int = 400, id_column
     keyed = documents.withColumn("_row", row_key(id_column, text_column))
     spans = repeated_spans(keyed.select(F.col("_row").alias("row"), F.col(text_column).cast("binary").alias("text")), length)
     rows = keyed.join(spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")), "_row", "left")
-    return rows.select(*documents.columns, "_spans").mapInArrow(_shorten(text_column, length), documents.schema)
+    return rows.select(*documents.columns, "_spans").mapInArrow(tidy(_shorten(text_column, length)), documents.schema)
 
 
 def passage_report(spark, root: str) -> DataFrame:

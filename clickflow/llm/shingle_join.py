@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.groups import LINKS, Sets, connected, linked_by_key, shared_keys
 from clickflow.llm.tables import discard, row_key, stored
 from clickflow.llm.texts import SPACES, Fingerprints, byte_set, lower_table, mix, shingles, text_slices, words
-from clickflow.llm.worker import release
+from clickflow.llm.worker import tidy
 
 #: Sets of one cluster that meet in one task; larger clusters are compared block by block.
 BLOCK_SETS = 4096
@@ -99,7 +99,6 @@ def _describe(size: int, percent: int):
                 needed.append(least)
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, codes)]), pa.int32()), pa.array(np.concatenate(codes)))
             yield pa.RecordBatch.from_pydict({"row": rows.column("row"), "id": rows.column("id"), "n_shingles": pa.array(counts, pa.int64()), "name": pa.array(names, pa.int64()), "needed": pa.array(needed, pa.list_(pa.int32())), "parts": lists})
-        release()
 
     return work
 
@@ -248,7 +247,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     """
     base = documents.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     kind = documents.schema[id_column].dataType.simpleString()
-    described = stored(base.mapInArrow(_describe(size, percent), f"row long, id {kind}, n_shingles long, name long, needed array<int>, parts array<long>"), "shingles")
+    described = stored(base.mapInArrow(tidy(_describe(size, percent)), f"row long, id {kind}, n_shingles long, name long, needed array<int>, parts array<long>"), "shingles")
     facts = stored(described.drop("parts"), "sets")
 
     parts = described.where("name is not null").select(F.explode("parts").alias("key"), F.col("name").alias("node"))
@@ -263,7 +262,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     clusters = clusters.join(blocks, "hub").select(F.col("node").alias("name"), F.col("hub").alias("cluster"), "blocks")
     chosen = facts.where("name is not null").groupBy("name").agg(F.min("row").alias("row")).join(clusters, "name")
     held = base.select("row", "text").join(chosen, "row").dropDuplicates(["name"])
-    sets = held.select("cluster", "name", "blocks", "text").mapInArrow(_sets_of_rows(size), "cluster long, name long, blocks int, items binary")
+    sets = held.select("cluster", "name", "blocks", "text").mapInArrow(tidy(_sets_of_rows(size)), "cluster long, name long, blocks int, items binary")
     own = F.pmod(F.col("name"), F.col("blocks")).cast("int")
     dealt = sets.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))

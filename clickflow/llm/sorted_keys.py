@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import stored
+from clickflow.llm.worker import tidy
 
 KEYS = ["core", "full", "row", "start"]
 SCHEMA = "core long, full long, row long, start long, count long, twin boolean, kin boolean, edge boolean"
@@ -73,7 +74,7 @@ def with_neighbours(rows: DataFrame) -> DataFrame:
     the same core and full key.  ``kin``: a neighbour in sort order has the same core and
     another full key; of each set of twins that has such kin, one or two rows say so.
     """
-    dealt = rows.repartitionByRange(*KEYS).mapInArrow(_compare_bucket, SCHEMA)
+    dealt = rows.repartitionByRange(*KEYS).mapInArrow(tidy(_compare_bucket), SCHEMA)
     found = stored(dealt, "sorted")
     # Two rows at most for each bucket; neighbours across buckets stand side by side in their order.
     edges = found.where("edge").toPandas().sort_values(KEYS, ignore_index=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -22,10 +22,25 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
-def release() -> None:
-    """Free what the worker keeps, and return freed memory to the system, which allocators would hold for later tasks."""
-    _kept.clear()
+def give_back() -> None:
+    """Return freed memory to the system, which allocators would hold for later tasks."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim is not None:
         trim(0)
+
+
+def release() -> None:
+    """Free what the worker keeps."""
+    _kept.clear()
+    give_back()
+
+
+def tidy(work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same work on Arrow batches; its memory goes back to the system at the end of each task."""
+
+    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        give_back()
+
+    return whole
