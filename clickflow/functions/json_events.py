@@ -34,9 +34,10 @@ def is_blank(line: Column | str) -> Column:
 
 
 def json_object(line: Column | str) -> Column:
-    """True where the whole line is one JSON object; text after it or a second object makes it false."""
+    """True where the whole line is one JSON object in strict syntax; text after it or a second object makes it false."""
     line = _col(line)
-    values = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]")))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.size(F.from_json(F.concat(F.lit("["), line, F.lit(",0]")), "array<string>", strict))
     return F.coalesce(line.rlike(_BRACES) & (values == 2), F.lit(False))
 
 

@@ -306,3 +306,31 @@ def monthly_churn(device_country: DataFrame) -> DataFrame:
     return complete.groupBy(
         "brand", "country", F.date_format("start", "yyyy").alias("year"), F.date_format("start", "MM").alias("month")
     ).agg(F.count(F.lit(1)).alias("active_devices"), F.count_if(~F.col("stays")).alias("churned_devices"))
+
+
+def audience_profile(rows: DataFrame) -> DataFrame:
+    """Distinct devices per brand and country, by user type and language, by each alone, and in total.
+
+    ``level`` names what a row is split by (``both``, ``user_type``, ``language``, ``total``).  A missing
+    user type or language is a group of its own, apart from ``''``; a field that the level doesn't use is null.
+    """
+    market = ["brand", "country"]
+    sets = [[*market, "user_type", "language"], [*market, "user_type"], [*market, "language"], market]
+    by_type, by_language = (F.grouping(c) == 0 for c in ("user_type", "language"))
+    level = F.when(by_type & by_language, "both").when(by_type, "user_type").when(by_language, "language").otherwise("total")
+    grouped = counted_rows(rows).groupingSets([[F.col(c) for c in some] for some in sets], *(F.col(c) for c in sets[0]))
+    found = grouped.agg(level.alias("level"), F.count_distinct("device_id").alias("devices"))
+    return found.select(*market, "level", "user_type", "language", "devices")
+
+
+def dau_revisions(rows: DataFrame) -> DataFrame:
+    """Per partition and country, each arrival that raised the DAU: the count from then on and the rise.
+
+    Input: folder keys, ``device_id``, ``country`` and ``arrived_at``.  A device counts from its first
+    arrival in the partition and country, so the running total needs one row for each arrival only.
+    """
+    group = [*KEYS, "country"]
+    first = counted_rows(rows).groupBy(*group, "device_id").agg(F.min("arrived_at").alias("arrived_at"))
+    added = first.groupBy(*group, "arrived_at").agg(F.count(F.lit(1)).alias("added"))
+    so_far = Window.partitionBy(*group).orderBy("arrived_at")
+    return added.select(*group, "arrived_at", F.sum("added").over(so_far).alias("customer_count"), "added")

@@ -9,10 +9,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.coords import EARTH_RADIUS_M, mercator_x, mercator_y
+from clickflow.operators.active import counted_device
 from clickflow.operators.filters import bbox_filter, country_filter, dedup_rows, limit_rows
 from clickflow.schemas import KEYS
 from clickflow.sources.events import typed_details
@@ -20,6 +21,29 @@ from clickflow.sources.events import typed_details
 DEFAULT_CELL_M = 100_000.0
 
 
+@dataclass(frozen=True)
+class City:
+    country: str
+    name: str
+    longitude: float
+    latitude: float
+
+
+# The main cities of two markets, with their names as the reports spell them.
+MAIN_CITIES = (
+    City("za", "Pritoria", 28.218370, -25.731340),
+    City("za", "Johannesburg", 28.034088, -26.195246),
+    City("za", "Durban", 31.0292, -29.8579),
+    City("za", "Kapstadt", 18.423300, -33.918861),
+    City("za", "Bloemfontain", 26.2249, -29.1183),
+    City("gh", "Kumasi", -1.630783, 6.700071),
+    City("gh", "Accra", -0.140138, 5.593222),
+    City("gh", "Tamale", -0.848452, 9.432919),
+    City("gh", "Techiman", -1.94137, 7.58617),
+    City("gh", "Wa", -2.5019, 10.0607),
+)
+
+
 class BoxError(ValueError):
     """A viewing box that cannot be projected."""
 
@@ -175,3 +199,34 @@ def grid_by_partition(details: DataFrame, country: str, box: Box, cell_m: float
     """One country's grid kept apart per partition (folder keys ahead of the cell)."""
     rows = dedup_rows(country_filter(details, country))
     return point_density(box_points(rows, country, box), cell_m, by=list(KEYS))
+
+
+def nearest_city(cities: tuple[City, ...], country: Column, longitude: Column, latitude: Column) -> Column:
+    """The name of the country's nearest city on a sphere, the alphabetically first of several; null without cities."""
+
+    def distance(city: City) -> Column:
+        # The haversine of the angle grows with the distance.
+        across, up = F.radians(longitude - city.longitude) / 2, F.radians(latitude - city.latitude) / 2
+        return F.pow(F.sin(up), 2) + F.cos(F.radians(latitude)) * math.cos(math.radians(city.latitude)) * F.pow(F.sin(across), 2)
+
+    found = F.lit(None).cast("string")
+    for code in sorted({city.country for city in cities}):
+        near = [F.struct(distance(city).alias("distance"), F.lit(city.name).alias("name")) for city in cities if city.country == code]
+        found = F.when(country == code, F.array_min(F.array(*near))["name"]).otherwise(found)
+    return found
+
+
+def customers_by_city(details: DataFrame, boxes: DataFrame, cities: tuple[City, ...] = MAIN_CITIES) -> DataFrame:
+    """Distinct devices per country and nearest city (``customer_count``), over all partitions.
+
+    Points count inside their country's box, edges included.  Countries without a box or cities have no
+    rows.  A device near two cities counts in both.
+    """
+    markets = sorted({city.country for city in cities})
+    rows = typed_details(details.where(counted_device() & F.col("country").isin(*markets))).join(boxes, "country")
+    inside = rows.where(
+        F.col("longitude").between(F.col("west"), F.col("east")) & F.col("latitude").between(F.col("south"), F.col("north"))
+        & ~F.isnan("longitude") & ~F.isnan("latitude")
+    )
+    city = nearest_city(cities, F.col("country"), F.col("longitude"), F.col("latitude"))
+    return inside.groupBy("country", city.alias("city")).agg(F.count_distinct("device_id").alias("customer_count"))

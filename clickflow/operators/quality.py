@@ -95,9 +95,14 @@ def _object_keys(line: Column, path: str) -> Column:
     return F.json_object_keys(text)
 
 
-def _unknown_keys(line: Column, path: str) -> Column:
+def _unknown_keys(line: Column, v: Column, path: str) -> Column:
     allowed = F.array(*[F.lit(k) for k in DECLARED_KEYS[path]])
-    keys = F.coalesce(_object_keys(line, path), F.array().cast("array<string>"))
+    # A text value may hold JSON too; only objects have keys.
+    keys = _object_keys(line, path)
+    if path:
+        kind = F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant"))
+        keys = F.when(F.coalesce(kind.startswith("OBJECT"), F.lit(True)), keys)
+    keys = F.coalesce(keys, F.array().cast("array<string>"))
     prefix = "" if path == "" else f"{path}."
     unknown = F.array_except(keys, allowed)
     return F.transform(unknown, lambda k: F.concat(F.lit(prefix), k))
@@ -119,7 +124,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     parsed = _folder(lines).withColumn("_v", parse_line("line"))
     objects = parsed.where(~is_blank("line") & ~is_malformed("line"))
     line = F.col("line")
-    unknown = F.array_distinct(F.flatten(F.array(*[_unknown_keys(line, p) for p in DECLARED_KEYS])))
+    unknown = F.array_distinct(F.flatten(F.array(*[_unknown_keys(line, F.col("_v"), p) for p in DECLARED_KEYS])))
     numbers = F.filter(
         F.array(*[F.when(_is_number(F.col("_v"), p), F.lit(p)) for p in DECLARED_LEAVES]),
         lambda x: x.isNotNull(),

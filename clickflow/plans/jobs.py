@@ -26,7 +26,7 @@ from clickflow.operators import geo
 from clickflow.operators.active import dau_by_country
 from clickflow.schemas import DAU, DETAIL_EXTRACT, EVENT_EXTRACT, KEYS, with_keys
 from clickflow.sources import landing
-from clickflow.sources.sinks import PARQUET, check_format, read_partitioned, replace_partitions
+from clickflow.sources.sinks import PARQUET, check_format, read_any_format, read_partitioned, replace_partitions
 from clickflow.spec import SpecLike, distinct_specs, partition_set_predicate
 
 log = logging.getLogger(__name__)
@@ -79,8 +79,14 @@ def output_path(out_root: str, dataset: str) -> str:
     return f"{out_root.rstrip('/')}/{dataset}"
 
 
-def read_output(spark: SparkSession, out_root: str, dataset: str, fmt: str = PARQUET) -> DataFrame:
-    """A dataset written by a load, keys as strings; ``quarantine`` is always Parquet."""
+def read_output(spark: SparkSession, out_root: str, dataset: str, fmt: str | None = PARQUET) -> DataFrame:
+    """A dataset written by a load, keys as strings; ``quarantine`` is always Parquet.
+
+    Without a format (None), partitions may be stored in different ones, as load requests ask for,
+    and ``output_format`` tells each row's.
+    """
+    if fmt is None:
+        return read_any_format(spark, output_path(out_root, dataset), SCHEMAS[dataset])
     fmt = PARQUET if dataset == QUARANTINE_DIR else check_format(fmt)
     return read_partitioned(spark, output_path(out_root, dataset), SCHEMAS[dataset], fmt)
 
@@ -221,10 +227,33 @@ def written_country_grid(
     box: geo.Box,
     cell_m: float = geo.DEFAULT_CELL_M,
     fmt: str = PARQUET,
+    by: list[str] | None = None,
 ) -> DataFrame:
-    """One country's density grid from the detail extract stored for the given partitions."""
+    """One country's density grid from the detail extract stored for the given partitions.
+
+    With ``by`` (folder keys), each group of partitions has a grid of its own.
+    """
     details = read_output(spark, out_root, DETAILS_DIR, fmt).where(partition_set_predicate(list(specs)))
-    return geo.country_distribution(details, country, box, cell_m)
+    return geo.country_distribution(details, country, box, cell_m, by=by)
+
+
+def load_to_map(
+    spark: SparkSession,
+    landing_root: str,
+    out_root: str,
+    specs: Iterable[SpecLike],
+    country: str,
+    box: geo.Box,
+    cell_m: float = geo.DEFAULT_CELL_M,
+) -> DataFrame:
+    """Load landing folders and map where one country's events happen, per folder.
+
+    The map comes from the stored detail extract, so a rerun gives the same one.  Malformed lines go
+    to the quarantine; a box that can't be projected is refused when it is made, before any load.
+    """
+    partitions = distinct_specs(specs)
+    load_partitions(spark, landing_root, out_root, partitions, landing.PERMISSIVE)
+    return written_country_grid(spark, out_root, partitions, country, box, cell_m, by=list(KEYS))
 
 
 def serve_requests(
@@ -388,7 +417,7 @@ def catalog_load(
     from clickflow.sources import catalog
 
     partitions = distinct_specs(specs)
-    catalog.register_tables(spark, landing_root, output_path(out_root, EVENTS_DIR), prefix)
+    catalog.register_tables(spark, landing_root, output_path(out_root, EVENTS_DIR), prefix, multi_line=True)
     for s in partitions:
         catalog.add_partition(spark, landing_root, s, prefix)
     load_partitions(spark, landing_root, out_root, partitions, landing.PERMISSIVE, fmt)

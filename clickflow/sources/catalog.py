@@ -45,14 +45,18 @@ def _create(spark: SparkSession, name: str, schema: T.StructType, fmt: str, loca
 
 
 def register_tables(
-    spark: SparkSession, landing_root: str, extract_root: str, prefix: str = ""
+    spark: SparkSession, landing_root: str, extract_root: str, prefix: str = "", multi_line: bool = False
 ) -> DataFrame:
-    """Create the three tables if absent; one row per table with its format and keys."""
+    """Create the three tables if absent; one row per table with its format and keys.
+
+    The extract table reads its files line by line, so an open quote spoils only its own line;
+    ``multi_line`` is for an extract whose quoted values hold line breaks.
+    """
     from clickflow.sources.sinks import CSV_READ_OPTIONS
 
     _create(spark, prefix + EVENTS, NARROW_EVENT, "json", landing_root, {"mode": "PERMISSIVE"})
     _create(spark, prefix + EVENT_DETAILS, WIDE_EVENT, "json", landing_root, {"mode": "PERMISSIVE"})
-    _create(spark, prefix + EVENTS_FORMATTED, EVENT_EXTRACT, "csv", extract_root, CSV_READ_OPTIONS)
+    _create(spark, prefix + EVENTS_FORMATTED, EVENT_EXTRACT, "csv", extract_root, CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()})
     return registered_tables(spark, prefix)
 
 

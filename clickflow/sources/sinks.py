@@ -20,7 +20,7 @@ from clickflow.spec import SpecLike, normalize, output_folder
 
 PARQUET = "parquet"
 CSV = "csv"
-FORMATS = (PARQUET, CSV)
+FORMATS = (PARQUET, CSV)  # also the endings of their part files
 
 # CSV as written and read back: a header line, quotes doubled inside quoted values, edge
 # spaces kept, and quoted newlines read as part of the value.
@@ -110,9 +110,26 @@ def read_partitioned(spark: SparkSession, root: str, schema, fmt: str = PARQUET,
     fmt = check_format(fmt)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == CSV:
-        df = reader.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}).load(root)
-        data = [f.name for f in schema.fields if f.name not in KEYS]
-        return df.withColumns(
-            {c: F.nullif(F.col(c), F.lit("")) for c in data if schema[c].dataType.simpleString() == "string"}
-        )
+        return _csv_rows(reader, root, schema, multi_line)
     return reader.load(root)
+
+
+def _csv_rows(reader, root: str, schema, multi_line: bool = True) -> DataFrame:
+    df = reader.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}).load(root)
+    texts = [f.name for f in schema.fields if f.name not in KEYS and f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+
+
+def read_any_format(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Read a dataset whose partitions are stored in different formats, with each row's ``output_format``.
+
+    Part files are named after their format, and replacing a partition removes all its old files, so the
+    files themselves tell how to read them.
+    """
+    found = None
+    for fmt in FORMATS:
+        files = spark.read.schema(schema).format(fmt).option("pathGlobFilter", f"*.{fmt}")
+        rows = _csv_rows(files, root, schema) if fmt == CSV else files.load(root)
+        rows = rows.withColumn("output_format", F.lit(fmt))
+        found = rows if found is None else found.unionByName(rows)
+    return found
