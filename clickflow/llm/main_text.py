@@ -3,8 +3,8 @@
 A page becomes a flat list of blocks.  Each block is described by its words and the share of them
 in links, by the same of its neighbours, and by where it lies: in an article, in a menu, footer,
 sidebar, form, advert or comment section, or in neither.  A small decision tree, trained on the
-labelled blocks below, tells main text from the rest.  Words and links decide in every place; the
-place only sets how much they have to show, as class names often speak of a page's layout.
+labelled blocks below, tells main text from the rest.  Words and links decide in every place, as class
+names often speak of a page's layout; but beside an article, long comments and notices go too.
 """
 
 from __future__ import annotations
@@ -184,9 +184,15 @@ def trained_tree(labelled: Iterable[tuple] = LABELLED) -> float | tuple:
 
 
 def main_text(page: str | None, tree: float | tuple) -> str:
-    """The main blocks of a page, in order, with an empty line between them."""
+    """The main blocks of a page, in order, with an empty line between them.
+
+    Long texts in a part that is marked as a footer, comments or the like are the main text only if
+    the page has no other, as then the mark names the layout.
+    """
     blocks = blocks_of(page or "")
-    return "\n\n".join(block[0] for block, row in zip(blocks, describe(blocks), strict=True) if judge(tree, row))
+    main = [block for block, row in zip(blocks, describe(blocks), strict=True) if judge(tree, row)]
+    others = [block for block in main if block[3] != -1]
+    return "\n\n".join(block[0] for block in others or main)
 
 
 def _extract(tree: float | tuple):

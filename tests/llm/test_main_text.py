@@ -1,5 +1,6 @@
 """Main text survives, everything around it goes."""
 
+import random
 import re
 from itertools import product
 
@@ -56,6 +57,39 @@ def test_names_of_the_layout_hide_no_text():
     assert main_text(ARTICLE + others, tree) == expected
 
 
+def test_long_texts_beside_an_article_go():
+    """Long comments, notices and footers; without an article on the page they may be its text."""
+    tree, expected = trained_tree(), "A & B\n\nFirst part of it.\n\nSecond line bold\n\nEnd."
+    for words, count in product([40, 60, 130, 500], [1, 3]):
+        text = f"<p>{' '.join(['word'] * words)}</p>" * count
+        for start, end in [("<div id='comments'>", "</div>"), ("<footer>", "</footer>"), ("<div class='cookie notice'>", "</div>"), ("<aside>", "</aside>")]:
+            assert main_text(start + text + end + ARTICLE, tree) == main_text(ARTICLE + start + text + end, tree) == expected
+    assert main_text(f"<div class='has-sidebar'>{text}</div>", tree)
+
+
+def by_removal(page):
+    """The article's text by regular expressions, for pages with one plain article."""
+    article = re.sub(r"<(script|style)>.*?</\1>", "", re.search(r"<article>(.*?)</article>", page, re.S)[1], flags=re.S)
+    blocks = re.split(r"</?(?:p|h1|h2|header|li|ul|div)>", article)
+    return "\n\n".join(" ".join(re.sub(r"<[^>]*>", "", x).replace("&amp;", "&").split()) for x in blocks if re.sub(r"<[^>]*>|\s", "", x))
+
+
+def test_equals_removal_on_plain_pages():
+    """Pages built from parts in any order; one of them is very long."""
+    pick = random.Random(9)
+
+    def sentence():
+        return " ".join(pick.choices(["one", "two &amp; three", "<b>four</b>", "<a href='/x'>five</a>", "six"], k=pick.randrange(6, 90)))
+
+    tree = trained_tree()
+    for size in [*[pick.randrange(1, 12) for _ in range(60)], 20_000]:
+        inside = [f"<p>plain words first {sentence()}</p>" if pick.random() < 0.8 else f"<h2>plain heading here</h2><script>{sentence()}</script>" for _ in range(size)]
+        around = [f"<nav><a href=1>{pick.randrange(99)}</a></nav>", f"<footer><p>{sentence()}</p></footer>", f"<div class='comments'><p>{sentence()}</p><p>{sentence()}</p></div>", f"<aside>{sentence()}</aside>"]
+        pick.shuffle(around)
+        page = f"<html><body>{around[0]}{around[1]}<article><h1>Title</h1>{''.join(inside)}</article>{around[2]}{around[3]}</body></html>"
+        assert main_text(page, tree) == by_removal(page)
+
+
 def test_lists_of_links_in_an_article_go():
     text = " ".join(["word"] * 50)
     links = "<ul><li><a href=1>One story</a><li><a href=2>Another story</a><li><a href=3>More</a></ul>"
