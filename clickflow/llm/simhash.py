@@ -57,31 +57,52 @@ def as_text(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
-def block_masks(radius: int) -> list[int]:
-    """Masks of three blocks of bits out of ``radius`` + 3.
-
-    Fingerprints that differ in ``radius`` bits differ in as many blocks at most, so they are equal
-    under one mask at least.
-    """
-    blocks = radius + 3
-    cuts = [64 * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:], strict=False)]
-    return [a | b | c for a, b, c in combinations(parts, 3)]
+def flips(width: int, most: int) -> list[int]:
+    """All values of ``width`` bits with at most ``most`` bits set."""
+    return [sum(1 << bit for bit in bits) for size in range(most + 1) for bits in combinations(range(width), size)]
 
 
-def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 11, blocks: int = 4) -> DataFrame:
     """All pairs of distinct fingerprints of the two tables that differ in at most ``radius`` bits.
 
+    There is a table for each of the ``blocks`` equal parts of a fingerprint, keyed by that part.  Two
+    near fingerprints have a part in which they differ in ``radius // blocks`` bits at most, so a query
+    looks up its own parts with all changes of so many bits.  A pair is kept in the first such part only.
+
     Both tables have a long column ``fingerprint``.  Returns query, fingerprint and distance; join
     the tables on them to get at the rows, as any number of rows may share a fingerprint.  Nulls are
-    near nothing.
+    near nothing, and an empty table has no pairs.
     """
-    masks = F.array(*(as_long(mask) for mask in block_masks(radius)))
+    if 64 % blocks:
+        raise ValueError(f"64 bits can't be cut into {blocks} equal blocks")
+    width, most = 64 // blocks, radius // blocks
+
+    def block(value: Column, index: int) -> Column:
+        return F.shiftrightunsigned(value, width * index).bitwiseAND(as_long((1 << width) - 1))
 
-    def permuted(rows: DataFrame, name: str) -> DataFrame:
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
         distinct = rows.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
-        return distinct.select(name, F.posexplode(masks).alias("block", "mask")).select(name, "block", F.col(name).bitwiseAND(F.col("mask")).alias("bits"))
+        return distinct.select(name, F.posexplode(F.array(*(block(F.col(name), i) for i in range(blocks)))).alias("block", "bits"))
 
-    pairs = permuted(queries, "query").join(permuted(table, "fingerprint"), ["block", "bits"])
-    apart = distance(F.col("query"), F.col("fingerprint"))
-    return pairs.where(apart <= radius).select("query", "fingerprint", apart.alias("distance")).distinct()
+    changes = F.explode(F.array(*(as_long(change) for change in flips(width, most))))
+    probes = keyed(queries, "query").select("query", "block", "bits", changes.alias("change")).select("query", "block", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
+    differing = F.col("query").bitwiseXOR(F.col("fingerprint"))
+    first = F.coalesce(*(F.when(F.bit_count(block(differing, i)) <= most, F.lit(i)) for i in range(blocks)))
+    apart = F.bit_count(differing)
+    pairs = probes.join(keyed(table, "fingerprint"), ["block", "bits"]).where((apart <= radius) & (F.col("block") == first))
+    return pairs.select("query", "fingerprint", apart.alias("distance"))
+
+
+def neighbours(queries: DataFrame, documents: DataFrame, radius: int = 11) -> DataFrame:
+    """For each distinct fingerprint of ``queries``, how many documents are near it and which is nearest.
+
+    ``documents`` has the columns doc_id and fingerprint, ``queries`` fingerprint.  Returns fingerprint,
+    n_near (documents within ``radius`` bits, those with the same fingerprint included) and near_id (of
+    the documents with another fingerprint the nearest, the smallest id on ties; null if there is none).
+    Within eleven bits lie most texts of which four fifths of all runs of five words are shared, and
+    hardly any unrelated ones.
+    """
+    texts = documents.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    pairs = near_fingerprints(queries, documents, radius).join(texts, "fingerprint")
+    nearest = F.min(F.when(F.col("distance") > 0, F.struct("distance", "first_id")))
+    return pairs.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("copies").alias("n_near"), nearest["first_id"].alias("near_id"))
