@@ -89,7 +89,8 @@ def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 11, bl
     differing = F.col("query").bitwiseXOR(F.col("fingerprint"))
     first = F.coalesce(*(F.when(F.bit_count(block(differing, i)) <= most, F.lit(i)) for i in range(blocks)))
     apart = F.bit_count(differing)
-    pairs = probes.join(keyed(table, "fingerprint"), ["block", "bits"]).where((apart <= radius) & (F.col("block") == first))
+    # Both sides grow with the input, though they shrink so well that Spark may take them for small ones.
+    pairs = probes.join(keyed(table, "fingerprint").hint("merge"), ["block", "bits"]).where((apart <= radius) & (F.col("block") == first))
     return pairs.select("query", "fingerprint", apart.alias("distance"))
 
 
@@ -103,6 +104,6 @@ def neighbours(queries: DataFrame, documents: DataFrame, radius: int = 11) -> Da
     hardly any unrelated ones.
     """
     texts = documents.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    pairs = near_fingerprints(queries, documents, radius).join(texts, "fingerprint")
+    pairs = near_fingerprints(queries, documents, radius).join(texts.hint("merge"), "fingerprint")
     nearest = F.min(F.when(F.col("distance") > 0, F.struct("distance", "first_id")))
     return pairs.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("copies").alias("n_near"), nearest["first_id"].alias("near_id"))
