@@ -234,12 +234,6 @@ def monthly_active_devices(spark: SparkSession, root: str) -> DataFrame:
     return active.monthly_active_devices(_device_country(spark, root))
 
 
-def approx_monthly_active_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly estimates merged from one HyperLogLog sketch per brand, day and country."""
-    sketches = active.daily_device_sketches(_device_country(spark, root))
-    return active.approx_monthly_active_devices(sketches)
-
-
 def rolling_active_devices(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Distinct devices per brand and country over the seven folder days ending on each day."""
     return active.rolling_active_devices(_device_country(spark, root), days=days)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from clickflow.plans import activity, extracts, maps, quality, raw
+from clickflow.plans import activity, extracts, maps, quality, raw, summaries
 from clickflow.sources import landing
 from clickflow.sources.tables import table_path
 
@@ -129,7 +129,7 @@ def test_approx_dau_within_bound(spark, tables):
 
 def test_approx_monthly_within_bound(spark, tables):
     exact = {tuple(r[:-1]): r[-1] for r in activity.monthly_active_devices(spark, tables).collect()}
-    approx = {tuple(r[:-1]): r[-1] for r in activity.approx_monthly_active_devices(spark, tables).collect()}
+    approx = {tuple(r[:-1]): r[-1] for r in summaries.approx_monthly_active_devices(spark, tables).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
 
