@@ -7,6 +7,7 @@ as :func:`clickflow.sources.landing.read_landing_lines` returns it, or on the ex
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,7 +129,7 @@ def density_from_lines(
 
 
 def typed_event_table(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(events, malformed)``: typed event rows with profile fields, and the malformed lines."""
+    """``(events, malformed)``: typed event rows with profile fields, and the malformed lines with their place."""
     parsed = landing.parse_lines(lines, wide=True)
     events = landing.events_only(parsed).select(
         *KEYS,
@@ -141,7 +142,8 @@ def typed_event_table(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("params.extra.user_type").alias("user_type"),
         F.col("params.extra.language").alias("language"),
     )
-    malformed = parsed.where(F.col("malformed")).select(*KEYS, "source_path", "line_no", "line")
+    place = [c for c in ("line_no", *landing.POSITION) if c in lines.columns]
+    malformed = parsed.where(F.col("malformed")).select(*KEYS, "source_path", *place, "line")
     return events, malformed
 
 
@@ -171,10 +173,23 @@ def convert_landing(lines: DataFrame, table_root: str, quarantine_root: str) ->
     """Write landing events as one typed Parquet table in key=value folders.
 
     Each landing folder present in ``lines`` replaces its own partition; malformed lines go
-    to a quarantine table with their file and line number.
+    to a quarantine table with their file and line number.  ``lines`` has line numbers, or positions as
+    :func:`clickflow.sources.landing.read_positioned_lines` gives them; then only malformed lines are numbered.
     """
     events, malformed = typed_event_table(lines)
-    folders = [r.asDict() for r in lines.select(*landing.folder_keys("source_path")).distinct().toLocalIterator()]
+    if "line_no" in lines.columns:
+        _replace_typed(events, malformed, lines, table_root, quarantine_root)
+        return
+    offsets = landing.split_offsets(lines).persist(StorageLevel.MEMORY_AND_DISK)  # one row for each split of a file
+    try:
+        numbered = landing.number_lines(malformed, offsets).select(*KEYS, "source_path", "line_no", "line")
+        _replace_typed(events, numbered, offsets, table_root, quarantine_root)
+    finally:
+        offsets.unpersist()
+
+
+def _replace_typed(events: DataFrame, malformed: DataFrame, files: DataFrame, table_root: str, quarantine_root: str) -> None:
+    folders = [r.asDict() for r in files.select(*landing.folder_keys("source_path")).distinct().toLocalIterator()]
     replace_partitions(events, table_root, folders, PARQUET)
     replace_partitions(malformed, quarantine_root, folders, PARQUET)
 
