@@ -83,9 +83,9 @@ def start_extract(
     # Each stream has its own file source.  The extracts read files line by line, split
     # across tasks whatever a file's size; only the quarantine, which reports line numbers,
     # reads each file whole.
-    plain = landing.flat_lines(read_landing_stream(spark, landing_root, max_files_per_trigger, numbered=False), wide=True)
+    plain = read_landing_stream(spark, landing_root, max_files_per_trigger, numbered=False)
     numbered = landing.flat_lines(read_landing_stream(spark, landing_root, max_files_per_trigger), wide=True)
-    events = landing.events_only(plain)
+    events = landing.flat_events(plain, wide=True)
     extract = events.select(*KEYS, "device_id", "event_time", "country")
     details = events.select(
         *KEYS, "device_id", parse_event_time(F.col("event_time")).alias("event_time"),

@@ -171,3 +171,11 @@ def test_load_quarantine_numbers_lines_across_splits(spark, tmp_path, small_spli
     assert report.quarantined == len(expected)
     events = sum(1 for ls in made.values() for i, line in enumerate(ls) if i % 97 != 13 and line)
     assert jobs.read_output(spark, out, "events").count() == events
+
+
+def test_flat_events_are_the_events_among_flat_lines(spark, landing_root):
+    lines = landing.read_landing_lines(spark, landing_root)
+    for wide in (False, True):
+        found = landing.flat_events(lines, wide)
+        assert rows(found) == rows(landing.events_only(landing.flat_lines(lines, wide)).select(*found.columns))
+        assert found.count() == len(EDGE_LINES) - 1
