@@ -1,9 +1,12 @@
 """Repeated passages are cut exactly: compared with a search over every window."""
 
+import gc
 import random
 from collections import Counter
 
-from clickflow.llm.repeated_passages import remove_repeated_passages
+import pyarrow as pa
+
+from clickflow.llm.repeated_passages import _cut_regions, remove_repeated_passages
 
 
 def expected(rows, length):
@@ -37,3 +40,16 @@ def test_equals_a_search_over_all_windows(spark):
 
 def test_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_cutting_regions_keeps_no_memory():
+    def views():
+        gc.collect()
+        return sum(isinstance(x, memoryview) for x in gc.get_objects())
+
+    text = bytes(range(100))
+    batch = pa.RecordBatch.from_pylist([{"row": 7, "start": 1000, "text": text, "spans": [{"start": 1000 + i, "count": 2} for i in range(50)]}])
+    before = views()
+    parts = [part for cut in _cut_regions(40)([batch]) for part in cut.to_pylist()]
+    assert parts == [{"row": 7, "start": 1000 + i, "text": text[i : i + 41]} for i in range(50)]
+    assert views() == before
