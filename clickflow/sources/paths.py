incremental_landing_load: find folders under a root with repeated slashes

Symptom: A load stopped with "landing folder(s) not found" when its landing root was written with repeated slashes, such as ///data/landing.
Evidence: Spark lists files with single slashes, and the folder check compared these paths with the root as text. With such a root, incremental_landing_load failed in its first run, on sf0.01.
Fix: Compare paths with repeated slashes folded into one, as Spark does.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1931 -> 889 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.48 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 8973 -> 3074 s, shuffle 9.57 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 34.93 -> 24.23 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1780 -> 933 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.48 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,6 +8,7 @@ other glob character.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql.utils import AnalysisException
 def _uri_path(uri: str) -> str:
     from urllib.parse import unquote, urlparse
 
-    return unquote(urlparse(uri).path) if "://" in uri or uri.startswith("file:") else uri
+    path = unquote(urlparse(uri).path) if "://" in uri or uri.startswith("file:") else uri
+    return re.sub("/+", "/", path)  # as in the paths that Spark lists
 
 
 def folders_with_files(spark: SparkSession, root: str, folders: Iterable[str]) -> set[str]:

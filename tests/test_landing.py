@@ -90,6 +90,11 @@ def test_missing_folder_is_an_error(spark, landing_root):
         landing.read_landing_lines(spark, landing_root, [spec])
 
 
+@pytest.mark.parametrize("prefix", ["//", "file:///", "file://"])
+def test_folders_are_found_however_the_root_is_written(spark, landing_root, prefix):
+    assert landing.missing_folders(spark, f"{prefix}{landing_root}", [EDGE_SPEC]) == []
+
+
 def test_folder_read_reads_only_that_day(spark, landing_root):
     from conftest import write_landing
 
