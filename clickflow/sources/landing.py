late_file_reload: cut a line's path out of its URI before matching it

Symptom: Loading landing files took far more CPU time than parsing their JSON should.
Evidence: The folder keys of every line came from a regular expression that searched the whole file URI and tried each character as a start. Over ten times sf0.1, the two stages that read and parse lines took 51 s of task time.
Fix: Take the last seven parts of the URI first, then match only those. Paths stay the same, also for stray files and doubled slashes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1409 -> 738 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.98 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6063 -> 2382 s, shuffle 7.51 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 17.96 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1414 -> 747 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.98 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -73,8 +73,9 @@ class LandingError(RuntimeError):
 
 def _relative_path(file_uri: Column) -> Column:
     # The last seven parts of the file URI: six folder keys and the file name.  URIs
-    # percent-encode, so decode, keeping a literal '+' a plus.
-    tail = F.regexp_extract(file_uri, r"([^/]+(/[^/]+){6})$", 1)
+    # percent-encode, so decode, keeping a literal '+' a plus.  The URI is cut first, since this
+    # runs for every line and a search through the whole URI tries each of its characters as a start.
+    tail = F.regexp_extract(F.substring_index(file_uri, "/", -7), r"^([^/]+(/[^/]+){6})$", 1)
     return F.url_decode(F.regexp_replace(tail, r"\+", "%2B"))
 
 

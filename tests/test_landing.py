@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.operators.active import dau_by_country
 from clickflow.operators.geo import Box, country_distribution
@@ -95,6 +96,18 @@ def test_folders_are_found_however_the_root_is_written(spark, landing_root, pref
     assert landing.missing_folders(spark, f"{prefix}{landing_root}", [EDGE_SPEC]) == []
 
 
+def test_paths_come_from_the_last_seven_parts_of_a_uri(spark):
+    found = {
+        "file:///in/b/t/c/2024/03/09/f.json": "b/t/c/2024/03/09/f.json",
+        "s3a://in/a%20b/b+c/c/2024/03/09/f%2B.json": "a b/b+c/c/2024/03/09/f+.json",
+        "file:///in/b//c/2024/03/09/f.json": "",
+        "s3a://in/stray.json": "",
+        "file:///stray.json": "",
+    }
+    uris = spark.createDataFrame([(uri,) for uri in found], "uri string")
+    assert dict(rows(uris.select("uri", landing._relative_path(F.col("uri"))))) == found
+
+
 def test_folder_read_reads_only_that_day(spark, landing_root):
     from conftest import write_landing
 
