late_file_reload: count the rows of a load once, and keep no copies of them

Symptom: Each load kept its parsed lines in memory, then kept the events, the details and the malformed lines again and went through each copy to count its rows.
Evidence: Over ten times sf0.1, the plans of the query's two loads had 42 scans of kept tables and 43 exchanges.
Fix: One pass over the parsed lines counts malformed lines and events per partition. Outputs with known counts are written straight from the parse; only the small DAU table is still kept and counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1409 -> 738 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.98 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6063 -> 2382 s, shuffle 7.51 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 17.96 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1414 -> 747 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.98 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -136,9 +136,19 @@ def dau_rows(parsed: DataFrame) -> DataFrame:
     return dau_by_country(event_rows(parsed))
 
 
-def _stage(report: LoadReport, dataset: str, df: DataFrame, out_root: str, fmt: str) -> None:
+def _partition_rows(parsed: DataFrame) -> tuple[dict[tuple[str, ...], int], dict[tuple[str, ...], int]]:
+    """Malformed lines and events per partition, for those that have any; one row per folder comes back."""
+    event = ~F.col("malformed") & ~F.col("blank")
+    rows = parsed.groupBy(*KEYS).agg(F.count_if("malformed").alias("bad"), F.count_if(event).alias("events")).collect()
+    bad, events = ({tuple(r[k] for k in KEYS): r[name] for r in rows if r[name]} for name in ("bad", "events"))
+    return bad, events
+
+
+def _stage(
+    report: LoadReport, dataset: str, df: DataFrame, out_root: str, fmt: str, counts: dict[tuple[str, ...], int] | None
+) -> None:
     started = time.monotonic()
-    counts = replace_partitions(df, output_path(out_root, dataset), report.partitions, fmt)
+    counts = replace_partitions(df, output_path(out_root, dataset), report.partitions, fmt, counts)
     report.stages.append(
         StageReport(dataset, sum(counts.values()), time.monotonic() - started, output_path(out_root, dataset), counts)
     )
@@ -171,15 +181,16 @@ def load_partitions(
         return report
     lines = landing.read_positioned_lines(spark, landing_root, partitions, arrived_by=arrived_by)
     parsed = parse_for_load(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    offsets = None
     try:
+        # One pass fills the cache and counts the rows of every output but DAU, so these are written
+        # straight from the parse.
+        bad_counts, event_counts = _partition_rows(parsed)
+        bad = sum(bad_counts.values())
         # Only malformed lines need their line number; the per-split counts come from the
         # persisted parse, so the files are read once, and are built only when needed.
         bad_rows = parsed.where(F.col("malformed")).select(*KEYS, "source_path", *landing.POSITION, "line")
-        bad = bad_rows.count()
         if bad:
-            offsets = landing.split_offsets(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-            malformed = landing.number_lines(bad_rows, offsets)
+            malformed = landing.number_lines(bad_rows, landing.split_offsets(parsed))
         else:
             malformed = bad_rows.withColumn("line_no", F.lit(None).cast("long"))
         malformed = malformed.select(*KEYS, "source_path", "line_no", "line")
@@ -188,16 +199,15 @@ def load_partitions(
             raise LoadError(
                 f"{bad} malformed landing line(s), first at {first['source_path']}:{first['line_no']}"
             )
-        replace_partitions(malformed, output_path(out_root, QUARANTINE_DIR), partitions, PARQUET)
+        replace_partitions(malformed, output_path(out_root, QUARANTINE_DIR), partitions, PARQUET, bad_counts)
         report.quarantined = bad
         outputs = {EVENTS_DIR: event_rows, DAU_DIR: dau_rows, DETAILS_DIR: detail_rows}
         for dataset in STAGES:
             if dataset in stages:
-                _stage(report, dataset, outputs[dataset](parsed), out_root, fmt)
+                counts = None if dataset == DAU_DIR else event_counts
+                _stage(report, dataset, outputs[dataset](parsed), out_root, fmt, counts)
     finally:
         parsed.unpersist()
-        if offsets is not None:
-            offsets.unpersist()
     return report
 
 

@@ -64,31 +64,39 @@ def write_partitioned(df: DataFrame, root: str, fmt: str = PARQUET) -> None:
 
 
 def replace_partitions(
-    df: DataFrame, root: str, specs: Iterable[SpecLike], fmt: str = PARQUET
+    df: DataFrame,
+    root: str,
+    specs: Iterable[SpecLike],
+    fmt: str = PARQUET,
+    counts: dict[tuple[str, ...], int] | None = None,
 ) -> dict[tuple[str, ...], int]:
     """Make the partitions of ``specs`` under ``root`` hold exactly the rows of ``df``.
 
     ``df`` must hold only rows of those partitions.  Returns the rows written per partition
     (zero for a spec that got none, whose folder is then emptied).  Other partitions keep
     their files.  Rows per partition come from one small aggregation, collected because it
-    has one row per requested partition.
+    has one row per requested partition.  A caller that knows them already gives them as
+    ``counts`` (without partitions that have none); ``df`` is then written without being kept first.
     """
     fmt = check_format(fmt)
     wanted = [normalize(s) for s in specs]
     wanted_keys = {tuple(s[k] for k in KEYS) for s in wanted}
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)  # computed once, for the counts and the files
+    known = counts is not None
+    held = df if known else df.persist(StorageLevel.MEMORY_AND_DISK)  # computed once, for the counts and the files
     try:
-        counts = {
-            tuple(r[k] for k in KEYS): r["rows"]
-            for r in held.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).toLocalIterator()
-        }
+        if not known:
+            counts = {
+                tuple(r[k] for k in KEYS): r["rows"]
+                for r in held.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).toLocalIterator()
+            }
         extra = [k for k in counts if k not in wanted_keys]
         if extra:
             raise ValueError(f"rows outside the requested partitions: {extra[:3]}")
         if counts:
             write_partitioned(held, root, fmt)
     finally:
-        held.unpersist()
+        if not known:
+            held.unpersist()
     spark = df.sparkSession
     result = {tuple(s[k] for k in KEYS): counts.get(tuple(s[k] for k in KEYS), 0) for s in wanted}
     emptied = [output_folder(s) for s in wanted if result[tuple(s[k] for k in KEYS)] == 0]

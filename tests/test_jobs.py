@@ -44,6 +44,19 @@ def test_permissive_load_writes_three_outputs_and_quarantine(spark, landing_root
     assert events.count() == 12 and {r["month"] for r in events.collect()} == {"08"}
 
 
+def test_a_load_keeps_no_copies_of_its_parse(spark, landing_root, tmp_path, monkeypatch):
+    kept, persist = [], type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    write_landing(landing_root, {**EDGE_SPEC, "day": "10"}, ["", "[]"])
+    write_landing(landing_root, {**EDGE_SPEC, "day": "11"}, [""])
+    out, specs = str(tmp_path / "out"), [{**EDGE_SPEC, "day": day} for day in ("09", "10", "11")]
+    report = jobs.load_partitions(spark, landing_root, out, specs, landing.PERMISSIVE)
+    assert [("malformed" in columns, "customer_count" in columns) for columns in kept] == [(True, False), (False, True)]
+    assert report.quarantined == 2
+    assert [list(stage.partition_rows.values()) for stage in report.stages] == [[12, 0, 0], [3, 0, 0], [12, 0, 0]]
+    assert rows(jobs.read_output(spark, out, jobs.QUARANTINE_DIR), "day", "line_no") == [("09", 13), ("10", 2)]
+
+
 def test_rerun_and_key_order_give_the_same_rows(spark, clean_landing, tmp_path):
     out = str(tmp_path / "out")
     jobs.daily_load(spark, clean_landing, out, EDGE_SPEC)
