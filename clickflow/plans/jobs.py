incremental_landing_load: find changed folders without reading their lines

Symptom: Each incremental run read every line of the new files just to see which folders they are in, then read the same files again to load them.
Evidence: Over ten times sf0.1, the query read 1556278 rows, and 290 thousand of them only for this listing.
Fix: read_landing_lines can give one row per file that isn't empty. Only file names, sizes and times are looked up for it. The folders that are loaded stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1931 -> 889 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.48 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 8973 -> 3074 s, shuffle 9.57 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 34.93 -> 24.23 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1780 -> 933 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.48 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -364,10 +364,10 @@ def incremental_load(
     """
     previous = last_run_time(spark, out_root)
     after = None if previous is None else F.timestamp_micros(F.lit(previous))
-    lines = landing.read_landing_lines(
-        spark, landing_root, arrived_after=after, arrived_by=run_time, numbered=False
+    files = landing.read_landing_lines(
+        spark, landing_root, arrived_after=after, arrived_by=run_time, per_file=True
     )
-    changed = [{k: r[k] for k in KEYS} for r in lines.select(*KEYS).distinct().toLocalIterator()]
+    changed = [{k: r[k] for k in KEYS} for r in files.select(*KEYS).distinct().toLocalIterator()]
     report = load_partitions(spark, landing_root, out_root, changed, landing.PERMISSIVE, fmt, arrived_by=run_time)
     state = spark.createDataFrame([(run_time,)], "run_time string").select(
         F.col("run_time").cast("timestamp").alias("run_time")

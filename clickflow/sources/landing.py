@@ -103,6 +103,7 @@ def read_landing_lines(
     arrived_after: Column | str | None = None,
     arrived_by: str | None = None,
     numbered: bool = True,
+    per_file: bool = False,
 ) -> DataFrame:
     """``source_path``, ``line_no``, ``line``, ``arrived_at`` and the six folder keys.
 
@@ -114,9 +115,12 @@ def read_landing_lines(
     With ``numbered`` (the default) every line gets its 1-based number in its file (see
     :func:`number_lines`); without it ``line_no`` is null, the choice for jobs that only
     count events.  Either way files are split across tasks, whatever their size.
+
+    With ``per_file`` there is one row for each file that isn't empty, with null ``line_no`` and
+    ``line``: the choice for jobs that only ask which files arrived, as no file is opened for it.
     """
-    positioned = read_positioned_lines(spark, root, specs, arrived_after, arrived_by)
-    if not numbered:
+    positioned = read_positioned_lines(spark, root, specs, arrived_after, arrived_by, per_file)
+    if per_file or not numbered:
         return positioned.select(
             "source_path", F.lit(None).cast("long").alias("line_no"), *LINE_COLUMNS[2:]
         )
@@ -135,6 +139,7 @@ def read_positioned_lines(
     specs: Iterable[SpecLike] | None = None,
     arrived_after: Column | str | None = None,
     arrived_by: str | None = None,
+    per_file: bool = False,
 ) -> DataFrame:
     """Landing lines read split by split, with their position but without line numbers.
 
@@ -142,6 +147,7 @@ def read_positioned_lines(
     position columns ``_block`` and ``_row``; give rows their numbers with
     :func:`number_lines`.  The row ids depend only on the files and the split sizes, so two
     reads of the same files under the same settings give every line the same position.
+    ``per_file`` is that of :func:`read_landing_lines`.
     """
     if specs is None:
         paths = [root]
@@ -153,15 +159,17 @@ def read_positioned_lines(
             raise LandingError(f"landing folder(s) not found: {missing}")
     # A line belongs to the split in which it starts, so a split's lines are consecutive
     # rows of one task, in file order.
-    raw = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(paths, lineSep="\n")
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("line"),
-        )
+    reader = spark.read.option("recursiveFileLookup", True)
+    if per_file:
+        files = reader.format("binaryFile").load(paths).where(F.col("_metadata.file_size") > 0)
+        line = F.lit(None).cast("string")
+    else:
+        files, line = reader.text(paths, lineSep="\n"), F.col("value")
+    raw = files.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        line.alias("line"),
     )
     raw = _arrival_filter(raw, arrived_after, arrived_by)
     lines = raw.select(

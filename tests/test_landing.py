@@ -96,6 +96,20 @@ def test_folders_are_found_however_the_root_is_written(spark, landing_root, pref
     assert landing.missing_folders(spark, f"{prefix}{landing_root}", [EDGE_SPEC]) == []
 
 
+def test_arrived_files_are_listed_without_reading_lines(spark, landing_root):
+    from conftest import write_landing
+
+    write_landing(landing_root, {**EDGE_SPEC, "day": "10"}, [""], "blank.json", mtime=1_700_000_000)
+    write_landing(landing_root, {**EDGE_SPEC, "day": "11"}, [], "empty.json", mtime=1_700_000_000)
+    lines = landing.read_landing_lines(spark, landing_root, numbered=False)
+    files = landing.read_landing_lines(spark, landing_root, per_file=True)
+    assert files.dtypes == lines.dtypes
+    assert rows(files, "source_path", "arrived_at", "day") == rows(lines.select("source_path", "arrived_at", "day").distinct())
+    early = landing.read_landing_lines(spark, landing_root, arrived_by="2023-11-15T00:00:00Z", per_file=True)
+    assert rows(early, "day") == [("10",)]
+    assert "Scan text" not in files._jdf.queryExecution().executedPlan().toString()
+
+
 def test_paths_come_from_the_last_seven_parts_of_a_uri(spark):
     found = {
         "file:///in/b/t/c/2024/03/09/f.json": "b/t/c/2024/03/09/f.json",
