@@ -21,17 +21,22 @@ def device_days(events: DataFrame) -> DataFrame:
     ones don't count.  Folder keys that name no real day, and rows without a device, give nothing.
     """
     day = folder_date()
-    rows = events.select("device_id", "event_time", "country", "user_id", *KEYS).distinct()
-    rows = rows.where(F.col("device_id").isNotNull() & ~F.col("device_id").isin(*PLACEHOLDER_DEVICE_IDS) & (day.cast("string") == folder_day()))
-    keys = ["brand", "device_id", "active_day", PART]
-    values = rows.select("brand", "device_id", day.alias("active_day"), folder_day().alias(PART), F.posexplode(F.array("country", "user_id")).alias("kind", "value"))
+    rows = events.where(F.col("device_id").isNotNull() & ~F.col("device_id").isin(*PLACEHOLDER_DEVICE_IDS) & (day.cast("string") == folder_day()))
+    # A real day stands for its three folder keys, so that they need not be shuffled as texts.
+    others = [k for k in KEYS if k not in ("year", "month", "day")]
+    rows = rows.select("device_id", "event_time", "country", "user_id", *others, day.alias("active_day")).distinct()
+    keys = ["brand", "device_id", "active_day"]
+    values = rows.select(*keys, F.posexplode(F.array("country", "user_id")).alias("kind", "value"))
+    # Missing users don't count; a device's day stays known by its country rows, missing or not.
+    values = values.where((F.col("kind") == 0) | (F.col("value") != ""))
     # Counted by value first, so that an id which many users share makes no large group.
     counted = values.groupBy(*keys, "kind", "value").agg(F.count("*").alias("rows"))
 
     def main(kind: int) -> Column:
         return F.min(F.when((F.col("kind") == kind) & (F.col("value") != ""), F.struct(-F.col("rows"), "value")))["value"]
 
-    return counted.groupBy(*keys).agg(main(0).alias("country"), main(1).alias("user_id"))
+    days = counted.groupBy(*keys).agg(main(0).alias("country"), main(1).alias("user_id"))
+    return days.withColumn(PART, F.col("active_day").cast("string"))
 
 
 def device_register(days: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.operators import register
 from clickflow.plans import summaries
 
 COLUMNS = ("device_id", "event_time", "country", "user_id", "brand", "tracker", "channel", "year", "month", "day")
@@ -71,6 +72,18 @@ def test_the_register_follows_loads_in_any_order(spark, tmp_path):
     assert load([], ["2024-03-10"]) == by_hand(kept + early)
 
 
+def test_shares_of_a_day_are_shuffled_by_date_and_without_missing_users(spark):
+    key = ("a", "t1", "ios", "2024", "03", "09")
+    rows = [("d1", "1", "za", None, *key), ("d1", "2", None, "", *key), ("d2", "1", None, None, *key), ("d3", "1", "", "u1", *key)]
+    days = register.device_days(spark.createDataFrame(rows, SCHEMA))
+    found = sorted((r.device_id, r.country, r.user_id, r.part) for r in days.collect())
+    assert found == [("d1", "za", None, "2024-03-09"), ("d2", None, None, "2024-03-09"), ("d3", None, "u1", "2024-03-09")]
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any(f" {key}#" in line for line in grouped for key in ("year", "month", "day"))
+    assert "kind#" in plan[: plan.index("Generate")] and "Filter" in plan[: plan.index("Generate")]
+
+
 def test_a_failed_update_keeps_the_register(spark, tmp_path):
     store, rows = str(tmp_path), made_up_events(4, ["2024-03-09"])
     summaries.update_register(spark.createDataFrame(rows, SCHEMA), store)
